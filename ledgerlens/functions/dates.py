@@ -20,6 +20,6 @@ def standardize_date(c: Column | str, forms: list[tuple[str, str]] | None = None
     them, or names no real calendar day, gives null.  Each value is parsed on
     its own."""
     c = col_of(c)
-    attempts = [F.when(c.rlike(pattern), F.try_to_date(c, F.lit(fmt)))
+    attempts = [F.when(c.rlike(pattern), F.try_to_date(c, fmt))
                 for pattern, fmt in (forms or DATE_FORMS)]
     return F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]

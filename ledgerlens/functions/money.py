@@ -71,7 +71,7 @@ def parse_money(raw: Column | str) -> Column:
     is_number = stripped.rlike(DECIMAL_PATTERN)
     value = (F.when(raw.isNull(), F.lit(None).cast("double"))
              .when(is_object, object_sum(raw))
-             .when(is_number, F.try_cast(stripped, "double")))
+             .when(is_number, stripped.try_cast("double")))
     text = (F.when(raw.isNull() | is_object | is_number, F.lit(None).cast("string"))
             .otherwise(stripped))
     return F.struct(value.alias("value"), text.alias("text"))
@@ -86,7 +86,7 @@ def coerce_numeric(c: Column | str) -> Column:
     NaN and infinity become null."""
     c = col_of(c)
     kept = F.regexp_replace(c, r"[^0-9.]", "")
-    direct = F.abs(F.try_cast(c, "double"))
-    fallback = F.when(kept.rlike(DIGITS_DOTS_PATTERN), F.try_cast(kept, "double"))
+    direct = F.abs(c.try_cast("double"))
+    fallback = F.when(kept.rlike(DIGITS_DOTS_PATTERN), kept.try_cast("double"))
     value = F.when(c.rlike(DECIMAL_PATTERN), direct).otherwise(fallback)
     return finite_or_null(value)
