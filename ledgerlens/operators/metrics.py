@@ -19,14 +19,14 @@ PRED = "pred_num"
 SCORE = "pred_prob"
 
 
-def _label_text(c: Column) -> Column:
+def label_text(c: Column) -> Column:
     return F.when(c == 1, F.lit("correct")).otherwise(F.lit("not_correct"))
 
 
 def decode_labels(df: DataFrame, pred: str = PRED, label: str = LABEL) -> DataFrame:
     """pred_label and actual_label: 'correct' for class 1, else 'not_correct'."""
-    return (df.withColumn("pred_label", _label_text(F.col(pred)))
-            .withColumn("actual_label", _label_text(F.col(label))))
+    return (df.withColumn("pred_label", label_text(F.col(pred)))
+            .withColumn("actual_label", label_text(F.col(label))))
 
 
 def accuracy(df: DataFrame, pred: str = PRED, label: str = LABEL) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +61,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and return the
+    checkpointed frame: later actions read it back instead of recomputing
+    (for instance, model inference runs once however many sinks follow)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/ledgerlens-work/{name}-{uuid.uuid4().hex[:12]}"
