@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import MONEY_COLUMNS, equal_at_cents, round2
-from ledgerlens.operators.ranking import hash_rank
+from ledgerlens.operators.ranking import hash_rank, times_fraction
 
 LINE_COLUMNS = ["line_item_id", "invoice_id", "description", "quantity", "unit_price", "amount"]
 HEADER_COLUMNS = ["invoice_id", "file_name", "invoice_number", "subtotal", "discount", "taxes",
@@ -70,7 +70,7 @@ def find_wrong_invoices(df: DataFrame) -> DataFrame:
 def choose_corrections(wrong: DataFrame, ratio: float = 0.6, seed: int = 42) -> DataFrame:
     """Exactly floor(n * ratio) of the wrong files, drawn by seeded hash."""
     files = wrong.select("file_name").distinct()
-    size = files.agg(F.floor(F.count(F.lit(1)) * F.lit(ratio))).scalar()
+    size = files.agg(F.floor(times_fraction(F.count(F.lit(1)), ratio))).scalar()
     return hash_rank(files, ["file_name"], seed).where(F.col("rank") <= size).select("file_name")
 
 

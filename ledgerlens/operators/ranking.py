@@ -20,6 +20,7 @@ is bounded by the number of buckets (so broadcasting it is safe at any scale).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,13 @@ HASH_BUCKET_HEX_DIGITS = 3  # 16**3 = 4096 buckets for hash ranking
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
+def times_fraction(n: Column, fraction: float) -> Column:
+    """n * fraction in exact decimal arithmetic, so that floor and ceil of
+    the product are those of the written fraction (0.2 * 15 is 3, not
+    3.0000000000000004)."""
+    return n.cast("decimal(20,0)") * F.lit(Decimal(repr(float(fraction))))
+
+
 def seeded_hash(seed: int | str, *cols: Column | str) -> Column:
     """md5 hex of '<seed>:<key>' where key joins the key columns with ':'.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import file_stem, last_path_segment
-from ledgerlens.operators.ranking import hash_rank, rank_by_number
+from ledgerlens.operators.ranking import hash_rank, rank_by_number, times_fraction
 
 DOCUMENT_FORMATS = ["png", "pdf"]
 
@@ -39,7 +39,8 @@ def list_documents(images: DataFrame, formats: list[str] | None = None) -> DataF
 def sample_size(df: DataFrame, fraction: float, min_rows: int) -> Column:
     """min(n, max(min_rows, floor(n * fraction))) as a scalar subquery."""
     n = F.count(F.lit(1))
-    size = F.least(n, F.greatest(F.lit(min_rows).cast("long"), F.floor(n * F.lit(fraction))))
+    size = F.least(n, F.greatest(F.lit(min_rows).cast("long"),
+                                 F.floor(times_fraction(n, fraction)).cast("long")))
     return df.agg(size).scalar()
 
 
