@@ -74,6 +74,14 @@ def labelled_splits(spark: SparkSession, tables_dir: str, out_dir: str, seed: in
     is what training, validation and scoring read, so the audit runs once)."""
     lines = read_table(spark, tables_dir, "wh_lines")
     invoices = read_table(spark, tables_dir, "wh_invoices")
+    return write_labelled_splits(lines, invoices, out_dir, seed)
+
+
+def write_labelled_splits(lines: DataFrame, invoices: DataFrame, out_dir: str,
+                          seed: int = SEED) -> DataFrame:
+    """Audit warehouse lines and headers, add label_num and split, write the
+    table partitioned by split under ``out_dir``/splits and read it back."""
+    spark = lines.sparkSession
     table = A.binary_target(A.build_training_table(lines, invoices, seed=seed))
     split = SP.group_split(table, seed=seed)
     split.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits")
