@@ -290,8 +290,8 @@ FROM o
 """
 
 _FILE_KEYS_SQL = """
-SELECT file_name, arg_min(vendor_id, invoice_id) AS vendor_id,
-       arg_min(customer_id, invoice_id) AS customer_id
+SELECT file_name, arg_min_null(vendor_id, invoice_id) AS vendor_id,
+       arg_min_null(customer_id, invoice_id) AS customer_id
 FROM wh_invoices GROUP BY file_name
 """
 
