@@ -122,6 +122,14 @@ def audit_invoices(spark: SparkSession, tables_dir: str, ratio: float = CORRECTI
     return A.build_training_table(lines, invoices, ratio, seed)
 
 
+def audit_counts(spark: SparkSession, tables_dir: str, ratio: float = CORRECTION_RATIO,
+                 seed: int = SEED) -> DataFrame:
+    """Files, wrong files, corrected files, total and mean loss after the
+    seeded corrections."""
+    lines, invoices = _wh(spark, tables_dir)
+    return A.audit_counts(lines, invoices, ratio, seed)
+
+
 def run_audit(spark: SparkSession, tables_dir: str, out_dir: str, ratio: float = CORRECTION_RATIO,
               seed: int = SEED) -> DataFrame:
     """Write the training table under ``out_dir``/training, log the audit
