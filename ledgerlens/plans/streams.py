@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.session import work_path
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming.common import stream_path
-from ledgerlens.streaming.ingest import run_ingest
+from ledgerlens.streaming.ingest import read_lines, run_ingest
 from ledgerlens.streaming.lookups import run_lookups
 from ledgerlens.streaming.status import run_status_counts
 
@@ -41,6 +41,11 @@ def stream_invoice_ingest(spark: SparkSession, source: str, out_dir: str | None
                       max_files_per_trigger)
 
 
+def read_ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current line table of an ingest that wrote under ``out_dir``."""
+    return read_lines(spark, f"{out_dir}/table")
+
+
 def stream_invoice_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the stored invoice_docs table as one stream."""
     return stream_invoice_ingest(spark, stream_path(tables_dir, "invoice_docs"))

@@ -1,18 +1,23 @@
 """Streaming ingest of delivered invoice files into a current, cleaned line
-table.
+table, kept as a change log resolved on read.
 
-Each micro-batch (``foreachBatch``) keeps, per file, the latest delivery of
-the batch and merges it with the stored state of that file: the later
-(received_at, body) wins, so an older delivery arriving late changes nothing
-and a repeated row has no effect.  The state holds one row per file: its
-winning delivery and its cleaned lines (none when the delivery is unreadable
-or has no items).  The state is partitioned by a hash bucket of the file name;
-a batch rewrites only the buckets it touches, by dynamic partition overwrite.
+Each micro-batch (``foreachBatch``) keeps, per file, the latest delivery
+within the batch, cleans its lines, and writes those rows as the batch's own
+partition of the change log: one row per file with the winning delivery
+(received_at, body) and its cleaned lines (an empty list when the delivery is
+unreadable or has no items).  A batch therefore costs work in proportion to
+the batch, never to the size of the table.
+
+Reading the table resolves, per file, the change-log row with the latest
+(received_at, body) and explodes its lines: an older delivery arriving late
+loses, a repeated row changes nothing, and a file whose newest delivery is
+unreadable has no lines.  The resolution is a partial aggregate, so a file
+delivered very many times still shuffles one row per task.
 
 Restarts are safe: the stream's checkpoint replays an unfinished batch, and
-replaying a batch yields the same state because the merge keeps the maximum.
-Unreadable deliveries are also kept in a quarantine table, one partition per
-batch.
+the batch's partition is replaced (dynamic partition overwrite), so it is
+applied once.  Unreadable deliveries also go to a quarantine table, one
+partition per batch.
 """
 
 from __future__ import annotations
@@ -24,10 +29,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.clean import clean_invoice_lines
 from ledgerlens.operators.flatten import flatten_invoice_files
-from ledgerlens.session import materialize
 from ledgerlens.sources.invoices import invoice_fields, latest_deliveries, with_parsed_body
-from ledgerlens.streaming.common import (bucket_of, overwrite_partitions, read_if_exists,
-                                         read_stream)
+from ledgerlens.streaming.common import overwrite_partitions, read_stream
 
 log = logging.getLogger(__name__)
 
@@ -35,63 +38,53 @@ DOC_SCHEMA = "file_name string, received_at timestamp, body string"
 LINE_COLUMNS = ["file_name", "line_pos", "invoice_number", "invoice_date", "vendor_name",
                 "buyer_name", "totals_total_amount", "description", "quantity", "unit_price",
                 "amount"]
-STATE_BUCKETS = 64
+LINE_FIELDS = [c for c in LINE_COLUMNS if c != "file_name"]
+LINES_TYPE = ("array<struct<line_pos:int,invoice_number:string,invoice_date:date,"
+              "vendor_name:string,buyer_name:string,totals_total_amount:double,"
+              "description:string,quantity:double,unit_price:double,amount:double>>")
 
 
-def _nested_lines(merged: DataFrame) -> DataFrame:
-    """Cleaned lines of each file's winning delivery, one array per file
-    (a file's lines come from its own body, so the array is bounded by one
+def _nested_lines(parsed: DataFrame) -> DataFrame:
+    """Cleaned lines of each readable delivery, one sorted array per file (a
+    file's lines come from its own body, so the array is bounded by one
     document)."""
-    parsed = with_parsed_body(merged.select("file_name", "received_at", "body"))
     lines = clean_invoice_lines(flatten_invoice_files(invoice_fields(parsed.where("readable"))))
-    row = F.struct(*[c for c in LINE_COLUMNS if c != "file_name"])
+    row = F.struct(*LINE_FIELDS)
     return lines.groupBy("file_name").agg(F.sort_array(F.collect_list(row)).alias("lines"))
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str,
-                 buckets: int = STATE_BUCKETS) -> None:
-    """Merge one batch of deliveries into the state under ``out_dir``."""
-    spark = batch.sparkSession
-    latest = latest_deliveries(batch)
-    parsed = with_parsed_body(latest)
+def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Append one batch's winning deliveries and their lines to the change log."""
+    parsed = with_parsed_body(latest_deliveries(batch))
     rejects = parsed.where(~F.col("readable")).select(
         "file_name", "received_at", "body", F.lit(batch_id).alias("batch_id"))
     overwrite_partitions(rejects, f"{out_dir}/quarantine", "batch_id")
-
-    incoming = latest.withColumn("bucket", bucket_of("file_name", buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    state_path = f"{out_dir}/state"
-    old = read_if_exists(spark, state_path)
-    parts = [incoming.select("file_name", "received_at", "body")]
-    if old is not None:
-        parts.append(old.where(F.col("bucket").isin(touched))
-                     .select("file_name", "received_at", "body"))
-    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    merged = latest_deliveries(union)
-    state = (merged.join(_nested_lines(merged), "file_name", "left")
-             .withColumn("bucket", bucket_of("file_name", buckets)))
-    # Cut the lineage to the partitions about to be replaced before writing.
-    overwrite_partitions(materialize(state), state_path, "bucket")
-    log.info("ingest batch %s: %s buckets rewritten", batch_id, len(touched))
+    empty = F.array().cast(LINES_TYPE)
+    changes = (parsed.select("file_name", "received_at", "body")
+               .join(_nested_lines(parsed), "file_name", "left")
+               .withColumn("lines", F.coalesce("lines", empty))
+               .withColumn("batch_id", F.lit(batch_id)))
+    overwrite_partitions(changes, f"{out_dir}/changes", "batch_id")
+    log.info("ingest batch %s written", batch_id)
 
 
 def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current line table: one row per line of each file's winning delivery."""
-    state = spark.read.parquet(f"{out_dir}/state")
-    return state.select("file_name", F.explode("lines").alias("l")).select(
-        "file_name", *[F.col(f"l.{c}").alias(c) for c in LINE_COLUMNS if c != "file_name"])
+    """The current line table: the lines of each file's latest delivery."""
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    latest = F.max_by(F.col("lines"), F.struct("received_at", "body"))
+    current = changes.groupBy("file_name").agg(latest.alias("lines"))
+    return current.select("file_name", F.explode("lines").alias("l")).select(
+        "file_name", *[F.col(f"l.{c}").alias(c) for c in LINE_FIELDS])
 
 
 def run_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-               max_files_per_trigger: int | None = None, buckets: int = STATE_BUCKETS) -> DataFrame:
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every delivery available under ``source`` (a folder or glob of
     Parquet files with file_name, received_at, body) and return the line table."""
     stream = read_stream(spark, source, spark.createDataFrame([], DOC_SCHEMA).schema,
                          max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(
-        lambda df, batch_id: ingest_batch(df, batch_id, out_dir, buckets))
+        lambda df, batch_id: ingest_batch(df, batch_id, out_dir))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_lines(spark, out_dir)
