@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.lookup import lookup_invoices
+from ledgerlens.operators.lookup import answer, build_index
+from ledgerlens.session import materialize
 from ledgerlens.streaming.common import overwrite_partitions, read_stream
 
 REQUEST_SCHEMA = "request_id long, request string"
@@ -25,12 +26,15 @@ def run_lookups(spark: SparkSession, source: str, docs: DataFrame, scored: DataF
     """Answer every request under ``source``; return all stored answers."""
     schema = spark.createDataFrame([], REQUEST_SCHEMA).schema
     requests = read_stream(spark, source, schema, max_files_per_trigger)
+    # The file-side indexes are built and checkpointed once; each batch only
+    # joins its own request keys against them.
+    index = build_index(docs, scored).materialized(materialize)
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        answers = lookup_invoices(batch, docs, scored).select(*ANSWER_COLUMNS)
+    def respond(batch: DataFrame, batch_id: int) -> None:
+        answers = answer(batch, index).select(*ANSWER_COLUMNS)
         overwrite_partitions(answers.withColumn("batch_id", F.lit(batch_id)), out_dir, "batch_id")
 
-    query = (requests.writeStream.foreachBatch(answer)
+    query = (requests.writeStream.foreachBatch(respond)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(out_dir).select(*ANSWER_COLUMNS)
