@@ -112,11 +112,24 @@ def ordered_buckets(df: DataFrame, col: str, bucket_col: str = "_ob",
     return out.drop("_bq")
 
 
+def range_buckets(df: DataFrame, col: str, low: int, high: int, bucket_col: str = "_ob",
+                  n_buckets: int = 256) -> DataFrame:
+    """Buckets of equal width over a known value range [low, high]; no pass
+    over the data is needed to place them."""
+    width = max(1, -(-(high - low + 1) // n_buckets))
+    return df.withColumn(bucket_col, F.floor((F.col(col) - F.lit(low)) / F.lit(width)))
+
+
 def rank_by_number(df: DataFrame, col: str, rank_col: str, start: int | Column = 1,
-                   n_buckets: int = 256) -> DataFrame:
+                   n_buckets: int = 256, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Dense keys start, start+1, ... in ascending order of a numeric column
-    holding distinct values."""
-    bucketed = ordered_buckets(df, col, "_ob", n_buckets)
+    holding distinct values.  With ``bounds`` (the range the values lie in,
+    such as the line keys of one load) the buckets are fixed ranges;
+    otherwise they come from approximate quantiles."""
+    if bounds is not None:
+        bucketed = range_buckets(df, col, bounds[0], bounds[1], "_ob", n_buckets)
+    else:
+        bucketed = ordered_buckets(df, col, "_ob", n_buckets)
     ranked = bucket_positions(bucketed, "_ob", [col], pos_col="_pos")
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (ranked.withColumn(rank_col, (start_col + F.col("_pos") - 1).cast("long"))
@@ -133,20 +146,36 @@ def sequence_keys(df: DataFrame, order_cols: Sequence[str], key_col: str,
     checkpointed (to the shared checkpoint folder) so that the partition
     boundaries are fixed before the per-partition counts are taken; the result
     is read back from that checkpoint and survives lost executors."""
+    keyed, _ = sequence_keys_counted(df, order_cols, key_col, start)
+    return keyed
+
+
+def sequence_keys_counted(df: DataFrame, order_cols: Sequence[str], key_col: str,
+                          start: int | Column = 1) -> tuple[DataFrame, int]:
+    """``sequence_keys`` and the number of rows keyed.
+
+    The per-partition row counts (one number per partition of the sort, a
+    list bounded by the partition count) are read back to the driver and
+    become literal offsets, so adding the key is a projection."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     ordered = (df.orderBy(*order_cols)
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
     pid = F.shiftrightunsigned(F.col("_mid"), _PARTITION_SHIFT)
-    counts = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, "_pid", ["_n"]).select("_pid", "_n_before")
+    per_partition = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = {r["_pid"]: r["_n"] for r in per_partition.collect()}
+    offsets, total = [], 0
+    for p in range(max(counts) + 1 if counts else 0):
+        offsets.append(total)
+        total += counts.get(p, 0)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    local = F.col("_mid") - F.shiftleft(F.col("_pid"), _PARTITION_SHIFT)
-    return (ordered.withColumn("_pid", pid)
-            .join(F.broadcast(offsets), "_pid")
-            .withColumn(key_col, (start_col + F.col("_n_before") + local).cast("long"))
-            .drop("_pid", "_mid", "_n_before"))
+    local = F.col("_mid") - F.shiftleft(pid, _PARTITION_SHIFT)
+    before = (F.element_at(F.array(*[F.lit(o) for o in offsets]), (pid + 1).cast("int"))
+              if offsets else F.lit(0))
+    keyed = (ordered.withColumn(key_col, (start_col + before + local).cast("long"))
+             .drop("_mid"))
+    return keyed, total
 
 
 def take_exact(df: DataFrame, key_cols: Sequence[str], seed: int | str, size: Column,

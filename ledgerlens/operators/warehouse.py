@@ -13,10 +13,12 @@ from those keyed rows:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import rank_by_number, sequence_keys
+from ledgerlens.operators.ranking import rank_by_number, sequence_keys_counted
 
 VENDOR_COLUMNS = ["vendor_id", "name", "address", "gstin"]
 CUSTOMER_COLUMNS = ["customer_id", "name", "address", "email", "phone", "website"]
@@ -43,41 +45,53 @@ HEADER_FROM_FLAT = [
 ]
 
 
-def key_lines(clean: DataFrame, start: int | Column = 1) -> DataFrame:
+def key_lines(clean: DataFrame, start: int = 1) -> DataFrame:
     """Cleaned lines with ``line_item_id`` in first-seen order."""
-    return sequence_keys(clean, ["file_name", "line_pos"], "line_item_id", start)
+    return keyed_lines(clean, start)[0]
+
+
+def keyed_lines(clean: DataFrame, start: int = 1) -> tuple[DataFrame, tuple[int, int] | None]:
+    """Keyed lines and the range their keys span (None when there are none)."""
+    keyed, n = sequence_keys_counted(clean, ["file_name", "line_pos"], "line_item_id", start)
+    return keyed, ((start, start + n - 1) if n else None)
 
 
 def _first_of_group(keyed: DataFrame, group_cols: list[str], take: list[tuple[str, str]],
-                    key_col: str, start: int | Column) -> DataFrame:
+                    key_col: str, start: int | Column,
+                    bounds: tuple[int, int] | None) -> DataFrame:
     first = F.min_by(F.struct(*[F.col(src).alias(dst) for dst, src in take]), F.col("line_item_id"))
     groups = keyed.groupBy(*group_cols).agg(first.alias("_f"),
                                            F.min("line_item_id").alias("_first"))
-    ranked = rank_by_number(groups, "_first", key_col, start)
+    ranked = rank_by_number(groups, "_first", key_col, start, bounds=bounds)
     return ranked.select(key_col, *group_cols, *[F.col(f"_f.{dst}").alias(dst) for dst, _ in take])
 
 
-def build_vendors(keyed: DataFrame, start: int | Column = 1) -> DataFrame:
-    """One vendor per distinct vendor_name (null included)."""
+def build_vendors(keyed: DataFrame, start: int | Column = 1,
+                  bounds: tuple[int, int] | None = None) -> DataFrame:
+    """One vendor per distinct vendor_name (null included).  ``bounds`` is
+    the range of the line keys, when known."""
     v = _first_of_group(keyed, ["vendor_name"],
                         [("address", "vendor_address"), ("gstin", "vendor_gstin")],
-                        "vendor_id", start)
+                        "vendor_id", start, bounds)
     return v.withColumnRenamed("vendor_name", "name").select(*VENDOR_COLUMNS)
 
 
-def build_customers(keyed: DataFrame, start: int | Column = 1) -> DataFrame:
+def build_customers(keyed: DataFrame, start: int | Column = 1,
+                    bounds: tuple[int, int] | None = None) -> DataFrame:
     """One customer per distinct (buyer_name, buyer_address), nulls equal."""
     c = _first_of_group(keyed, ["buyer_name", "buyer_address"],
                         [("email", "buyer_email"), ("phone", "buyer_phone"),
-                         ("website", "buyer_website")], "customer_id", start)
+                         ("website", "buyer_website")], "customer_id", start, bounds)
     return (c.withColumnRenamed("buyer_name", "name").withColumnRenamed("buyer_address", "address")
             .select(*CUSTOMER_COLUMNS))
 
 
-def invoice_heads(keyed: DataFrame, start: int | Column = 1) -> DataFrame:
+def invoice_heads(keyed: DataFrame, start: int | Column = 1,
+                  bounds: tuple[int, int] | None = None) -> DataFrame:
     """One header per distinct invoice_number (null included), fields from
     its first line, with the vendor name and buyer of that line."""
-    return _first_of_group(keyed, ["invoice_number"], HEADER_FROM_FLAT, "invoice_id", start)
+    return _first_of_group(keyed, ["invoice_number"], HEADER_FROM_FLAT, "invoice_id", start,
+                           bounds)
 
 
 def build_invoices(heads: DataFrame, vendors: DataFrame, customers: DataFrame) -> DataFrame:
@@ -118,21 +132,30 @@ def line_keys(keyed: DataFrame, heads: DataFrame, vendors: DataFrame,
     return out.select(*LINE_KEY_COLUMNS)
 
 
-def load_tables(clean: DataFrame, starts: dict[str, int | Column] | None = None
+def load_tables(clean: DataFrame, starts: dict[str, int] | None = None,
+                store: Callable[[str, DataFrame], DataFrame] | None = None
                 ) -> dict[str, DataFrame]:
     """All four tables plus the per-line keys (``line_keys``) of one load.
-    ``starts`` gives each table's first key (1 by default)."""
+    ``starts`` gives each table's first key (1 by default).
+
+    ``store(name, table)`` writes a table and returns it read back; when
+    given, vendors, customers and invoices are stored before the tables that
+    refer to them are built, so those read the stored rows instead of
+    recomputing them."""
     starts = starts or {}
-    keyed = key_lines(clean, starts.get("line_items", 1))
-    vendors = build_vendors(keyed, starts.get("vendors", 1))
-    customers = build_customers(keyed, starts.get("customers", 1))
-    heads = invoice_heads(keyed, starts.get("invoices", 1))
+    keep = store or (lambda name, table: table)
+    keyed, bounds = keyed_lines(clean, starts.get("line_items", 1))
+    vendors = keep("vendors", build_vendors(keyed, starts.get("vendors", 1), bounds))
+    customers = keep("customers", build_customers(keyed, starts.get("customers", 1), bounds))
+    heads = invoice_heads(keyed, starts.get("invoices", 1), bounds)
+    invoices = keep("invoices", build_invoices(heads, vendors, customers))
+    numbers = invoices.select("invoice_id", "invoice_number")
     return {
         "vendors": vendors,
         "customers": customers,
-        "invoices": build_invoices(heads, vendors, customers),
-        "line_items": build_line_items(keyed, heads),
-        "line_keys": line_keys(keyed, heads, vendors, customers),
+        "invoices": invoices,
+        "line_items": keep("line_items", build_line_items(keyed, numbers)),
+        "line_keys": line_keys(keyed, numbers, vendors, customers),
     }
 
 

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import extraction as X
 from ledgerlens.operators import sampling as S
 from ledgerlens.plans import learning
-from ledgerlens.plans.warehouse import check_keys, clean_invoice_lines
-from ledgerlens.operators import warehouse as W
+from ledgerlens.plans.warehouse import clean_invoice_lines, load_clean
 from ledgerlens.operators.metrics import decode_labels
 from ledgerlens.sources.model_store import load_bundle, save_bundle
 from ledgerlens.sources.reports import write_reports
 from ledgerlens.sources.tables import read_table
-from ledgerlens.sources.warehouse_store import read_warehouse, write_warehouse
+from ledgerlens.sources.warehouse_store import read_warehouse
 from ledgerlens.streaming.common import read_if_exists
 
 log = logging.getLogger(__name__)
@@ -75,11 +74,9 @@ def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
     def warehouse() -> int:
         clean = clean_invoice_lines(spark, tables_dir)
         clean.write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
-        tables = W.load_tables(spark.read.parquet(f"{out_dir}/clean_lines"))
-        write_warehouse(tables, f"{out_dir}/warehouse", "overwrite")
-        stored = read_warehouse(spark, f"{out_dir}/warehouse", register=False)
-        check_keys(stored)
-        return stored["line_items"].count()
+        tables = load_clean(spark, spark.read.parquet(f"{out_dir}/clean_lines"),
+                            f"{out_dir}/warehouse")
+        return tables["line_items"].count()
 
     def audit() -> int:
         wh = read_warehouse(spark, f"{out_dir}/warehouse", register=False)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from ledgerlens.operators.ranking import sequence_keys
 from ledgerlens.sources import invoices as INV
 from ledgerlens.sources.reports import read_csv, write_csv
 from ledgerlens.sources.tables import read_table
-from ledgerlens.sources.warehouse_store import (BATCH_COLUMN, read_warehouse, write_warehouse,
-                                                write_warehouse_batch)
+from ledgerlens.sources.warehouse_store import (BATCH_COLUMN, batch_writer, read_warehouse,
+                                                table_writer, write_warehouse_batch)
 from ledgerlens.session import work_path
 
 log = logging.getLogger(__name__)
@@ -134,16 +135,29 @@ def check_keys(tables: dict[str, DataFrame], starts: dict[str, int] | None = Non
         raise ValueError("line items without an invoice")
 
 
+def load_clean(spark: SparkSession, clean: DataFrame, out_dir: str,
+               starts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Write a fresh warehouse of ``clean`` under ``out_dir`` (replacing what
+    was there), check its keys and return the stored tables and line keys."""
+    tables = W.load_tables(clean, starts, store=table_writer(spark, out_dir, "overwrite"))
+    check_keys(tables, starts)
+    return tables
+
+
 def load_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivered invoices into a fresh warehouse under ``out_dir``
     (replacing what was there), check the keys, log the counts, and return
     the per-line keys."""
     out_dir = out_dir or work_path(spark, "warehouse")
-    tables = _tables(spark, tables_dir)
-    write_warehouse(tables, out_dir, "overwrite")
-    stored = read_warehouse(spark, out_dir, register=False)
-    check_keys(stored)
-    summary = W.load_summary(read_invoice_files(spark, tables_dir).select("file_name"), stored).first()
+    # The parsed files feed both the cleaned lines and the file count; keep
+    # them so the JSON bodies are parsed once.
+    files = INV.read_invoice_files(_docs(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = C.clean_invoice_lines(FL.flatten_invoice_files(files))
+        tables = load_clean(spark, clean, out_dir)
+        summary = W.load_summary(files.select("file_name"), tables).first()
+    finally:
+        files.unpersist()
     log.info("warehouse load: %s", summary.asDict())
     return tables["line_keys"]
 
@@ -165,7 +179,7 @@ def warehouse_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | No
     SQL and report each table's row count and largest key."""
     out_dir = out_dir or work_path(spark, "warehouse")
     for _ in range(2):
-        write_warehouse(_tables(spark, tables_dir), out_dir, "overwrite")
+        load_clean(spark, clean_invoice_lines(spark, tables_dir), out_dir)
     read_warehouse(spark, out_dir, register=True)
     return spark.sql("""
         SELECT 'vendors' AS table_name, count(*) AS row_count, max(vendor_id) AS max_key FROM vendors
@@ -197,8 +211,9 @@ def append_batch(spark: SparkSession, warehouse_dir: str, clean: DataFrame,
     for name, key in W.KEY_OF.items():
         others = current[name].where(F.col(BATCH_COLUMN) != batch_id)
         offsets[name] = others.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    tables = W.load_tables(clean, {name: off + 1 for name, off in offsets.items()})
-    write_warehouse_batch(tables, warehouse_dir, batch_id)
+    starts = {name: off + 1 for name, off in offsets.items()}
+    tables = W.load_tables(clean, starts, store=batch_writer(spark, warehouse_dir, batch_id))
+    check_keys(tables, starts)
     log.info("appended batch %s after keys %s", batch_id, offsets)
     return tables["line_keys"]
 

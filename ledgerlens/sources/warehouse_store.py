@@ -31,6 +31,30 @@ def write_warehouse_batch(tables: dict[str, DataFrame], uri: str, batch_id: str)
          .partitionBy(BATCH_COLUMN).parquet(f"{uri.rstrip('/')}/{name}"))
 
 
+def table_writer(spark: SparkSession, uri: str, mode: str = "overwrite"):
+    """``store(name, table)`` for ``load_tables``: write ``<uri>/<name>`` and
+    return the stored table."""
+    def store(name: str, table: DataFrame) -> DataFrame:
+        path = f"{uri.rstrip('/')}/{name}"
+        table.select(*WAREHOUSE_COLUMNS[name]).write.mode(mode).parquet(path)
+        return spark.read.parquet(path)
+    return store
+
+
+def batch_writer(spark: SparkSession, uri: str, batch_id: str):
+    """``store(name, table)`` writing one load as partition
+    ``load_batch=<batch_id>`` (dynamic partition overwrite, so a rerun
+    replaces only its own batch) and returning that batch's stored rows."""
+    def store(name: str, table: DataFrame) -> DataFrame:
+        path = f"{uri.rstrip('/')}/{name}"
+        (table.select(*WAREHOUSE_COLUMNS[name]).withColumn(BATCH_COLUMN, F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COLUMN).parquet(path))
+        return (spark.read.parquet(path).where(F.col(BATCH_COLUMN) == batch_id)
+                .select(*WAREHOUSE_COLUMNS[name]))
+    return store
+
+
 def read_warehouse(spark: SparkSession, uri: str, register: bool = True) -> dict[str, DataFrame]:
     """Open the stored tables and register them as temporary views named
     vendors, customers, invoices and line_items for SQL."""
