@@ -55,9 +55,16 @@ def audited_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 def first_rows_per_file(df: DataFrame) -> DataFrame:
     """Stated and recomputed total of each file's line with the smallest
     line_item_id."""
-    first = F.min_by(F.struct("total_amount", "corrected_total_amount"), F.col("line_item_id"))
-    return (df.groupBy("file_name").agg(first.alias("_f"))
-            .select("file_name", "_f.total_amount", "_f.corrected_total_amount"))
+    return df.groupBy("file_name").agg(*_first_totals())
+
+
+def _first_totals() -> list:
+    """The two totals of the line with the smallest line_item_id, as two
+    min_by aggregates over fixed-width values, which Spark runs as a hash
+    aggregate (one struct-valued min_by would need a sort-based one)."""
+    by = F.col("line_item_id")
+    return [F.min_by("total_amount", by).alias("total_amount"),
+            F.min_by("corrected_total_amount", by).alias("corrected_total_amount")]
 
 
 def find_wrong_invoices(df: DataFrame) -> DataFrame:
@@ -164,21 +171,20 @@ def underbilled_invoices(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per file with lines: first line's stated and recomputed total,
     the largest line loss and the all-lines-pass label.  No corrections."""
     df = compute_loss(check_total_formula(audited_lines(lines, invoices)))
-    first = F.min_by(F.struct("total_amount", "corrected_total_amount"), F.col("line_item_id"))
     agg = df.groupBy("file_name").agg(
-        first.alias("_f"), F.max("saving_loss").alias("saving_loss"),
+        *_first_totals(), F.max("saving_loss").alias("saving_loss"),
         F.bool_and("total_formula_correct").alias("_all_ok"))
     return agg.select(
-        "file_name", "_f.total_amount", "_f.corrected_total_amount", "saving_loss",
+        "file_name", "total_amount", "corrected_total_amount", "saving_loss",
         F.when(F.col("_all_ok"), F.lit("correct")).otherwise(F.lit("not_correct")).alias("invoice_label"))
 
 
 def file_header_keys(invoices: DataFrame) -> DataFrame:
     """vendor_id and customer_id of each file's header with the smallest
     invoice_id."""
-    first = F.min_by(F.struct("vendor_id", "customer_id"), F.col("invoice_id"))
-    return (invoices.groupBy("file_name").agg(first.alias("_k"))
-            .select("file_name", "_k.vendor_id", "_k.customer_id"))
+    by = F.col("invoice_id")
+    return invoices.groupBy("file_name").agg(F.min_by("vendor_id", by).alias("vendor_id"),
+                                             F.min_by("customer_id", by).alias("customer_id"))
 
 
 def vendor_billing_errors(files: DataFrame, invoices: DataFrame, vendors: DataFrame) -> DataFrame:
