@@ -135,14 +135,10 @@ def loss_summary(lines_with_loss: DataFrame, wrong: DataFrame) -> DataFrame:
     ).select("files", F.col("wrong_files").cast("long"), "total_loss", "avg_loss_per_invoice")
 
 
-def build_training_table(lines: DataFrame, invoices: DataFrame, ratio: float = 0.6,
-                         seed: int = 42) -> DataFrame:
-    """The line-level training table: totals recomputed, a seeded share of
-    wrong files corrected, loss and labels attached."""
-    base = audited_lines(lines, invoices)
-    chosen = choose_corrections(find_wrong_invoices(base), ratio, seed)
-    corrected = apply_corrections(base, chosen)
-    scored = compute_loss(check_total_formula(corrected))
+def training_from(base: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The training table from audited lines and the files chosen for
+    correction."""
+    scored = compute_loss(check_total_formula(apply_corrections(base, chosen)))
     per_file = scored.groupBy("file_name").agg(F.bool_and("total_formula_correct").alias("_all_ok"))
     label = F.when(F.col("_all_ok"), F.lit("correct")).otherwise(F.lit("not_correct"))
     return (scored.join(per_file, "file_name", "inner")
@@ -150,15 +146,18 @@ def build_training_table(lines: DataFrame, invoices: DataFrame, ratio: float = 0
             .select(*TRAINING_COLUMNS))
 
 
-def audit_counts(lines: DataFrame, invoices: DataFrame, ratio: float = 0.6,
-                 seed: int = 42) -> DataFrame:
-    """One row: wrong and corrected files, total and mean loss per file of the
-    audit (after corrections)."""
+def build_training_table(lines: DataFrame, invoices: DataFrame, ratio: float = 0.6,
+                         seed: int = 42) -> DataFrame:
+    """The line-level training table: totals recomputed, a seeded share of
+    wrong files corrected, loss and labels attached."""
     base = audited_lines(lines, invoices)
-    wrong = find_wrong_invoices(base)
-    chosen = choose_corrections(wrong, ratio, seed)
-    scored = compute_loss(apply_corrections(base, chosen))
-    per_file = scored.groupBy("file_name").agg(F.max("saving_loss").alias("loss"))
+    return training_from(base, choose_corrections(find_wrong_invoices(base), ratio, seed))
+
+
+def counts_from(training: DataFrame, wrong: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row: files, wrong files, corrected files, total loss per file and
+    its mean over all files."""
+    per_file = training.groupBy("file_name").agg(F.max("saving_loss").alias("loss"))
     return per_file.agg(
         F.count(F.lit(1)).alias("files"),
         wrong.agg(F.count(F.lit(1))).scalar().alias("wrong_files"),
@@ -167,6 +166,16 @@ def audit_counts(lines: DataFrame, invoices: DataFrame, ratio: float = 0.6,
         F.try_divide(F.sum("loss"), F.count(F.lit(1)).cast("double")).alias("avg_loss_per_invoice"))
 
 
+def audit_counts(lines: DataFrame, invoices: DataFrame, ratio: float = 0.6,
+                 seed: int = 42) -> DataFrame:
+    """One row: wrong and corrected files, total and mean loss per file of the
+    audit (after corrections)."""
+    base = audited_lines(lines, invoices)
+    wrong = find_wrong_invoices(base)
+    chosen = choose_corrections(wrong, ratio, seed)
+    return counts_from(training_from(base, chosen), wrong, chosen)
+
+
 def underbilled_invoices(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per file with lines: first line's stated and recomputed total,
     the largest line loss and the all-lines-pass label.  No corrections."""

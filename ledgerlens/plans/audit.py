@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit as A
+from ledgerlens.session import work_path
 from ledgerlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -115,11 +116,11 @@ def underbilled_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.underbilled_invoices(lines, invoices)
 
 
-def audit_invoices(spark: SparkSession, tables_dir: str, ratio: float = CORRECTION_RATIO,
-                   seed: int = SEED) -> DataFrame:
-    """The line-level training table (corrections applied)."""
-    lines, invoices = _wh(spark, tables_dir)
-    return A.build_training_table(lines, invoices, ratio, seed)
+def audit_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   ratio: float = CORRECTION_RATIO, seed: int = SEED) -> DataFrame:
+    """The line-level training table (corrections applied), written under
+    ``out_dir``/training with the audit counts logged, and read back."""
+    return run_audit(spark, tables_dir, out_dir or work_path(spark, "audit"), ratio, seed)
 
 
 def audit_counts(spark: SparkSession, tables_dir: str, ratio: float = CORRECTION_RATIO,
@@ -133,15 +134,20 @@ def audit_counts(spark: SparkSession, tables_dir: str, ratio: float = CORRECTION
 def run_audit(spark: SparkSession, tables_dir: str, out_dir: str, ratio: float = CORRECTION_RATIO,
               seed: int = SEED) -> DataFrame:
     """Write the training table under ``out_dir``/training, log the audit
-    counts, and return the written table read back."""
+    counts, and return the written table read back.  The chosen files are
+    written first, so the table and the counts share one draw."""
     lines, invoices = _wh(spark, tables_dir)
-    table = A.build_training_table(lines, invoices, ratio, seed)
-    table.write.mode("overwrite").parquet(f"{out_dir}/training")
-    counts = A.audit_counts(lines, invoices, ratio, seed).first()
+    base = A.audited_lines(lines, invoices)
+    wrong = A.find_wrong_invoices(base)
+    A.choose_corrections(wrong, ratio, seed).write.mode("overwrite").parquet(f"{out_dir}/chosen")
+    chosen = spark.read.parquet(f"{out_dir}/chosen")
+    A.training_from(base, chosen).write.mode("overwrite").parquet(f"{out_dir}/training")
+    training = spark.read.parquet(f"{out_dir}/training")
+    counts = A.counts_from(training, wrong, chosen).first()
     log.info("audit: %s files, %s wrong, %s corrected, total loss %.2f, mean loss %s",
              counts["files"], counts["wrong_files"], counts["corrected_files"],
              counts["total_loss"], counts["avg_loss_per_invoice"])
-    return spark.read.parquet(f"{out_dir}/training")
+    return training
 
 
 def approx_loss_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,9 +72,8 @@ def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
         return spark.read.parquet(f"{out_dir}/text").count()
 
     def warehouse() -> int:
-        clean = clean_invoice_lines(spark, tables_dir)
-        clean.write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
-        tables = load_clean(spark, spark.read.parquet(f"{out_dir}/clean_lines"),
+        clean = clean_invoice_lines(spark, tables_dir, f"{out_dir}/clean_lines")
+        tables = load_clean(spark, clean,
                             f"{out_dir}/warehouse")
         return tables["line_items"].count()
 

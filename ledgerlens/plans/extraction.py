@@ -50,7 +50,12 @@ def render_prompt(spark: SparkSession, tables_dir: str, head: str = X.SECOND_PAS
 def drop_blank_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'empty' or 'ready' per raw_text record; logs the count of empty ones."""
     records = read_table(spark, tables_dir, "raw_texts")
-    return X.drop_blank_text(records, "raw_text").select("file_name", "status")
+    checked = X.drop_blank_text(records, "raw_text").select("file_name", "status")
+    counts = checked.agg(F.count(F.lit(1)).alias("found"),
+                         F.count_if(F.col("status") == "empty").alias("failed")).first()
+    log.info("text records: %s found, %s empty and counted as failed", counts["found"],
+             counts["failed"])
+    return checked
 
 
 def strip_code_fences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerlens.operators import features as FE
 from ledgerlens.operators import model as MO
 from ledgerlens.operators import splits as SP
 from ledgerlens.operators.metrics import decode_labels
-from ledgerlens.sources.model_store import ModelBundle, load_bundle, save_bundle
+from ledgerlens.sources.model_store import ModelBundle, load_bundle, save_bundle, save_scaler
 from ledgerlens.sources.reports import write_reports
 from ledgerlens.sources.tables import read_table
 from ledgerlens.session import work_path
@@ -52,9 +52,12 @@ def _scaled(spark: SparkSession, tables_dir: str, seed: int = SEED):
     return FE.apply_scaler(rows, stats), stats
 
 
-def fit_apply_scaler(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """The seven numeric columns z-scored with training-split statistics."""
-    scaled, _ = _scaled(spark, tables_dir, seed)
+def fit_apply_scaler(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     seed: int = SEED) -> DataFrame:
+    """The seven numeric columns z-scored with training-split statistics;
+    the statistics are saved under ``out_dir`` for scoring."""
+    scaled, stats = _scaled(spark, tables_dir, seed)
+    save_scaler(spark, stats, out_dir or work_path(spark, "scaler"))
     return scaled.select("line_item_id", "split", *FE.NUMERIC_FEATURES)
 
 
@@ -90,9 +93,7 @@ def write_labelled_splits(lines: DataFrame, invoices: DataFrame, out_dir: str,
 
 def featurize(df: DataFrame, bundle_scaler: dict, width: int = FE.EMBED_WIDTH) -> DataFrame:
     """Rebuild the model features of audited lines with the given scaler."""
-    scaled = FE.apply_scaler(df, bundle_scaler)
-    embedded = FE.embed_text(scaled, "description", "vector", width)
-    return FE.as_ml_vector(FE.assemble_features(embedded))
+    return FE.model_features(FE.apply_scaler(df, bundle_scaler), "description", width)
 
 
 def train_bundle(spark: SparkSession, splits: DataFrame, seed: int = SEED) -> ModelBundle:

@@ -28,87 +28,120 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_docs")
 
 
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return INV.read_invoice_files(_docs(spark, tables_dir))
+
+
+def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.flatten_invoice_files(_files(spark, tables_dir))
+
+
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.clean_invoice_lines(_flat(spark, tables_dir))
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return INV.with_parsed_body(INV.latest_deliveries(_docs(spark, tables_dir)))
+
+
+def _log_skipped(parsed: DataFrame) -> None:
+    counts = parsed.agg(F.count(F.lit(1)).alias("files"),
+                        F.count_if(~F.col("readable")).alias("skipped")).first()
+    log.info("invoice files: %s distinct, %s skipped as unreadable", counts["files"],
+             counts["skipped"])
+
+
+def _write_counted(spark: SparkSession, tables_dir: str, build, out_dir: str) -> DataFrame:
+    """Parse the latest deliveries once (kept in memory, then disk), log the
+    skipped ones, write ``build(readable invoice files)`` and read it back."""
+    parsed = _parsed(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _log_skipped(parsed)
+        build(INV.invoice_fields(parsed.where(F.col("readable")))) \
+            .write.mode("overwrite").parquet(out_dir)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(out_dir)
+
+
 def read_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per file whose latest delivery is a JSON object; logs how many
     files were skipped."""
-    docs = _docs(spark, tables_dir)
-    return INV.read_invoice_files(docs)
+    _log_skipped(_parsed(spark, tables_dir))
+    return _files(spark, tables_dir)
 
 
 def invoice_read_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct files, readable files and skipped files."""
     return INV.read_summary(_docs(spark, tables_dir))
 
 
 def explode_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FL.explode_line_items(read_invoice_files(spark, tables_dir))
+    return FL.explode_line_items(_files(spark, tables_dir))
 
 
 def flatten_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FL.flatten_sections(read_invoice_files(spark, tables_dir))
+    return FL.flatten_sections(_files(spark, tables_dir))
 
 
 def discover_section_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FL.discover_section_keys(read_invoice_files(spark, tables_dir))
+    return FL.discover_section_keys(_files(spark, tables_dir))
 
 
 def parse_money(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FL.parse_money_fields(read_invoice_files(spark, tables_dir))
+    return FL.parse_money_fields(_files(spark, tables_dir))
 
 
-def flatten_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FL.flatten_invoice_files(read_invoice_files(spark, tables_dir))
+def flatten_invoice_files(spark: SparkSession, tables_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Read the delivered files (explicit schema, unreadable ones skipped and
+    counted), write the flat line table under ``out_dir`` and return it."""
+    out_dir = out_dir or work_path(spark, "flat-lines")
+    return _write_counted(spark, tables_dir, FL.flatten_invoice_files, out_dir)
 
 
 def normalize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flat = flatten_invoice_files(spark, tables_dir)
+    flat = _flat(spark, tables_dir)
     return C.normalize_whitespace(flat).select("file_name", "line_pos", *C.WHITESPACE_COLUMNS)
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flat = flatten_invoice_files(spark, tables_dir)
+    flat = _flat(spark, tables_dir)
     return C.coerce_numeric(flat).select("file_name", "line_pos", *C.NUMERIC_COLUMNS)
 
 
 def standardize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flat = flatten_invoice_files(spark, tables_dir)
+    flat = _flat(spark, tables_dir)
     return C.standardize_dates(flat).select("file_name", "line_pos", *C.DATE_COLUMNS)
 
 
-def clean_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned, typed flat line table."""
-    return C.clean_invoice_lines(flatten_invoice_files(spark, tables_dir))
-
-
-def write_clean_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the flat and the cleaned line tables under ``out_dir``, log the
-    skipped files, and return the cleaned table read back."""
-    summary = invoice_read_summary(spark, tables_dir).first()
-    log.info("invoice files: %s distinct, %s readable, %s skipped",
-             summary["files"], summary["readable"], summary["skipped"])
-    flat = flatten_invoice_files(spark, tables_dir)
-    flat.write.mode("overwrite").parquet(f"{out_dir}/flat_lines")
-    clean = C.clean_invoice_lines(spark.read.parquet(f"{out_dir}/flat_lines"))
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
-    return spark.read.parquet(f"{out_dir}/clean_lines")
+def clean_invoice_lines(spark: SparkSession, tables_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """The cleaned, typed flat line table, written under ``out_dir`` and
+    read back."""
+    out_dir = out_dir or work_path(spark, "clean-lines")
+    return _write_counted(spark, tables_dir,
+                          lambda files: C.clean_invoice_lines(FL.flatten_invoice_files(files)),
+                          out_dir)
 
 
 def assign_keys(spark: SparkSession, tables_dir: str, start: int = 1) -> DataFrame:
     """Dense keys over the cleaned lines in (file_name, line_pos) order."""
-    keyed = sequence_keys(clean_invoice_lines(spark, tables_dir).select("file_name", "line_pos"),
-                            ["file_name", "line_pos"], "key", start)
+    keyed = sequence_keys(_clean(spark, tables_dir).select("file_name", "line_pos"),
+                          ["file_name", "line_pos"], "key", start)
     return keyed.select("file_name", "line_pos", "key")
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return W.load_tables(clean_invoice_lines(spark, tables_dir))
+    return W.load_tables(_clean(spark, tables_dir))
 
 
 def build_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.build_vendors(W.key_lines(clean_invoice_lines(spark, tables_dir)))
+    return W.build_vendors(W.key_lines(_clean(spark, tables_dir)))
 
 
 def build_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.build_customers(W.key_lines(clean_invoice_lines(spark, tables_dir)))
+    return W.build_customers(W.key_lines(_clean(spark, tables_dir)))
 
 
 def build_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +149,7 @@ def build_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    keyed = W.key_lines(clean_invoice_lines(spark, tables_dir))
+    keyed = W.key_lines(_clean(spark, tables_dir))
     return W.build_line_items(keyed, W.invoice_heads(keyed))
 
 
@@ -165,12 +198,12 @@ def load_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, lines, vendors, customers and invoices of one load."""
     tables = _tables(spark, tables_dir)
-    return W.load_summary(read_invoice_files(spark, tables_dir).select("file_name"), tables)
+    return W.load_summary(_files(spark, tables_dir).select("file_name"), tables)
 
 
 def duplicate_invoice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice numbers carried by several files, and the file whose header is kept."""
-    return A.duplicate_invoice_numbers(clean_invoice_lines(spark, tables_dir))
+    return A.duplicate_invoice_numbers(_clean(spark, tables_dir))
 
 
 def warehouse_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None
@@ -179,7 +212,7 @@ def warehouse_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | No
     SQL and report each table's row count and largest key."""
     out_dir = out_dir or work_path(spark, "warehouse")
     for _ in range(2):
-        load_clean(spark, clean_invoice_lines(spark, tables_dir), out_dir)
+        load_clean(spark, _clean(spark, tables_dir), out_dir)
     read_warehouse(spark, out_dir, register=True)
     return spark.sql("""
         SELECT 'vendors' AS table_name, count(*) AS row_count, max(vendor_id) AS max_key FROM vendors
@@ -198,7 +231,7 @@ def append_warehouse_load(spark: SparkSession, tables_dir: str, out_dir: str | N
                 "line_items": "wh_lines"}
     base = {name: read_table(spark, tables_dir, table) for name, table in existing.items()}
     write_warehouse_batch(base, out_dir, "existing")
-    return append_batch(spark, out_dir, clean_invoice_lines(spark, tables_dir), batch_id)
+    return append_batch(spark, out_dir, _clean(spark, tables_dir), batch_id)
 
 
 def append_batch(spark: SparkSession, warehouse_dir: str, clean: DataFrame,

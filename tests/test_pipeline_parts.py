@@ -168,6 +168,19 @@ def test_classifier_learns_and_reloads(spark, scratch_dir):
     assert len(curve) == 50 and all(r["logloss"] > 0 for r in curve)
 
 
+def test_model_vectors_equal_assembled_arrays(spark, small):
+    from pyspark.ml.functions import vector_to_array
+    lines = spark.read.parquet(f"{small}/wh_lines.parquet").limit(200).fillna(0.0)
+    for c in FE.NUMERIC_FEATURES[3:]:
+        lines = lines.withColumn(c, F.col("amount") / 3)
+    arrays = {r["line_item_id"]: r["features"]
+              for r in FE.assemble_features(FE.embed_text(lines)).collect()}
+    vectors = {r["line_item_id"]: r["f"] for r in FE.model_features(lines).select(
+        "line_item_id", vector_to_array("features_vec").alias("f")).collect()}
+    assert arrays == vectors
+    assert all(len(v) == FE.EMBED_WIDTH + 7 for v in arrays.values())
+
+
 def test_embedding_depends_only_on_tokens(spark):
     df = spark.createDataFrame([(1, "Paper ream"), (2, "ream paper"), (3, None), (4, "")],
                                "line_item_id long, description string")
