@@ -181,6 +181,26 @@ def test_model_vectors_equal_assembled_arrays(spark, small):
     assert all(len(v) == FE.EMBED_WIDTH + 7 for v in arrays.values())
 
 
+def test_folder_readers(spark, scratch_dir):
+    import os
+    from ledgerlens.operators.sampling import list_documents
+    from ledgerlens.sources.files import read_document_files, read_invoice_json_files
+    from ledgerlens.sources.invoices import read_invoice_files
+    os.makedirs(f"{scratch_dir}/in/sub")
+    # Invented files: one invoice, one cut-off body, a text file and an image.
+    files = {"in/1.json": b'{"invoice_number": "X1", "line_items": [{"description": "a"}]}',
+             "in/sub/2.json": b"{cut", "in/3.txt": b"hello", "in/4.PNG": b"\x89PNG..."}
+    for name, data in files.items():
+        with open(f"{scratch_dir}/{name}", "wb") as fh:
+            fh.write(data)
+    docs = read_invoice_json_files(spark, f"{scratch_dir}/in")
+    assert sorted(r["file_name"] for r in docs.collect()) == ["1.json", "2.json"]
+    assert [r["invoice_number"] for r in read_invoice_files(docs).collect()] == ["X1"]
+    listed = list_documents(read_document_files(spark, f"{scratch_dir}/in")).collect()
+    assert [(r["file_name"], r["format"], bytes(r["content"])) for r in listed] == [
+        ("4.PNG", "png", b"\x89PNG...")]
+
+
 def test_embedding_depends_only_on_tokens(spark):
     df = spark.createDataFrame([(1, "Paper ream"), (2, "ream paper"), (3, None), (4, "")],
                                "line_item_id long, description string")
