@@ -78,3 +78,53 @@ def write_documents(spark: SparkSession, tables_dir: str, split: str = "train",
     drawn = S.sample_source_documents(_images(spark, tables_dir), split, 0.01, "", seed)
     drawn.write.mode("overwrite").partitionBy("format").parquet(out_dir)
     return spark.read.parquet(out_dir).select("image_id", "file_name", "format", "content")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+READ_DATASET_SPLIT_SQL = """
+SELECT image_id, split, source, path, modification_time, length, content
+FROM scan_images WHERE split = 'train'
+"""
+
+_NAMED = """
+SELECT *, regexp_extract(path, '(?s)([^/]*)$', 1) AS file_name,
+       lower(regexp_extract(regexp_extract(path, '(?s)([^/]*)$', 1), '(?s)\\.([^./]*)$', 1))
+         AS format
+FROM scan_images
+"""
+
+READ_DOCUMENTS_SQL = f"""
+SELECT image_id, file_name, source AS origin, format, content
+FROM ({_NAMED}) WHERE format IN ('png', 'pdf')
+"""
+
+NAME_DOCUMENTS_SQL = """
+SELECT image_id, (row_number() OVER (ORDER BY image_id) - 1)::VARCHAR || '.png' AS file_name
+FROM scan_images WHERE split = 'train'
+"""
+
+UNION_SOURCES_SQL = f"""
+SELECT stem, count(*) AS copies,
+       arg_max(image_id, (CASE WHEN origin = 'remote' THEN 1 ELSE 0 END, path, image_id))
+         AS survivor_image_id,
+       arg_max(origin, (CASE WHEN origin = 'remote' THEN 1 ELSE 0 END, path, image_id))
+         AS survivor_origin,
+       arg_max(path, (CASE WHEN origin = 'remote' THEN 1 ELSE 0 END, path, image_id))
+         AS survivor_path
+FROM (SELECT image_id, path, source AS origin,
+             CASE WHEN regexp_matches(file_name, '(?s)^(.*[^.].*)\\.[^.]*$')
+                  THEN regexp_extract(file_name, '(?s)^(.*[^.].*)\\.[^.]*$', 1)
+                  ELSE file_name END AS stem
+      FROM ({_NAMED}) WHERE format IN ('png', 'pdf'))
+GROUP BY stem
+"""
+
+SAMPLE_EXACT_SQL = f"""
+SELECT image_id, split, path FROM (
+  SELECT image_id, split, path,
+         row_number() OVER (ORDER BY md5('{SEED}:' || image_id::VARCHAR), image_id) AS r,
+         count(*) OVER () AS n
+  FROM scan_images)
+WHERE r <= least(n, greatest(1, floor(n * 0.01)))
+"""

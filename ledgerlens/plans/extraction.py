@@ -153,3 +153,51 @@ def extract_invoices(spark: SparkSession, tables_dir: str, model_factory: Callab
     counts = result.groupBy("status").count().collect()
     log.info("extraction: %s", {r["status"]: r["count"] for r in counts})
     return result.select("file_name", "status", "matched_keys", "json_name", "raw_name", "error")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB (RE2 regular expressions).  White space there is written out as
+# [\s\p{Z}\x0b\x1c-\x1f\x85]: RE2's \s is ASCII only.
+
+_WS = r"[\s\p{Z}\x0b\x1c-\x1f\x85]"
+_STEM = "CASE WHEN regexp_matches({c}, '(?s)^(.*[^.].*)\\.[^.]*$') " \
+        "THEN regexp_extract({c}, '(?s)^(.*[^.].*)\\.[^.]*$', 1) ELSE {c} END"
+_CLEANED = (f"regexp_replace(replace(replace(response, '```json', ''), '```', ''), "
+            f"'^{_WS}+|{_WS}+$', '', 'g')")
+_SPAN = r"\{(?:[^{}]|\{[^{}]*\})*\}"
+
+OUTPUT_NAME_SQL = f"""
+SELECT file_name, {_STEM.format(c='file_name')} || '.json' AS json_name,
+       {_STEM.format(c='file_name')} || '_raw.txt' AS raw_name
+FROM ocr_blocks
+"""
+
+ASSEMBLE_OCR_LINES_SQL = """
+SELECT file_name,
+       coalesce(array_to_string(list_transform(list_filter(blocks, lambda b: b.BlockType = 'LINE'),
+                                               lambda b: coalesce(b.Text, '') || chr(10)), ''), '')
+         AS text
+FROM ocr_blocks
+"""
+
+READ_RAW_TEXT_SQL = """
+SELECT file_name, coalesce(raw_text, '') AS raw_text FROM raw_texts
+"""
+
+DROP_BLANK_TEXT_SQL = f"""
+SELECT file_name,
+       CASE WHEN raw_text IS NULL OR NOT regexp_matches(raw_text, '[^\\s\\p{{Z}}\\x0b\\x1c-\\x1f\\x85]')
+            THEN 'empty' ELSE 'ready' END AS status
+FROM raw_texts
+"""
+
+STRIP_CODE_FENCES_SQL = f"""
+SELECT file_name, {_CLEANED} AS cleaned FROM model_outputs
+"""
+
+EXTRACT_JSON_OBJECT_SQL = f"""
+SELECT file_name, nullif(regexp_extract({_CLEANED}, '{_SPAN}'), '') AS span,
+       CASE WHEN nullif(regexp_extract({_CLEANED}, '{_SPAN}'), '') IS NULL THEN 'no_json'
+            ELSE 'found' END AS status
+FROM model_outputs
+"""
