@@ -120,6 +120,30 @@ FROM (SELECT image_id, path, source AS origin,
 GROUP BY stem
 """
 
+SPLIT_FORMATS_SQL = f"""
+SELECT image_id, CASE WHEN r <= floor(n / 2) THEN 'pdf' ELSE 'png' END AS format FROM (
+  SELECT image_id,
+         row_number() OVER (ORDER BY md5('{SEED}:format:' || image_id::VARCHAR), image_id) AS r,
+         count(*) OVER () AS n
+  FROM scan_images WHERE split = 'train')
+"""
+
+SAMPLE_SOURCE_DOCUMENTS_SQL = f"""
+WITH ranked AS (
+  SELECT image_id, content,
+         row_number() OVER (ORDER BY md5('{SEED}:' || image_id::VARCHAR), image_id) AS r,
+         count(*) OVER () AS n
+  FROM scan_images WHERE split = 'train'),
+drawn AS (
+  SELECT image_id, content, r - 1 AS number,
+         CASE WHEN r - 1 < floor(least(n, greatest(1, floor(n * 0.01))) / 2) THEN 'pdf'
+              ELSE 'png' END AS format
+  FROM ranked WHERE r <= least(n, greatest(1, floor(n * 0.01))))
+SELECT image_id, number::VARCHAR || '.' || format AS file_name, format, content FROM drawn
+"""
+
+WRITE_DOCUMENTS_SQL = SAMPLE_SOURCE_DOCUMENTS_SQL
+
 SAMPLE_EXACT_SQL = f"""
 SELECT image_id, split, path FROM (
   SELECT image_id, split, path,

@@ -180,6 +180,10 @@ SELECT file_name,
 FROM ocr_blocks
 """
 
+JSON_ROUND_TRIP_SQL = """
+SELECT file_name, raw_text FROM raw_texts
+"""
+
 READ_RAW_TEXT_SQL = """
 SELECT file_name, coalesce(raw_text, '') AS raw_text FROM raw_texts
 """

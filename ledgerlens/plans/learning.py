@@ -40,6 +40,33 @@ def split_summary(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Dat
     return SP.split_summary(SP.group_split(_joined(spark, tables_dir), seed=seed))
 
 
+# ---------------------------------------------------------------- reference SQL
+# DuckDB; the products with the fractions are exact decimals, as in the jobs.
+
+GROUP_SPLIT_SQL = f"""
+WITH lines AS (
+  SELECT l.line_item_id, i.file_name
+  FROM wh_lines l JOIN wh_invoices i ON l.invoice_id = i.invoice_id),
+files AS (
+  SELECT file_name,
+         row_number() OVER (ORDER BY md5('{SEED}:split:' || file_name), file_name) AS r,
+         count(*) OVER () AS n
+  FROM (SELECT DISTINCT file_name FROM lines)),
+sized AS (
+  SELECT file_name, r, ceil(n * 0.2) AS held, ceil(ceil(n * 0.2) * 0.5) AS tests FROM files)
+SELECT lines.line_item_id, lines.file_name,
+       CASE WHEN r <= tests THEN 'test' WHEN r <= held THEN 'validation' ELSE 'train' END AS split
+FROM lines JOIN sized ON lines.file_name = sized.file_name
+"""
+
+SPLIT_SUMMARY_SQL = f"""
+SELECT s.split, coalesce(c.files, 0) AS files, coalesce(c.rows, 0) AS rows
+FROM (VALUES ('train'), ('validation'), ('test')) s(split)
+LEFT JOIN (SELECT split, count(DISTINCT file_name) AS files, count(*) AS rows
+           FROM ({GROUP_SPLIT_SQL}) GROUP BY split) c ON s.split = c.split
+"""
+
+
 def embed_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 384-wide lexical vector per warehouse line description."""
     lines = read_table(spark, tables_dir, "wh_lines")

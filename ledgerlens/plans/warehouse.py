@@ -251,6 +251,13 @@ def append_batch(spark: SparkSession, warehouse_dir: str, clean: DataFrame,
     return tables["line_keys"]
 
 
+# DuckDB: a lossless round trip gives back the stored rows.
+CSV_ROUND_TRIP_SQL = """
+SELECT invoice_id, file_name, invoice_number, invoice_date, due_date, vendor_id, customer_id,
+       subtotal, discount, taxes, total_amount, bank_zip, notes
+FROM wh_invoices
+"""
+
 CSV_ROUND_TRIP_COLUMNS = ["invoice_id", "file_name", "invoice_number", "invoice_date", "due_date",
                           "vendor_id", "customer_id", "subtotal", "discount", "taxes",
                           "total_amount", "bank_zip", "notes"]
