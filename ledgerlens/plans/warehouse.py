@@ -271,3 +271,94 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     write_csv(invoices, f"{out_dir}/invoices")
     back = read_csv(spark, f"{out_dir}/invoices", invoices.schema)
     return back.select(*CSV_ROUND_TRIP_COLUMNS)
+
+
+# DuckDB statements for the reading queries.  A file is readable when its
+# latest delivery is strict JSON holding one object (DuckDB alone would also
+# accept a trailing comma); DuckDB prints numbers as a JSON reader does.
+READABLE_INVOICE_FILES_SQL = """
+SELECT file_name, try_cast(body AS JSON) AS j
+FROM (SELECT file_name, body FROM invoice_docs
+      QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, body DESC) = 1)
+WHERE coalesce(try(json_valid(body)), false) AND json_type(try_cast(body AS JSON)) = 'OBJECT'
+  AND NOT regexp_matches(body, ',[ \\t\\r\\n]*[]}]')
+"""
+
+INVOICE_READ_SUMMARY_SQL = f"""
+SELECT (SELECT count(DISTINCT file_name) FROM invoice_docs) AS files,
+       count(*) AS readable,
+       (SELECT count(DISTINCT file_name) FROM invoice_docs) - count(*) AS skipped
+FROM ({READABLE_INVOICE_FILES_SQL})
+"""
+
+EXPLODE_LINE_ITEMS_SQL = f"""
+WITH lists AS (
+  SELECT file_name, j ->> '$.id' AS invoice_id, j ->> '$.invoice_number' AS invoice_number,
+         j -> '$.line_items' AS items
+  FROM ({READABLE_INVOICE_FILES_SQL}) WHERE json_type(j -> '$.line_items') = 'ARRAY'),
+positions AS (
+  SELECT *, unnest(range(json_array_length(items)::BIGINT)) AS p FROM lists)
+SELECT file_name, p::INTEGER AS line_pos, invoice_id, invoice_number,
+       json_extract(items, p::BIGINT) ->> '$.id' AS line_item_id,
+       json_extract(items, p::BIGINT) ->> '$.description' AS description,
+       json_extract(items, p::BIGINT) ->> '$.quantity' AS quantity,
+       json_extract(items, p::BIGINT) ->> '$.unit_price' AS unit_price,
+       json_extract(items, p::BIGINT) ->> '$.amount' AS amount
+FROM positions
+"""
+
+_SECTION_KEYS_SQL = f"""
+SELECT file_name, s.section, s.prefix, unnest(json_keys(j -> ('$.' || s.section))) AS key
+FROM ({READABLE_INVOICE_FILES_SQL}),
+     (VALUES ('vendor', 'vendor_'), ('buyer', 'buyer_'), ('totals', 'totals_'),
+             ('bank_info', 'bank_')) s(section, prefix)
+WHERE json_type(j -> ('$.' || s.section)) = 'OBJECT'
+"""
+
+DISCOVER_SECTION_KEYS_SQL = f"""
+SELECT section, key, prefix || key AS column_name, count(*) AS files
+FROM ({_SECTION_KEYS_SQL}) GROUP BY section, key, prefix
+"""
+
+
+def _section_member_sql(section: str, key: str) -> str:
+    return (f"CASE WHEN json_type(j -> '$.{section}') = 'OBJECT' "
+            f"THEN json_extract_string(j -> '$.{section}', ['{key}'])[1] END")
+
+
+FLATTEN_SECTIONS_SQL = (
+    "SELECT file_name, "
+    + ", ".join(f"{_section_member_sql(section, key)} AS {name}"
+                for name, section, key in FL.SECTION_COLUMNS)
+    + f" FROM ({READABLE_INVOICE_FILES_SQL})")
+
+# Unicode white space plus the separators 0x1c-0x1f, as stripped from money text.
+_WS_SQL = (r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
+           r"\x{205f}\x{3000}]")
+_DECIMAL_SQL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+PARSE_MONEY_SQL = f"""
+WITH fields AS (
+  SELECT file_name, f.field, j -> '$.totals' -> ('$.' || f.field) AS v
+  FROM ({READABLE_INVOICE_FILES_SQL}),
+       (VALUES ('subtotal'), ('discount'), ('taxes'), ('total_amount')) f(field)
+  WHERE json_type(j -> '$.totals') = 'OBJECT'),
+typed AS (
+  SELECT file_name, field, v, json_type(v) AS t,
+         CASE WHEN json_type(v) = 'VARCHAR' THEN
+           regexp_replace(regexp_replace(v ->> '$', '[$,]', '', 'g'),
+                          '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') END AS stripped
+  FROM fields)
+SELECT file_name, field,
+       CASE WHEN t IS NULL OR t = 'NULL' THEN NULL ELSE v ->> '$' END AS raw,
+       CASE WHEN t IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN (v ->> '$')::DOUBLE
+            WHEN t = 'OBJECT' THEN
+              (SELECT coalesce(sum(CASE WHEN json_type(x) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                                        THEN (x ->> '$')::DOUBLE ELSE 0 END), 0)
+               FROM (SELECT unnest(json_extract(v, '$.*')) AS x))
+            WHEN t = 'VARCHAR' AND regexp_full_match(stripped, '{_DECIMAL_SQL}')
+              THEN stripped::DOUBLE END AS value,
+       CASE WHEN t = 'VARCHAR' AND NOT regexp_full_match(stripped, '{_DECIMAL_SQL}')
+              THEN stripped END AS text
+FROM typed
+"""

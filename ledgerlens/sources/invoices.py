@@ -4,7 +4,8 @@ A file can be delivered several times; the latest delivery wins (latest
 received_at, ties broken by the greater body).  Bodies are parsed once into
 Spark's VARIANT type with ``try_parse_json``; fields are then read from the
 variant with ``try_variant_get``, so a malformed or oddly typed value turns
-into null instead of failing the job, and nothing leaves the JVM.
+into null instead of failing the job, and nothing leaves the JVM.  Values are
+kept as text the way a JSON reader prints them (see ``variant_text``).
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ITEM_FIELDS = ["id", "description", "quantity", "unit_price", "amount"]
-ITEMS_TYPE = "array<struct<" + ",".join(f"{f}:string" for f in ITEM_FIELDS) + ">>"
+ITEM_TYPE = "struct<" + ",".join(f"{f}:string" for f in ITEM_FIELDS) + ">"
 ITEMS_VARIANT_TYPE = "array<struct<" + ",".join(f"{f}:variant" for f in ITEM_FIELDS) + ">>"
 HEADER_FIELDS = ["id", "invoice_number", "invoice_date", "due_date", "notes", "terms"]
 SECTIONS = ["vendor", "buyer", "totals", "bank_info"]
-SECTION_TYPE = "map<string,string>"
+SECTION_VARIANT_TYPE = "map<string,variant>"
+# Integral decimals of at most 18 digits: Spark reads a whole-number token as
+# BIGINT, so such a DECIMAL was written with a fraction ('17.0', '3.00').
+WRITTEN_WITH_FRACTION = r"^DECIMAL\(([1-9]|1[0-8]),0\)$"
 
 INVOICE_FILE_COLUMNS = ["file_name", "id", "invoice_number", "invoice_date", "due_date",
                         "vendor", "buyer", "totals", "bank_info", "line_items", "notes", "terms"]
@@ -48,18 +52,62 @@ def with_parsed_body(latest: DataFrame) -> DataFrame:
             .withColumn("doc", F.when(F.col("readable"), F.try_parse_json(body))))
 
 
-def _get(doc: Column, path: str, type_: str) -> Column:
-    return F.try_variant_get(doc, path, type_)
+def variant_text(v: Column, body: Column | None = None, path: Column | None = None) -> Column:
+    """Text of one JSON value: strings verbatim, numbers as a JSON reader
+    prints them (17 -> '17', 17.0 -> '17.0', 1.50 -> '1.5', 1e2 -> '100.0'),
+    objects and lists as compact JSON text, JSON null as null.
+
+    Spark trims a decimal's trailing zeros when it parses, so a value written
+    with a fraction that turned out whole gets its '.0' back here.  A VARIANT
+    object keeps its keys sorted; given the body and the value's JSON path,
+    objects and lists are instead copied from the body, keys in written
+    order (only these nested values are read twice)."""
+    text = F.try_variant_get(v, "$", "string")
+    kind = F.schema_of_variant(v)
+    out = F.when(kind.rlike(WRITTEN_WITH_FRACTION), F.concat(text, F.lit(".0")))
+    if body is not None:
+        out = out.when(kind.rlike("^(OBJECT|ARRAY)"),
+                       F.call_function("get_json_object", body, path))
+    return out.otherwise(text)
+
+
+def _key_path(*parts: Column | str) -> Column:
+    """A JSON path from literal pieces and key columns ($['a']['b'])."""
+    pieces = [F.lit("$")]
+    for p in parts:
+        pieces += [F.lit("['"), F.lit(p) if isinstance(p, str) else p, F.lit("']")]
+    return F.concat(*pieces)
+
+
+def _section_text(body: Column, section: str):
+    def text(key: Column, value: Column) -> Column:
+        return variant_text(value, body, _key_path(section, key))
+    return text
+
+
+def _item_text(body: Column):
+    def text(item: Column, pos: Column) -> Column:
+        at = F.concat(F.lit("$['line_items']["), pos.cast("string"), F.lit("]"))
+        fields = F.struct(*[variant_text(item[f], body,
+                                         F.concat(at, F.lit(f"['{f}']"))).alias(f)
+                            for f in ITEM_FIELDS])
+        return F.when(item.isNotNull(), fields).otherwise(F.lit(None).cast(ITEM_TYPE))
+    return text
 
 
 def invoice_fields(parsed: DataFrame) -> DataFrame:
     """Typed invoice columns from the parsed body: header scalars as text,
     sections as maps of text, line items as structs of text."""
-    doc = F.col("doc")
+    doc, body = F.col("doc"), F.col("body")
     cols = [F.col("file_name")]
-    cols += [_get(doc, f"$.{f}", "string").alias(f) for f in HEADER_FIELDS]
-    cols += [_get(doc, f"$.{s}", SECTION_TYPE).alias(s) for s in SECTIONS]
-    cols += [_get(doc, "$.line_items", ITEMS_TYPE).alias("line_items")]
+    cols += [variant_text(F.try_variant_get(doc, f"$.{f}", "variant"), body,
+                          _key_path(f)).alias(f)
+             for f in HEADER_FIELDS]
+    cols += [F.transform_values(F.try_variant_get(doc, f"$.{s}", SECTION_VARIANT_TYPE),
+                                _section_text(body, s)).alias(s)
+             for s in SECTIONS]
+    items = F.try_variant_get(doc, "$.line_items", ITEMS_VARIANT_TYPE)
+    cols += [F.transform(items, _item_text(body)).alias("line_items")]
     return parsed.select(*cols).select(*INVOICE_FILE_COLUMNS)
 
 

@@ -121,3 +121,30 @@ def test_csv_round_trip_keeps_values(spark, small, scratch_dir):
     norm = [c if t != "string" else f"nullif({c}, '') AS {c}" for c, t in back.dtypes]
     assert back.selectExpr(*norm).exceptAll(source.selectExpr(*norm)).count() == 0
     assert source.selectExpr(*norm).exceptAll(back.selectExpr(*norm)).count() == 0
+
+
+def test_values_read_as_text_the_way_a_json_reader_prints_them(spark):
+    from datetime import datetime
+
+    from ledgerlens.sources.invoices import read_invoice_files
+
+    # Made-up deliveries: a whole number written with a fraction, trimmed
+    # decimals, an exponent, a nested object with unsorted keys, a list, a
+    # later re-delivery and a body with a trailing comma.
+    body = ('{"id": 7, "notes": {"b": 1, "a": [2.50, "x"]}, '
+            '"totals": {"subtotal": 17.0, "discount": 1.50, "taxes": {"z": 1.0, "y": 2}, '
+            '"total_amount": 1e2, "currency": null}, '
+            '"line_items": [{"quantity": 3.00, "amount": 40}, "oops"]}')
+    docs = spark.createDataFrame(
+        [("a.json", datetime(2024, 1, 1), '{"id": 1}'), ("a.json", datetime(2024, 1, 2), body),
+         ("b.json", datetime(2024, 1, 1), '{"id": 2,}')],
+        "file_name string, received_at timestamp, body string")
+    rows = read_invoice_files(docs).collect()
+    assert [r.file_name for r in rows] == ["a.json"]
+    r = rows[0]
+    assert r.id == "7"
+    assert r.notes == '{"b":1,"a":[2.5,"x"]}'
+    assert r.totals == {"subtotal": "17.0", "discount": "1.5", "taxes": '{"z":1.0,"y":2}',
+                        "total_amount": "100.0", "currency": None}
+    assert r.line_items[0].quantity == "3.0" and r.line_items[0].amount == "40"
+    assert r.line_items[1] is None
