@@ -362,3 +362,112 @@ SELECT file_name, field,
               THEN stripped END AS text
 FROM typed
 """
+
+
+# DuckDB statements for the flat and cleaned line tables, written from the
+# rules: money text, white space, numbers, dates, then the whole cleaning.
+def _money_text_sql(v: str) -> str:
+    """Money text of JSON value ``v``: an object sums its numbers; other
+    values lose '$', ',' and outer white space."""
+    object_sum = ("(SELECT coalesce(sum(CASE WHEN json_type(x) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+                  "THEN (x ->> '$')::DOUBLE ELSE 0 END), 0)::DOUBLE::VARCHAR "
+                  f"FROM (SELECT unnest(json_extract({v}, '$.*')) AS x))")
+    stripped = (f"regexp_replace(regexp_replace({v} ->> '$', '[$,]', '', 'g'), "
+                f"'^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')")
+    return (f"CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN NULL "
+            f"WHEN json_type({v}) = 'OBJECT' THEN {object_sum} ELSE {stripped} END")
+
+
+def _section_value_sql(section: str, key: str) -> str:
+    return (f"(CASE WHEN json_type(j -> '$.{section}') = 'OBJECT' "
+            f"THEN json_extract(j -> '$.{section}', ['{key}'])[1] END)")
+
+
+def _flat_column_sql(name: str, value: str) -> str:
+    if name in FL.MONEY_TEXT_COLUMNS:
+        return f"{_money_text_sql(value)} AS {name}"
+    return f"{value} ->> '$' AS {name}"
+
+
+_ITEM_SQL = "json_extract(items, p::BIGINT)"
+_FLAT_SELECT_SQL = ", ".join(
+    ["file_name", "p::INTEGER AS line_pos", "j ->> '$.id' AS invoice_id"]
+    + [f"j ->> '$.{c}' AS {c}" for c in ("invoice_number", "invoice_date", "due_date")]
+    + [_flat_column_sql(name, _section_value_sql(section, key))
+       for name, section, key in FL.SECTION_COLUMNS]
+    + ["j ->> '$.notes' AS notes", "j ->> '$.terms' AS terms",
+       f"{_ITEM_SQL} ->> '$.id' AS line_item_id",
+       f"{_ITEM_SQL} ->> '$.description' AS description"]
+    + [_flat_column_sql(f, f"({_ITEM_SQL} -> '$.{f}')")
+       for f in ("quantity", "unit_price", "amount")])
+
+FLATTEN_INVOICE_FILES_SQL = f"""
+WITH lists AS (
+  SELECT file_name, j, j -> '$.line_items' AS items
+  FROM ({READABLE_INVOICE_FILES_SQL}) WHERE json_type(j -> '$.line_items') = 'ARRAY'),
+positions AS (SELECT *, unnest(range(json_array_length(items)::BIGINT)) AS p FROM lists)
+SELECT {_FLAT_SELECT_SQL} FROM positions
+"""
+
+
+def _normalize_ws_sql(c: str) -> str:
+    return f"trim(regexp_replace({c}, '{_WS_SQL}+', ' ', 'g'), ' ')"
+
+
+def _coerce_numeric_sql(c: str) -> str:
+    kept = f"regexp_replace({c}, '[^0-9.]', '', 'g')"
+    value = (f"CASE WHEN regexp_full_match({c}, '{_DECIMAL_SQL}') "
+             f"THEN abs(try_cast({c} AS DOUBLE)) "
+             f"WHEN regexp_full_match({kept}, '([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+             f"THEN try_cast({kept} AS DOUBLE) END")
+    return f"(CASE WHEN isfinite({value}) THEN {value} END)"
+
+
+# Month abbreviations in calendar order.
+_MONTHS_SQL = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+_DMY_SQL = "([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})"
+_YMD_SQL = "([0-9]{4})-([0-9]{2})-([0-9]{2})"
+
+
+def _standardize_date_sql(c: str) -> str:
+    def part(form: str, i: int) -> str:
+        return f"regexp_extract({c}, '{form}', {i})"
+    month = f"nullif(list_position({_MONTHS_SQL}, lower({part(_DMY_SQL, 2)})), 0)"
+    return (f"CASE WHEN regexp_full_match({c}, '{_DMY_SQL}') THEN try(make_date("
+            f"{part(_DMY_SQL, 3)}::BIGINT, {month}::BIGINT, {part(_DMY_SQL, 1)}::BIGINT)) "
+            f"WHEN regexp_full_match({c}, '{_YMD_SQL}') THEN try(make_date("
+            f"{part(_YMD_SQL, 1)}::BIGINT, {part(_YMD_SQL, 2)}::BIGINT, "
+            f"{part(_YMD_SQL, 3)}::BIGINT)) END")
+
+
+def _select_over_flat_sql(columns: list[str]) -> str:
+    return f"SELECT {', '.join(columns)} FROM ({FLATTEN_INVOICE_FILES_SQL})"
+
+
+NORMALIZE_WHITESPACE_SQL = _select_over_flat_sql(
+    ["file_name", "line_pos"] + [f"{_normalize_ws_sql(c)} AS {c}" for c in C.WHITESPACE_COLUMNS])
+COERCE_NUMERIC_SQL = _select_over_flat_sql(
+    ["file_name", "line_pos"] + [f"{_coerce_numeric_sql(c)} AS {c}" for c in C.NUMERIC_COLUMNS])
+STANDARDIZE_DATES_SQL = _select_over_flat_sql(
+    ["file_name", "line_pos"] + [f"{_standardize_date_sql(c)} AS {c}" for c in C.DATE_COLUMNS])
+
+
+def _clean_column_sql(c: str) -> str:
+    if c in ("file_name", "line_pos"):
+        return c
+    if c in C.WHITESPACE_COLUMNS:
+        return f"nullif({_normalize_ws_sql(c)}, '') AS {c}"
+    if c in C.NUMERIC_COLUMNS:
+        return f"{_coerce_numeric_sql(c)} AS {c}"
+    if c in C.DATE_COLUMNS:
+        return f"{_standardize_date_sql(c)} AS {c}"
+    return f"nullif({c}, '') AS {c}"
+
+
+CLEAN_INVOICE_LINES_SQL = _select_over_flat_sql([_clean_column_sql(c) for c in FL.FLAT_COLUMNS])
+
+DUPLICATE_INVOICE_NUMBERS_SQL = f"""
+SELECT invoice_number, count(DISTINCT file_name) AS files, count(*) AS lines,
+       min(file_name) AS kept_file
+FROM ({CLEAN_INVOICE_LINES_SQL}) GROUP BY invoice_number HAVING count(DISTINCT file_name) >= 2
+"""
