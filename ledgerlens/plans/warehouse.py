@@ -215,7 +215,8 @@ def warehouse_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | No
         load_clean(spark, _clean(spark, tables_dir), out_dir)
     read_warehouse(spark, out_dir, register=True)
     return spark.sql("""
-        SELECT 'vendors' AS table_name, count(*) AS row_count, max(vendor_id) AS max_key FROM vendors
+        SELECT 'vendors' AS table_name, count(*) AS row_count, max(vendor_id) AS max_key
+        FROM vendors
         UNION ALL SELECT 'customers', count(*), max(customer_id) FROM customers
         UNION ALL SELECT 'invoices', count(*), max(invoice_id) FROM invoices
         UNION ALL SELECT 'line_items', count(*), max(line_item_id) FROM line_items""")
@@ -471,3 +472,72 @@ SELECT invoice_number, count(DISTINCT file_name) AS files, count(*) AS lines,
        min(file_name) AS kept_file
 FROM ({CLEAN_INVOICE_LINES_SQL}) GROUP BY invoice_number HAVING count(DISTINCT file_name) >= 2
 """
+
+
+# DuckDB statements for the warehouse keys and tables.  Cleaned lines numbered in first-seen order (file name by code point, then position).
+_ORDERED_LINES_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY file_name, line_pos) AS rn FROM ({CLEAN_INVOICE_LINES_SQL})
+"""
+
+
+def _firsts_sql(group_cols: list[str]) -> str:
+    """The first row of each group of ``o`` (nulls equal), numbered 1, 2, ...
+    in first-seen order."""
+    keys = ", ".join(group_cols)
+    return (f"SELECT o.*, row_number() OVER (ORDER BY o.rn) AS id "
+            f"FROM o JOIN (SELECT {keys}, min(rn) AS first FROM o GROUP BY {keys}) g "
+            f"ON o.rn = g.first")
+
+
+ASSIGN_KEYS_SQL = f"SELECT file_name, line_pos, rn AS key FROM ({_ORDERED_LINES_SQL})"
+
+_TABLES_SQL = f"""
+WITH o AS ({_ORDERED_LINES_SQL}),
+v AS ({_firsts_sql(["vendor_name"])}),
+c AS ({_firsts_sql(["buyer_name", "buyer_address"])}),
+i AS ({_firsts_sql(["invoice_number"])})
+"""
+
+BUILD_VENDORS_SQL = _TABLES_SQL + """
+SELECT id AS vendor_id, vendor_name AS name, vendor_address AS address, vendor_gstin AS gstin
+FROM v
+"""
+
+BUILD_CUSTOMERS_SQL = _TABLES_SQL + """
+SELECT id AS customer_id, buyer_name AS name, buyer_address AS address, buyer_email AS email,
+       buyer_phone AS phone, buyer_website AS website
+FROM c
+"""
+
+BUILD_INVOICES_SQL = _TABLES_SQL + """
+SELECT i.id AS invoice_id, i.file_name, i.invoice_number, i.invoice_date, i.due_date,
+       v.id AS vendor_id, c.id AS customer_id, i.totals_subtotal AS subtotal,
+       i.totals_discount AS discount, i.totals_taxes AS taxes,
+       i.totals_total_amount AS total_amount, i.bank_name, i.bank_address, i.bank_city,
+       i.bank_state, i.bank_zip, i.bank_country, i.notes, i.terms
+FROM i
+JOIN v ON i.vendor_name IS NOT DISTINCT FROM v.vendor_name
+JOIN c ON i.buyer_name IS NOT DISTINCT FROM c.buyer_name
+      AND i.buyer_address IS NOT DISTINCT FROM c.buyer_address
+"""
+
+BUILD_LINE_ITEMS_SQL = _TABLES_SQL + """
+SELECT o.rn AS line_item_id, i.id AS invoice_id, o.description, o.quantity, o.unit_price, o.amount
+FROM o JOIN i ON o.invoice_number IS NOT DISTINCT FROM i.invoice_number
+"""
+
+LOAD_WAREHOUSE_SQL = _TABLES_SQL + """
+SELECT o.file_name, o.line_pos, o.rn AS line_item_id, i.id AS invoice_id, v.id AS vendor_id,
+       c.id AS customer_id
+FROM o
+JOIN i ON o.invoice_number IS NOT DISTINCT FROM i.invoice_number
+JOIN v ON o.vendor_name IS NOT DISTINCT FROM v.vendor_name
+JOIN c ON o.buyer_name IS NOT DISTINCT FROM c.buyer_name
+      AND o.buyer_address IS NOT DISTINCT FROM c.buyer_address
+"""
+
+LOAD_SUMMARY_SQL = _TABLES_SQL + f"""
+SELECT (SELECT count(*) FROM ({READABLE_INVOICE_FILES_SQL})) AS files,
+       (SELECT count(*) FROM o) AS lines, (SELECT count(*) FROM v) AS vendors,
+       (SELECT count(*) FROM c) AS customers, (SELECT count(*) FROM i) AS invoices
+"""
