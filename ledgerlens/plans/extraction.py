@@ -205,3 +205,28 @@ SELECT file_name, nullif(regexp_extract({_CLEANED}, '{_SPAN}'), '') AS span,
             ELSE 'found' END AS status
 FROM model_outputs
 """
+
+# A response's status: no JSON span, a span that is not strict JSON (DuckDB
+# alone would accept a trailing comma), or ok.
+_STATUS_SQL = f"""
+SELECT file_name, response,
+       CASE WHEN span IS NULL THEN 'no_json'
+            WHEN NOT coalesce(try(json_valid(span)), false)
+                 OR regexp_matches(span, ',[ \\t\\r\\n]*[]}}]') THEN 'parse_error'
+            ELSE 'ok' END AS status
+FROM (SELECT file_name, response, nullif(regexp_extract({_CLEANED}, '{_SPAN}'), '') AS span
+      FROM model_outputs)
+"""
+
+EXTRACTION_SUMMARY_SQL = f"""
+SELECT count(*) AS found, count_if(status = 'ok') AS processed,
+       count(*) - count_if(status = 'ok') AS failed,
+       count_if(status = 'no_json') AS no_json, count_if(status = 'parse_error') AS parse_error
+FROM ({_STATUS_SQL})
+"""
+
+WRITE_QUARANTINE_SQL = f"""
+SELECT file_name, status, {_STEM.format(c='file_name')} || '_raw.txt' AS out_name,
+       {_CLEANED} AS cleaned
+FROM ({_STATUS_SQL}) WHERE status <> 'ok'
+"""
