@@ -333,3 +333,10 @@ FROM (
 ORDER BY rank
 LIMIT 10
 """
+
+AUDIT_COUNTS_SQL = f"""
+SELECT count(*) AS files, (SELECT count(*) FROM ({FIND_WRONG_INVOICES_SQL})) AS wrong_files,
+       (SELECT count(*) FROM ({CHOOSE_CORRECTIONS_SQL})) AS corrected_files,
+       coalesce(sum(loss), 0.0) AS total_loss, sum(loss) / count(*) AS avg_loss_per_invoice
+FROM (SELECT file_name, max(saving_loss) AS loss FROM ({AUDIT_INVOICES_SQL}) GROUP BY file_name)
+"""
