@@ -230,3 +230,15 @@ SELECT file_name, status, {_STEM.format(c='file_name')} || '_raw.txt' AS out_nam
        {_CLEANED} AS cleaned
 FROM ({_STATUS_SQL}) WHERE status <> 'ok'
 """
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+RENDER_PROMPT_SQL = f"""
+SELECT file_name,
+       {_sql_text(X.SECOND_PASS_HEAD)} || coalesce(raw_text, '') || {_sql_text(X.SECOND_PASS_TAIL)}
+         AS prompt
+FROM raw_texts
+"""
