@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import (byte_bpe, exact_dedup, mixing, quality_rules, simhash, token_counts, window_dedup)
+from ledgerlens.llm import (byte_bpe, exact_dedup, masked_scoring, mixing, personal_data, quality_rules, simhash,
+                            suffix_dedup, token_counts, window_dedup)
 from ledgerlens.sources.tables import read_table
 
 
@@ -43,3 +44,18 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every text."""
     return quality_rules.measure_quality(read_table(spark, tables_dir, "documents"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each text is, token by token, to a network trained on all."""
+    return masked_scoring.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each text without the 100-byte strings seen before."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every text."""
+    return personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
