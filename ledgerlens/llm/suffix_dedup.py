@@ -8,7 +8,8 @@ next to each other, and permuted common prefixes tell where 100 bytes agree; the
 earliest of each run stays, all others are cut.
 
 Identical stretches are folded before that: of each, only the earliest sends its
-text, and only if other texts share its anchor.  Documents are dealt to blocks
+text, and of that only the strings whose half, left or right of the anchor, is
+found in another text as well.  Documents are dealt to blocks
 by ranges of doc_id, so that "earlier" means a lower block or an earlier place.
 """
 
@@ -29,7 +30,7 @@ from ledgerlens.operators.ranking import ordered_buckets
 GRAM = 32
 SLICE = 1 << 20  # starts looked at together
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-NOTHING, KNOWN, CONTESTED = 0, 1, 2
+COPY, LEFT, RIGHT = 1, 2, 4  # what other stretches share with one: all of it, or half a string
 
 
 def suffix_array(text: Sequence[int], alphabet: int) -> list[int]:
@@ -147,11 +148,11 @@ class Stretches:
         self.texts = [t for chunk in self.table["text"].chunks for t in utf8(chunk)]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
         self.data = np.frombuffer(b"".join(self.texts), np.uint8)
-        self.width = width
+        self.width, self.half = width, (width - GRAM) // 2
         parts = [self._slice(at) for at in range(0, len(self.data), SLICE)]
         none = np.zeros(0, np.int64)
-        self.first, self.last, self.anchor, self.content = (
-            np.concatenate(p) for p in (zip(*parts) if parts else [[none]] * 2 + [[none.astype(np.uint64)]] * 2))
+        self.first, self.last, self.place, self.anchor, self.content, self.halves = (
+            np.concatenate(p) for p in (zip(*parts) if parts else [[none]] * 3 + [[none.astype(np.uint64)]] * 3))
         _, distinct = np.unique(self.content, return_index=True)
         self.is_copy = np.ones(len(self.first), bool)
         self.is_copy[distinct] = False
@@ -164,7 +165,7 @@ class Stretches:
         ids = np.searchsorted(ends, np.arange(at, at + max(0, len(piece) - width + 1)), "right")
         starts = np.flatnonzero(np.arange(at, at + len(ids)) + width <= ends[ids])
         if not len(starts):
-            return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
+            return tuple(np.zeros(0, t) for t in [np.int64] * 3 + [np.uint64] * 3)
         values = _BYTE_VALUES[piece]
         grams = rolling_hashes(values, GRAM, BASES[0])
         # Lowest hash in each string, leftmost of equals: hash above, place below.
@@ -183,8 +184,25 @@ class Stretches:
         sums = np.r_[np.zeros(1, np.uint64), np.cumsum(values * np.multiply.accumulate(powers)[:-1])]
         back = np.full(len(values) + 1, BASES[1], np.uint64)
         back[0] = 1
-        content = (sums[last + width] - sums[first]) * np.multiply.accumulate(back)[first]
-        return first + at, last + at, grams[anchor[new]], content ^ grams[anchor[new]] * np.uint64(BASES[0])
+        back = np.multiply.accumulate(back)
+        place = anchor[new]
+        content = (sums[last + width] - sums[first]) * back[first] ^ grams[place] * np.uint64(BASES[0])
+        # Every string over the anchor has its left or its right half; 32 bits of each
+        # will do, as a false match only sends a string in vain.
+        middle = place - self.half
+        left = np.where(first <= middle, (sums[place + GRAM] - sums[np.maximum(middle, 0)]) * back[np.maximum(middle, 0)], content)
+        right = np.where(last >= middle, (sums[np.minimum(middle + width, len(piece))] - sums[place]) * back[place], content)
+        halves = left >> np.uint64(32) << np.uint64(32) | right >> np.uint64(32)
+        return first + at, last + at, place + at, grams[place], content, halves
+
+    def contested(self, members: np.ndarray, fates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last start of the strings that others may have too."""
+        chosen = fates & (LEFT | RIGHT) > 0
+        members, fates = members[chosen], fates[chosen]
+        middle = self.place[members] - self.half
+        first = np.where(fates & LEFT, self.first[members], np.maximum(self.first[members], middle + 1))
+        last = np.where(fates & RIGHT, self.last[members], np.minimum(self.last[members], middle - 1))
+        return first[first <= last], last[first <= last]
 
     def by_bucket(self) -> list[np.ndarray]:
         """For each bucket in use, its distinct stretches in order."""
@@ -214,21 +232,26 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, with_text: bool = F
         return pa.table({"bucket": pa.array([int(block.bucket[p[0]]) for p in packed], pa.int32()),
                          "block": pa.array([key[0].as_py()] * len(packed), pa.int32()),
                          "anchors": pa.array([block.anchor[p].tobytes() for p in packed], pa.binary()),
-                         "contents": pa.array([block.content[p].tobytes() for p in packed], pa.binary())})
+                         "contents": pa.array([block.content[p].tobytes() for p in packed], pa.binary()),
+                         "halves": pa.array([block.halves[p].tobytes() for p in packed], pa.binary())})
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        """What becomes of each stretch: nothing, cut as a copy, or contested."""
+        """What each stretch shares with others."""
         table = table.sort_by("block")
         sent = [np.frombuffer(b, np.uint64) for b in table["anchors"].to_pylist()]
         anchors = np.concatenate(sent)
-        contents = np.concatenate([np.frombuffer(b, np.uint64) for b in table["contents"].to_pylist()])
+        contents, halves = (np.concatenate([np.frombuffer(b, np.uint64) for b in table[c].to_pylist()])
+                            for c in ("contents", "halves"))
         order = np.lexsort((contents, anchors))
         a, c = anchors[order], contents[order]
-        copy = np.r_[False, (a[1:] == a[:-1]) & (c[1:] == c[:-1])]
-        group = np.cumsum(np.r_[True, a[1:] != a[:-1]]) - 1
-        contested = np.bincount(group[~copy])[group] > 1
         fate = np.zeros(len(order), np.uint8)
-        fate[order] = np.where(copy, KNOWN, np.where(contested, CONTESTED, NOTHING))
+        fate[order[1:][(a[1:] == a[:-1]) & (c[1:] == c[:-1])]] = COPY
+        group = np.cumsum(np.r_[True, a[1:] != a[:-1]]) - 1
+        first = fate[order] == 0
+        several = order[first & (np.bincount(group[first])[group] > 1)]
+        for flag, half in ((LEFT, halves[several] >> np.uint64(32)), (RIGHT, halves[several] & np.uint64(0xFFFFFFFF))):
+            _, which, times = np.unique(anchors[several] ^ half * np.uint64(BASES[0]), return_inverse=True, return_counts=True)
+            fate[several[times[which] > 1]] |= flag
         return pa.table({"block": table["block"], "bucket": table["bucket"], "fates": pa.array(
             [f.tobytes() for f in np.split(fate, np.cumsum([len(s) for s in sent])[:-1])], pa.binary())})
 
@@ -238,10 +261,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, with_text: bool = F
         rows = []
         for members in block.by_bucket():
             bucket = int(block.bucket[members[0]])
-            chosen = members[np.frombuffer(fates[bucket], np.uint8) == CONTESTED]
-            if len(chosen):
-                rows.append((bucket, key[0].as_py(), [block.data[block.first[i]:block.last[i] + width].tobytes()
-                                                      for i in chosen]))
+            first, last = block.contested(members, np.frombuffer(fates[bucket], np.uint8))
+            if len(first):
+                rows.append((bucket, key[0].as_py(), [block.data[i:j + width].tobytes()
+                                                      for i, j in zip(first.tolist(), last.tolist())]))
         columns = list(zip(*rows)) or [(), (), ()]
         return pa.table({"bucket": pa.array(columns[0], pa.int32()), "block": pa.array(columns[1], pa.int32()),
                          "stretches": pa.array(columns[2], pa.list_(pa.binary()))})
@@ -267,10 +290,11 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, with_text: bool = F
         for members in block.by_bucket():
             fates, later = by_bucket[int(block.bucket[members[0]])]
             fates = np.frombuffer(fates, np.uint8)
-            known, contested = members[fates == KNOWN], members[fates == CONTESTED]
-            remove(block.first[known], block.last[known])
-            if len(contested):
-                starts = np.concatenate([np.arange(block.first[i], block.last[i] + 1) for i in contested])
+            copies = members[fates == COPY]
+            remove(block.first[copies], block.last[copies])
+            first, last = block.contested(members, fates)
+            if len(first):
+                starts = np.concatenate([np.arange(i, j + 1) for i, j in zip(first.tolist(), last.tolist())])
                 starts = starts[np.unpackbits(np.frombuffer(later, np.uint8), count=len(starts)).astype(bool)]
                 remove(starts, starts)
         gone = np.cumsum(change[:-1]) > 0
@@ -290,7 +314,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, with_text: bool = F
         return pa.table(out)
 
     grouped = blocks.groupBy("block")
-    announced = grouped.applyInArrow(announce, "bucket int, block int, anchors binary, contents binary")
+    announced = grouped.applyInArrow(announce, "bucket int, block int, anchors binary, contents binary, halves binary")
     fates = announced.groupBy("bucket").applyInArrow(compare, "block int, bucket int, fates binary")
     sent = grouped.cogroup(fates.groupBy("block")).applyInArrow(send, "bucket int, block int, stretches array<binary>")
     later = sent.groupBy("bucket").applyInArrow(sort, "block int, bucket int, later binary")
