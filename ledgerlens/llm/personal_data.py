@@ -208,8 +208,12 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> Field:
         nodes = Mentions()
         for i, text in enumerate(batch["text"].to_pylist()):
             nodes.add(i, text, pattern_spans(text))
-        return pa.record_batch([pa.array(nodes.features, pa.list_(pa.int32())), pa.array(nodes.known, pa.int32())],
-                               ["features", "label"])
+        # A plain mention that repeats a sure one is what the field is to find out, no example of ``other``.
+        unclear = {i for a, b, alike in nodes.edges if alike and nodes.known[a] != nodes.known[b]
+                   for i in (a, b) if not nodes.known[i]}
+        clear = [i for i in range(len(nodes.spans)) if i not in unclear]
+        return pa.record_batch([pa.array([nodes.features[i] for i in clear], pa.list_(pa.int32())),
+                                pa.array([nodes.known[i] for i in clear], pa.int32())], ["features", "label"])
 
     sample = texts(docs).where("text rlike '[0-9]{3}'").limit(rows)
     found = map_batches(sample, gather, "features array<int>, label int").limit(20 * rows).collect()
