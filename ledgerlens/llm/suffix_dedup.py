@@ -16,7 +16,6 @@ by ranges of doc_id, so that "earlier" means a lower block or an earlier place.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint6
 COPY, LEFT, RIGHT = 1, 2, 4  # what other stretches share with one: all of it, or half a string
 
 
-def suffix_array(text: Sequence[int], alphabet: int) -> list[int]:
+def suffix_array(text: np.ndarray, alphabet: int) -> np.ndarray:
     """Positions of all suffixes in sorted order, in linear time.
 
     Suffixes are smaller (S) or larger (L) than the next one.  The substrings
@@ -42,98 +41,142 @@ def suffix_array(text: Sequence[int], alphabet: int) -> list[int]:
     induces that of all suffixes."""
     n = len(text)
     if n < 2:
-        return list(range(n))
-    smaller = bytearray(n)
-    for i in range(n - 2, -1, -1):
-        a, b = text[i], text[i + 1]
-        smaller[i] = a < b or (a == b and smaller[i + 1])
-    leftmost = [i for i in range(1, n) if smaller[i] and not smaller[i - 1]]
-    counts = [0] * alphabet
-    for c in text:
-        counts[c] += 1
-    starts, total = [0] * alphabet, 0
-    for c, count in enumerate(counts):
-        starts[c] = total
-        total += count
-    stops = starts[1:] + [n]
-
-    def induced(seeds: list[int]) -> list[int]:
-        found = [-1] * n
-        free = stops[:]
-        for i in reversed(seeds):
-            c = text[i]
+        return np.arange(n)
+    run_ends = np.flatnonzero(text[:-1] != text[1:])
+    rises = np.r_[text[run_ends] < text[run_ends + 1], False]  # the last suffix is larger than the empty one
+    smaller = np.repeat(rises, np.diff(np.r_[-1, run_ends, n - 1]))
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    induce = _induced_by_bucket if alphabet <= 256 else _induced_one_by_one
+    if len(leftmost) > 1:
+        ends = np.full(n, -1)
+        ends[leftmost] = np.r_[leftmost[1:], n]
+        order = induce(text, alphabet, smaller, leftmost)
+        order = order[ends[order] >= 0]
+        data, width = text.tobytes(), text.itemsize
+        pieces = [data[i:j] for i, j in zip((order * width).tolist(), ((ends[order] + 1) * width).tolist())]
+        # A piece that ends the text is unlike any other.
+        new = np.array([a != b for a, b in zip(pieces, pieces[1:])]) | (ends[order[1:]] == n) | (ends[order[:-1]] == n)
+        names = np.zeros(n, np.int32)
+        names[order] = np.r_[0, np.cumsum(new)]
+        leftmost = order if new.all() else leftmost[suffix_array(names[leftmost], int(new.sum()) + 1)]
+    return induce(text, alphabet, smaller, leftmost)
+
+
+def _bucket_stops(text: np.ndarray, alphabet: int) -> np.ndarray:
+    return np.cumsum(np.bincount(text, minlength=alphabet))
+
+
+def _induced_by_bucket(text: np.ndarray, alphabet: int, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """All suffixes in the order that the sorted ``seeds`` (leftmost smaller ones)
+    induce.  What one bucket induces is dealt out together; what falls into the
+    same bucket again follows as its next part."""
+    stops = _bucket_stops(text, alphabet)
+    starts = np.r_[0, stops[:-1]]
+    found = np.zeros(len(text), np.int64)
+
+    def deal(suffixes: np.ndarray, free: np.ndarray, step: int) -> None:
+        """Put suffixes into their buckets, from ``free`` on up or down."""
+        keys = text[suffixes]
+        order = np.argsort(keys, kind="stable")
+        counts = np.bincount(keys, minlength=alphabet)
+        rank = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
+        found[np.repeat(free, counts) + step * rank] = suffixes[order]
+        free += step * counts
+
+    def before(suffixes: np.ndarray, kind: bool) -> np.ndarray:
+        previous = suffixes[suffixes > 0] - 1
+        return previous[smaller[previous] == kind]
+
+    by_key = seeds[np.argsort(text[seeds], kind="stable")]
+    seed_stops = _bucket_stops(text[seeds], alphabet)
+    free = starts.copy()
+    deal(np.array([len(text) - 1]), free, 1)
+    for c in range(alphabet):
+        at = starts[c]
+        while at < free[c]:
+            part, at = found[at:free[c]], free[c]
+            deal(before(part, False), free, 1)
+        own = by_key[seed_stops[c - 1] if c else 0:seed_stops[c]]
+        if len(own):
+            deal(own - 1, free, 1)
+    larger_stops, free = free, stops - 1
+    for c in range(alphabet - 1, -1, -1):
+        at = stops[c] - 1
+        while at > free[c]:
+            part, at = found[free[c] + 1:at + 1][::-1], free[c]
+            deal(before(part, True), free, -1)
+        if starts[c] < larger_stops[c]:
+            deal(before(found[starts[c]:larger_stops[c]][::-1], True), free, -1)
+    return found
+
+
+def _induced_one_by_one(text: np.ndarray, alphabet: int, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The same for names, whose buckets are many and small."""
+    stops = _bucket_stops(text, alphabet)
+    starts = np.r_[0, stops[:-1]].tolist()
+    stops = stops.tolist()
+    n, keys = len(text), text.tolist()
+    # The key of the suffix before each one, if that is larger or smaller; else -1.
+    larger_before = np.r_[-1, np.where(smaller, -1, text)[:-1]].tolist()
+    smaller_before = np.r_[-1, np.where(smaller, text, -1)[:-1]].tolist()
+    found = [-1] * n
+    free = stops[:]
+    for i in seeds[::-1].tolist():
+        c = keys[i]
+        free[c] -= 1
+        found[free[c]] = i
+    free = starts[:]
+    c = keys[n - 1]
+    found[free[c]] = n - 1
+    free[c] += 1
+    for i in found:
+        if i > 0 and (c := larger_before[i]) >= 0:
+            found[free[c]] = i - 1
+            free[c] += 1
+    free = stops[:]
+    for at in range(n - 1, -1, -1):
+        i = found[at]
+        if i > 0 and (c := smaller_before[i]) >= 0:
             free[c] -= 1
-            found[free[c]] = i
-        free = starts[:]
-        c = text[n - 1]  # the last suffix is larger than the empty one after it
-        found[free[c]] = n - 1
-        free[c] += 1
-        for i in found:
-            if i > 0 and not smaller[i - 1]:
-                c = text[i - 1]
-                found[free[c]] = i - 1
-                free[c] += 1
-        free = stops[:]
-        for at in range(n - 1, -1, -1):
-            i = found[at]
-            if i > 0 and smaller[i - 1]:
-                c = text[i - 1]
-                free[c] -= 1
-                found[free[c]] = i - 1
-        return found
+            found[free[c]] = i - 1
+    return np.array(found)
 
-    if len(leftmost) > 1:
-        ends = dict(zip(leftmost, leftmost[1:] + [n]))
-        names: dict[int, int] = {}
-        name, last = -1, None
-        for i in induced(leftmost):
-            if i in ends:
-                piece = text[i:ends[i] + 1]
-                # A piece that ends the text is unlike any other.
-                if piece != last or ends[i] == n:
-                    name += 1
-                    last = piece if ends[i] < n else None
-                names[i] = name
-        if name + 1 < len(leftmost):
-            order = suffix_array([names[i] for i in leftmost], name + 1)
-            leftmost = [leftmost[i] for i in order]
-        else:
-            leftmost = sorted(leftmost, key=names.__getitem__)
-    return induced(leftmost)
-
-
-def common_prefixes(text: Sequence[int], order: list[int]) -> list[int]:
-    """For each position, how much its suffix shares with the one before it in
-    ``order``; computed in text order, where the length falls by one at most."""
+
+def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each position of a byte text, how much its suffix shares with the one
+    before it in ``order``.  Where the bytes in front of both are equal too, that
+    is one less than at the position before; only the others are compared."""
     n = len(text)
-    before = [-1] * n
-    for a, b in zip(order, order[1:]):
-        before[b] = a
-    shared, length = [0] * n, 0
-    for i, j in enumerate(before):
-        if j < 0:
-            length = 0
-            continue
-        most = n - max(i, j)
-        while length < most and text[i + length] == text[j + length]:
-            length += 1
-        shared[i] = length
-        if length:
-            length -= 1
-    return shared
+    before = np.full(n, -1)
+    before[order[1:]] = order[:-1]
+    follows = np.zeros(n, bool)
+    later = np.flatnonzero(before[1:] > 0) + 1
+    follows[later] = text[later - 1] == text[before[later] - 1]
+    heads = np.flatnonzero(~follows)
+    lengths = np.zeros(len(heads), np.int64)
+    eights = np.ndarray((n + 1,), "<u8", text.tobytes() + bytes(8), strides=(1,))
+    alive = np.flatnonzero(before[heads] >= 0)
+    a, b = heads[alive], before[heads[alive]]
+    while len(alive):
+        unlike = eights[a] ^ eights[b]
+        lowest = unlike & (~unlike + np.uint64(1))
+        lengths[alive] += np.where(unlike == 0, 8, np.log2(np.maximum(lowest, 1)).astype(np.int64) // 8)
+        go_on = (unlike == 0) & (np.maximum(a, b) + 8 <= n)
+        alive, a, b = alive[go_on], a[go_on] + 8, b[go_on] + 8
+    lengths = np.minimum(lengths, n - np.maximum(heads, before[heads]))
+    group = np.cumsum(~follows) - 1
+    return lengths[group] - (np.arange(n) - heads[group])
 
 
 def repeated_starts(stretches: list[bytes], width: int) -> np.ndarray:
     """For every start of a ``width``-byte string in the stretches, one after the
     other: whether an equal string starts at an earlier one."""
-    text = b"\xff".join(stretches) + b"\xff"  # no byte of UTF-8
-    order = suffix_array(text, 256)
-    shared = common_prefixes(text, order)
-    ordered = np.array(order)
-    run = np.cumsum(np.array(shared)[ordered] < width)  # equal strings are one run
-    by_run = np.lexsort((ordered, run))
+    text = np.frombuffer(b"\xff".join(stretches) + b"\xff", np.uint8)  # no byte of UTF-8
+    ordered = suffix_array(text, 256)
+    run = np.cumsum(common_prefixes(text, ordered)[ordered] < width)  # equal strings are one run
+    run, ordered = np.divmod(np.sort(run * len(text) + ordered), len(text))
     later = np.zeros(len(text), bool)
-    later[ordered[by_run[1:]]] = run[by_run[1:]] == run[by_run[:-1]]
+    later[ordered[1:]] = run[1:] == run[:-1]
     own = np.concatenate([np.arange(len(s) + 1) <= len(s) - width for s in stretches])
     return later[own]
 

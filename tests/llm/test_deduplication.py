@@ -118,9 +118,11 @@ def test_suffix_arrays_and_common_prefixes():
     rng = random.Random(5)
     for trial in range(300):
         text = bytes(rng.choice(b"ab" if trial % 2 else b"abcd") for _ in range(rng.randint(0, 60)))
-        order = suffix_dedup.suffix_array(text, 256)
-        assert order == sorted(range(len(text)), key=lambda i: text[i:])
-        shared = suffix_dedup.common_prefixes(text, order)
+        data = np.frombuffer(text, np.uint8)
+        order = suffix_dedup.suffix_array(data, 256)
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        assert suffix_dedup.suffix_array(data.astype(np.int32), 257).tolist() == order.tolist()
+        shared = suffix_dedup.common_prefixes(data, order)
         for a, b in zip(order, order[1:]):
             n = shared[b]
             assert text[a:a + n] == text[b:b + n] and text[a + n:a + n + 1] != text[b + n:b + n + 1]
