@@ -45,8 +45,10 @@ def file_stem(c: Column | str) -> Column:
 
 
 def file_key(c: Column | str) -> Column:
-    """Lookup key of a requested file name: stem, lower-cased, not trimmed."""
-    return F.lower(file_stem(c))
+    """Lookup key of a requested file name: stem, lower-cased character by
+    character, not trimmed.  ``lower`` alone would write a sigma at the end of a
+    word in its final form."""
+    return F.lower(F.translate(file_stem(c), "Σ", "σ"))
 
 
 def last_path_segment(c: Column | str) -> Column:

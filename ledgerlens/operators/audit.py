@@ -38,7 +38,8 @@ def join_invoice_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 def fill_defaults(df: DataFrame) -> DataFrame:
     """Null money and quantities become 0.0; null file name, invoice number
     and description become ''."""
-    return df.fillna(0.0, subset=MONEY_COLUMNS).fillna("", subset=TEXT_DEFAULTS)
+    money = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in MONEY_COLUMNS}  # fillna would turn NaN into 0 as well
+    return df.withColumns(money).fillna("", subset=TEXT_DEFAULTS)
 
 
 def recompute_totals(df: DataFrame) -> DataFrame:
@@ -233,14 +234,15 @@ def approx_loss_percentiles(files: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def approx_distinct_descriptions(lines: DataFrame, invoices: DataFrame,
-                                 rsd: float = 0.01) -> DataFrame:
-    """Per vendor_id: exact line count and a HyperLogLog++ estimate of the
-    distinct non-null descriptions."""
+                                 log_buckets: int = 14) -> DataFrame:
+    """Per vendor_id: exact line count and a HyperLogLog sketch's estimate of
+    the distinct non-null descriptions, which is exact for small counts."""
     joined = lines.select("invoice_id", "description").join(
         invoices.select("invoice_id", "vendor_id"), "invoice_id", "inner")
     return joined.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("description", rsd).alias("distinct_descriptions"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("description", log_buckets)), F.lit(0))
+        .alias("distinct_descriptions"))
 
 
 def duplicate_invoice_numbers(clean: DataFrame) -> DataFrame:

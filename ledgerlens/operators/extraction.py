@@ -10,6 +10,7 @@ stripping, JSON finding and conforming, statuses.  No step shuffles.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,7 +23,6 @@ from ledgerlens.functions.responses import (extract_json_object, response_status
 from ledgerlens.functions.text import col_of, has_visible_char, json_output_name, reject_output_name
 
 # The invoice template the second pass asks for and conforms to.
-TEMPLATE_SCALARS = ["invoice_number", "invoice_date", "due_date", "notes", "terms"]
 TEMPLATE_SECTIONS = {
     "vendor": ["name", "address"],
     "buyer": ["name", "address", "email", "phone", "website"],
@@ -103,21 +103,29 @@ def render_prompt(text: Column | str, head: str, tail: str) -> Column:
     return F.concat(F.lit(head), F.coalesce(col_of(text), F.lit("")), F.lit(tail))
 
 
-_MODELS: dict[int, object] = {}
+_MODELS: dict[str, Callable] = {}
+
+
+def worker_model(name: str, build: Callable[[], Callable]) -> Callable:
+    """The model of this name in this Python worker, built at its first use.
+    Workers import this function, so all their tasks share one ``_MODELS``."""
+    if name not in _MODELS:
+        _MODELS.clear()  # a worker has memory for one model
+        _MODELS[name] = build()
+    return _MODELS[name]
 
 
 def generate_text(df: DataFrame, prompt_col: str, model_factory: Callable[[], Callable],
-                  max_new_tokens: int = 1024) -> DataFrame:
+                  max_new_tokens: int = 1024, model_name: str | None = None) -> DataFrame:
     """Add ``response`` and ``error`` from ``model_factory()(prompt,
     max_new_tokens)``, called with greedy decoding by the model.  The model is
-    built once per Python worker; a failing row records its error."""
-    key = id(model_factory)
+    built once per Python worker; calls that give the same ``model_name`` share
+    it.  A failing row records its error."""
+    name = model_name or uuid.uuid4().hex
 
     @pandas_udf("response string, error string")
     def generate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _MODELS.get(key)
-        if model is None:
-            model = _MODELS[key] = model_factory()
+        model = worker_model(name, model_factory)
         for prompts in batches:
             responses, errors = [], []
             for p in prompts:

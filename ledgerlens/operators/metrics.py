@@ -180,7 +180,7 @@ def roc_auc(df: DataFrame, score: str = SCORE, label: str = LABEL) -> DataFrame:
     return g.agg(pairs.alias("_w"), F.first("P").alias("P"), F.first("N").alias("N")).select(
         F.when((F.col("P") == 0) | (F.col("N") == 0) | F.col("P").isNull(),
                F.lit(None).cast("double"))
-        .otherwise(F.col("_w") / (F.col("P") * F.col("N"))).alias("auc"))
+        .otherwise(F.col("_w") / (F.col("P").cast("double") * F.col("N"))).alias("auc"))
 
 
 def precision_recall_curve(df: DataFrame, score: str = SCORE, label: str = LABEL) -> DataFrame:

@@ -72,10 +72,14 @@ def sample_source_documents(images: DataFrame, split: str = "train", fraction: f
                             prefix: str = "", seed: int = 42) -> DataFrame:
     """Draw exactly max(1, floor(n * fraction)) images of a split, number them
     0..k-1 in the seeded order, give the first floor(k/2) numbers 'pdf' and
-    the rest 'png', and name them '<prefix><number>.<format>'."""
-    rows = read_dataset_split(images, split)
-    drawn = sample_exact(rows, "image_id", fraction, 1, seed)
-    k = sample_size(rows.select("image_id"), fraction, 1)
+    the rest 'png', and name them '<prefix><number>.<format>'.  ``images`` must
+    be read from files or a checkpoint, so that a scan repeats."""
+    # Only ids are ranked; the content of the drawn rows is fetched by their place in the listing.
+    rows = read_dataset_split(images, split).withColumn("_row", F.monotonically_increasing_id())
+    ids = rows.select("image_id", "_row")
+    k = sample_size(ids, fraction, 1)
+    drawn = (sample_exact(ids, "image_id", fraction, 1, seed).select("_row", "_rank")
+             .join(rows.select("_row", "image_id", "content"), "_row"))
     number = F.col("_rank") - 1
     fmt = F.when(number < F.floor(k / 2), F.lit("pdf")).otherwise(F.lit("png"))
     return drawn.select(

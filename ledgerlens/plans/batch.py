@@ -15,11 +15,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import json_output_name
 from ledgerlens.operators import extraction as X
 from ledgerlens.operators import sampling as S
 from ledgerlens.plans import learning
 from ledgerlens.plans.warehouse import clean_invoice_lines, load_clean
-from ledgerlens.operators.metrics import decode_labels
 from ledgerlens.sources.model_store import load_bundle, save_bundle
 from ledgerlens.sources.reports import write_reports
 from ledgerlens.sources.tables import read_table
@@ -28,7 +28,7 @@ from ledgerlens.streaming.common import read_if_exists
 
 log = logging.getLogger(__name__)
 
-STAGES = ["documents", "text", "warehouse", "audit", "model", "evaluation"]
+STAGES = ["text", "first_pass", "second_pass", "warehouse", "audit", "model", "evaluation"]
 
 
 def _done(spark: SparkSession, out_dir: str, stage: str) -> bool:
@@ -41,10 +41,13 @@ def _mark(spark: SparkSession, out_dir: str, stage: str, rows: int) -> None:
 
 
 def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
-              recognizers: dict[str, Callable[[bytes], str]], split: str = "train",
-              fraction: float = 0.01, seed: int = 42) -> DataFrame:
+              recognizers: dict[str, Callable[[bytes], str]], model_factory: Callable[[], Callable],
+              seed: int = 42) -> DataFrame:
     """Run (or resume) every stage; one row per stage with the rows it wrote
-    and whether this run executed or skipped it."""
+    and whether this run executed or skipped it.
+
+    Every PNG or PDF document of the listing is read by the recogniser of its
+    format, and its text goes through both passes of the language model."""
     out_dir = out_dir.rstrip("/")
     ran = {}
 
@@ -57,20 +60,26 @@ def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
         ran[name] = "ran"
         log.info("stage %s wrote %s rows", name, rows)
 
-    def documents() -> int:
-        images = read_table(spark, tables_dir, "scan_images")
-        prefix = "test_" if split == "test" else ""
-        drawn = S.sample_source_documents(images, split, fraction, prefix, seed)
-        drawn.write.mode("overwrite").partitionBy("format").parquet(f"{out_dir}/documents")
-        return spark.read.parquet(f"{out_dir}/documents").count()
-
     def text() -> int:
-        docs = spark.read.parquet(f"{out_dir}/documents")
-        X.extract_text(docs, recognizers).select("image_id", "file_name", "format", "text",
-                                                 "error") \
+        docs = S.list_documents(read_table(spark, tables_dir, "scan_images"))
+        X.extract_text(docs, recognizers).select("image_id", "file_name", "format", "text", "error") \
             .write.mode("overwrite").parquet(f"{out_dir}/text")
         return spark.read.parquet(f"{out_dir}/text").count()
 
+    def first_pass() -> int:
+        read = spark.read.parquet(f"{out_dir}/text").where(F.col("error").isNull())
+        prompted = read.select("image_id", json_output_name("file_name").alias("file_name"),
+                               X.render_prompt("text", X.FIRST_PASS_HEAD, X.FIRST_PASS_TAIL).alias("prompt"))
+        answered = X.generate_text(prompted, "prompt", model_factory)
+        answered.select("image_id", "file_name", F.col("response").alias("raw_text"), F.col("error").alias("first_error")) \
+            .write.mode("overwrite").parquet(f"{out_dir}/raw_texts")
+        return spark.read.parquet(f"{out_dir}/raw_texts").count()
+
+    def second_pass() -> int:
+        records = spark.read.parquet(f"{out_dir}/raw_texts")
+        X.extract_invoices(records, model_factory).write.mode("overwrite").parquet(f"{out_dir}/invoices")
+        return spark.read.parquet(f"{out_dir}/invoices").count()
+
     def warehouse() -> int:
         clean = clean_invoice_lines(spark, tables_dir, f"{out_dir}/clean_lines")
         tables = load_clean(spark, clean,
@@ -95,12 +104,10 @@ def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
         test = splits.where(F.col("split") == "test")
         scored = learning.score_with(bundle, test).select(*learning.PREDICTION_COLUMNS)
         scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-        stored = decode_labels(spark.read.parquet(f"{out_dir}/predictions"))
-        reports = write_reports(stored.drop("pred_label", "actual_label"), f"{out_dir}/reports")
+        reports = write_reports(spark.read.parquet(f"{out_dir}/predictions"), f"{out_dir}/reports", business=True)
         return reports.agg(F.sum("rows")).first()[0]
 
-    for name, work in [("documents", documents), ("text", text), ("warehouse", warehouse),
-                       ("audit", audit), ("model", model), ("evaluation", evaluation)]:
+    for name, work in zip(STAGES, [text, first_pass, second_pass, warehouse, audit, model, evaluation]):
         stage(name, work)
 
     marks = spark.read.parquet(*[f"{out_dir}/_stages/{s}" for s in STAGES])

@@ -13,6 +13,14 @@ from ledgerlens.session import work_path
 SEED = 42
 
 
+STORED_DOCUMENT = "image_id long, file_name string, content binary, format string"
+
+
+def name_prefix(split: str) -> str:
+    """What the names of a split's documents start with."""
+    return "test_" if split == "test" else ""
+
+
 def _images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scan_images")
 
@@ -37,8 +45,9 @@ def sample_exact(spark: SparkSession, tables_dir: str, fraction: float = 0.01, m
 
 
 def name_documents(spark: SparkSession, tables_dir: str, split: str = "train",
-                   prefix: str = "") -> DataFrame:
+                   prefix: str | None = None) -> DataFrame:
     """'<prefix><i>.png' per image of a split, i from 0 in image_id order."""
+    prefix = name_prefix(split) if prefix is None else prefix
     rows = S.read_dataset_split(_images(spark, tables_dir), split).select("image_id")
     return S.name_documents(rows, prefix).select("image_id", "file_name")
 
@@ -63,21 +72,19 @@ def sample_source_documents(spark: SparkSession, tables_dir: str, split: str = "
                             fraction: float = 0.01, prefix: str | None = None,
                             seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """The exact 1% sample of a split, named and assigned a format, stored
-    as a table partitioned by format; returns the drawn rows."""
-    prefix = ("test_" if split == "test" else "") if prefix is None else prefix
+    as a table partitioned by format; returns the stored rows."""
+    prefix = name_prefix(split) if prefix is None else prefix
     drawn = S.sample_source_documents(_images(spark, tables_dir), split, fraction, prefix, seed)
     out_dir = out_dir or work_path(spark, "documents")
     drawn.write.mode("overwrite").partitionBy("format").parquet(out_dir)
-    return drawn
+    stored = spark.read.schema(STORED_DOCUMENT).parquet(out_dir)
+    return stored.select("image_id", "file_name", "format", "content")
 
 
 def write_documents(spark: SparkSession, tables_dir: str, split: str = "train",
                     seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Store the drawn documents partitioned by format and read them back."""
-    out_dir = out_dir or work_path(spark, "documents")
-    drawn = S.sample_source_documents(_images(spark, tables_dir), split, 0.01, "", seed)
-    drawn.write.mode("overwrite").partitionBy("format").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("image_id", "file_name", "format", "content")
+    return sample_source_documents(spark, tables_dir, split, prefix="", seed=seed, out_dir=out_dir)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -90,7 +90,8 @@ def write_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
     rejects = conform_model_outputs(spark, tables_dir).where(F.col("status") != "ok").select(
         "file_name", "status", reject_output_name("file_name").alias("out_name"), "cleaned")
     rejects.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("file_name", "status", "out_name", "cleaned")
+    stored = spark.read.schema("file_name string, out_name string, cleaned string, status string").parquet(out_dir)
+    return stored.select("file_name", "status", "out_name", "cleaned")
 
 
 def json_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,8 +13,7 @@ from ledgerlens.operators import audit as A
 from ledgerlens.operators import features as FE
 from ledgerlens.operators import model as MO
 from ledgerlens.operators import splits as SP
-from ledgerlens.operators.metrics import decode_labels
-from ledgerlens.sources.model_store import ModelBundle, load_bundle, save_bundle, save_scaler
+from ledgerlens.sources.model_store import ModelBundle, has_bundle, load_bundle, save_bundle, save_scaler
 from ledgerlens.sources.reports import write_reports
 from ledgerlens.sources.tables import read_table
 from ledgerlens.session import work_path
@@ -176,15 +175,23 @@ def _trained(spark: SparkSession, tables_dir: str, out_dir: str, seed: int):
     return splits, bundle
 
 
+def _scored_test_lines(spark: SparkSession, tables_dir: str, out_dir: str, seed: int) -> DataFrame:
+    """The test lines, scored with the bundle saved under ``out_dir``; one is
+    trained and saved first only where there is none."""
+    if has_bundle(spark, f"{out_dir}/model"):
+        splits = labelled_splits(spark, tables_dir, work_path(spark, "scoring"), seed)
+    else:
+        splits, _ = _trained(spark, tables_dir, out_dir, seed)
+    return score_with(load_bundle(spark, f"{out_dir}/model"), splits.where(F.col("split") == "test"))
+
+
 def score_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                 seed: int = SEED) -> DataFrame:
     """Score the test lines with the saved bundle (features rebuilt with the
     saved scaler statistics)."""
     out_dir = out_dir or work_path(spark, "model")
-    splits, _ = _trained(spark, tables_dir, out_dir, seed)
-    bundle = load_bundle(spark, f"{out_dir}/model")
-    test = splits.where(F.col("split") == "test")
-    return score_with(bundle, test).select("line_item_id", "file_name", "pred_num", "pred_prob")
+    return _scored_test_lines(spark, tables_dir, out_dir, seed).select(
+        "line_item_id", "file_name", "pred_num", "pred_prob")
 
 
 def save_load_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -209,14 +216,10 @@ PREDICTION_COLUMNS = ["file_name", "invoice_number", "line_item_id", "descriptio
 def score_and_evaluate(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        seed: int = SEED) -> DataFrame:
     """Score the test split with the saved bundle, decode the labels and
-    publish predictions, metrics, curves and false positives; returns one
+    publish predictions, metrics, curves, leakage cost and false positives; returns one
     row per published report with its row count."""
     out_dir = out_dir or work_path(spark, "model")
-    splits, _ = _trained(spark, tables_dir, out_dir, seed)
-    bundle = load_bundle(spark, f"{out_dir}/model")
-    test = splits.where(F.col("split") == "test")
-    predictions = score_with(bundle, test).select(*PREDICTION_COLUMNS)
+    predictions = _scored_test_lines(spark, tables_dir, out_dir, seed).select(*PREDICTION_COLUMNS)
     predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     stored = spark.read.parquet(f"{out_dir}/predictions")
-    return write_reports(decode_labels(stored).drop("pred_label", "actual_label"),
-                         f"{out_dir}/reports")
+    return write_reports(stored, f"{out_dir}/reports", business=True)
