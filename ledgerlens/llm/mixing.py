@@ -23,6 +23,7 @@ from ledgerlens.operators.ranking import sequence_keys
 from ledgerlens.session import materialize
 
 ORDER_BITS = 12  # a source's seeded order is cut into 4096 stretches
+SHARES = 256  # parts that a source's documents are dealt to when they meet its plan
 
 
 def _source_key(source: Column) -> Column:
@@ -91,6 +92,14 @@ def source_plan(sized: DataFrame, weights: Sequence[int], max_epochs: int) -> Da
     return sources.drop("rest").join(cut, "key", "left")
 
 
+def _planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``docs`` with the plan of their source.  Each source's row is repeated per
+    share, so that a source with a third of the corpus is no single join key."""
+    shares = plan.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return (docs.withColumn("share", F.pmod("drawn", F.lit(SHARES)).cast("int"))
+            .join(shares, ["key", "share"]).drop("share"))
+
+
 def _further() -> Column:
     """Words taken in the last, fractional repetition."""
     return (F.when(F.col("drawn") < F.col("cut"), F.col("size"))
@@ -106,7 +115,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs:
     large as the corpus.  Null texts have no words.  The same rows give the
     same mix, however they are partitioned."""
     sized = _sized(docs, seed)
-    return sized.join(source_plan(sized, weights, max_epochs), "key").select(
+    return _planned(sized, source_plan(sized, weights, max_epochs)).select(
         "doc_id", "size", "source_size", "target",
         (F.col("whole") * F.col("size") + _further()).cast("long").alias("taken"))
 
@@ -129,7 +138,7 @@ def take_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs: in
     further = F.col("further")
     copies = F.concat(F.array_repeat(F.col("size"), F.col("whole").cast("int")),
                       F.when(further > 0, F.array(further)).otherwise(F.array().cast("array<bigint>")))
-    taken = (rows.join(plan, "key").withColumn("further", _further().cast("long"))
+    taken = (_planned(rows, plan).withColumn("further", _further().cast("long"))
              .select("row", "size", F.explode(copies).alias("words")))
     # Each word with the gap behind it, so that the part keeps its line breaks.
     spaced = F.split(F.ltrim("row.text", F.lit(BLANKS)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
