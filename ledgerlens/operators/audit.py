@@ -1,11 +1,11 @@
 """Audit of stated invoice totals: recompute, compare, correct, cost and label.
 
-Per-file figures (first line, largest loss, all-lines-pass) are computed with
-``groupBy(file_name)``: partial aggregation combines a file's lines map-side,
-so a header that holds a third of all lines still shuffles one partial row per
-task.  They are joined back to lines on ``file_name``; adaptive execution
-broadcasts the per-file table when its measured size allows and splits a
-skewed file's partition otherwise.
+Every figure that decides a verdict stands in the invoice header, so files are
+judged on one row per header (``audited_headers``): lines are only reduced to
+the first of each invoice, which combines map-side, and a header that holds a
+third of all lines counts as one row.  The verdicts meet the lines in a single
+join on ``invoice_id`` (``attach_lines``), whose skewed partitions adaptive
+execution splits.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ def join_invoice_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def fill_defaults(df: DataFrame) -> DataFrame:
     """Null money and quantities become 0.0; null file name, invoice number
-    and description become ''."""
-    money = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in MONEY_COLUMNS}  # fillna would turn NaN into 0 as well
-    return df.withColumns(money).fillna("", subset=TEXT_DEFAULTS)
+    and description become ''; those of them that ``df`` has."""
+    # fillna would turn NaN into 0 as well
+    money = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in MONEY_COLUMNS if c in df.columns}
+    return df.withColumns(money).fillna("", subset=[c for c in TEXT_DEFAULTS if c in df.columns])
 
 
 def recompute_totals(df: DataFrame) -> DataFrame:
@@ -53,6 +54,18 @@ def audited_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     return recompute_totals(fill_defaults(join_invoice_lines(lines, invoices)))
 
 
+def audited_headers(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Defaulted headers that have lines, with their recomputed total and, as
+    ``line_item_id``, their first line."""
+    first = lines.groupBy("invoice_id").agg(F.min("line_item_id").alias("line_item_id"))
+    return recompute_totals(fill_defaults(invoices.select(*HEADER_COLUMNS).join(first, "invoice_id")))
+
+
+def attach_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Defaulted lines with everything that their header row carries."""
+    return fill_defaults(lines.select(*LINE_COLUMNS)).join(headers.drop("line_item_id"), "invoice_id")
+
+
 def first_rows_per_file(df: DataFrame) -> DataFrame:
     """Stated and recomputed total of each file's line with the smallest
     line_item_id."""
@@ -106,13 +119,13 @@ def compute_loss(df: DataFrame) -> DataFrame:
 
 
 def invoice_loss(df: DataFrame) -> DataFrame:
-    """Largest line loss of each file, attached to all its lines."""
+    """Largest loss of each file, attached to all its rows."""
     per_file = df.groupBy("file_name").agg(F.max("saving_loss").alias("saving_loss_invoice"))
     return df.join(per_file, "file_name", "inner")
 
 
 def label_invoices(df: DataFrame) -> DataFrame:
-    """'correct' when every line of the file passes the total check."""
+    """'correct' when every row of the file passes the total check."""
     per_file = df.groupBy("file_name").agg(F.bool_and("total_formula_correct").alias("_all_ok"))
     label = F.when(F.col("_all_ok"), F.lit("correct")).otherwise(F.lit("not_correct"))
     return (df.join(per_file, "file_name", "inner")
@@ -124,9 +137,9 @@ def binary_target(df: DataFrame) -> DataFrame:
     return df.withColumn("label_num", (F.col("saving_loss") == 0.0).cast("int"))
 
 
-def loss_summary(lines_with_loss: DataFrame, wrong: DataFrame) -> DataFrame:
+def loss_summary(with_loss: DataFrame, wrong: DataFrame) -> DataFrame:
     """Files, wrong files, total per-invoice loss and its mean over all files."""
-    per_file = lines_with_loss.groupBy("file_name").agg(F.max("saving_loss").alias("loss"))
+    per_file = with_loss.groupBy("file_name").agg(F.max("saving_loss").alias("loss"))
     wrong_files = wrong.agg(F.count(F.lit(1))).scalar()
     return per_file.agg(
         F.count(F.lit(1)).alias("files"),
@@ -136,29 +149,25 @@ def loss_summary(lines_with_loss: DataFrame, wrong: DataFrame) -> DataFrame:
     ).select("files", F.col("wrong_files").cast("long"), "total_loss", "avg_loss_per_invoice")
 
 
-def training_from(base: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The training table from audited lines and the files chosen for
+def training_from(lines: DataFrame, headers: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The training table from lines, audited headers and the files chosen for
     correction."""
-    scored = compute_loss(check_total_formula(apply_corrections(base, chosen)))
-    per_file = scored.groupBy("file_name").agg(F.bool_and("total_formula_correct").alias("_all_ok"))
-    label = F.when(F.col("_all_ok"), F.lit("correct")).otherwise(F.lit("not_correct"))
-    return (scored.join(per_file, "file_name", "inner")
-            .withColumn("invoice_label", label).withColumn("label", label)
-            .select(*TRAINING_COLUMNS))
+    scored = compute_loss(check_total_formula(apply_corrections(headers, chosen)))
+    return attach_lines(lines, label_invoices(scored)).select(*TRAINING_COLUMNS)
 
 
 def build_training_table(lines: DataFrame, invoices: DataFrame, ratio: float = 0.6,
                          seed: int = 42) -> DataFrame:
     """The line-level training table: totals recomputed, a seeded share of
     wrong files corrected, loss and labels attached."""
-    base = audited_lines(lines, invoices)
-    return training_from(base, choose_corrections(find_wrong_invoices(base), ratio, seed))
+    headers = audited_headers(lines, invoices)
+    return training_from(lines, headers, choose_corrections(find_wrong_invoices(headers), ratio, seed))
 
 
-def counts_from(training: DataFrame, wrong: DataFrame, chosen: DataFrame) -> DataFrame:
+def counts_from(with_loss: DataFrame, wrong: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row: files, wrong files, corrected files, total loss per file and
     its mean over all files."""
-    per_file = training.groupBy("file_name").agg(F.max("saving_loss").alias("loss"))
+    per_file = with_loss.groupBy("file_name").agg(F.max("saving_loss").alias("loss"))
     return per_file.agg(
         F.count(F.lit(1)).alias("files"),
         wrong.agg(F.count(F.lit(1))).scalar().alias("wrong_files"),
@@ -171,16 +180,16 @@ def audit_counts(lines: DataFrame, invoices: DataFrame, ratio: float = 0.6,
                  seed: int = 42) -> DataFrame:
     """One row: wrong and corrected files, total and mean loss per file of the
     audit (after corrections)."""
-    base = audited_lines(lines, invoices)
-    wrong = find_wrong_invoices(base)
+    headers = audited_headers(lines, invoices)
+    wrong = find_wrong_invoices(headers)
     chosen = choose_corrections(wrong, ratio, seed)
-    return counts_from(training_from(base, chosen), wrong, chosen)
+    return counts_from(compute_loss(apply_corrections(headers, chosen)), wrong, chosen)
 
 
 def underbilled_invoices(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per file with lines: first line's stated and recomputed total,
     the largest line loss and the all-lines-pass label.  No corrections."""
-    df = compute_loss(check_total_formula(audited_lines(lines, invoices)))
+    df = compute_loss(check_total_formula(audited_headers(lines, invoices)))
     agg = df.groupBy("file_name").agg(
         *_first_totals(), F.max("saving_loss").alias("saving_loss"),
         F.bool_and("total_formula_correct").alias("_all_ok"))

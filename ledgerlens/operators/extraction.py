@@ -29,7 +29,6 @@ TEMPLATE_SECTIONS = {
     "totals": ["subtotal", "discount", "taxes", "total_amount"],
     "bank_info": ["name", "address", "city", "state", "zip", "country"],
 }
-ITEM_FIELDS = ["id", "description", "quantity", "unit_price", "amount"]
 TEMPLATE_KEYS = ["invoice_number", "invoice_date", "due_date", "vendor", "buyer", "line_items",
                  "totals", "bank_info", "notes", "terms"]
 
@@ -162,7 +161,8 @@ def conform_model_outputs(df: DataFrame, response_col: str = "response") -> Data
 def conform_invoice(span: Column | str) -> Column:
     """The invoice template filled from a JSON object: unknown keys dropped,
     missing or null scalars as '', a non-list line_items as [], a null or
-    non-object section as all ''."""
+    non-object section as all ''.  Line items are kept whole, each as its JSON
+    text, whatever fields it has."""
     doc = F.try_parse_json(col_of(span))
 
     def text(path: str) -> Column:
@@ -171,10 +171,8 @@ def conform_invoice(span: Column | str) -> Column:
     fields = [text(f"$.{k}").alias(k) for k in ("invoice_number", "invoice_date", "due_date")]
     for section, keys in TEMPLATE_SECTIONS.items():
         if section == "totals":
-            items_type = "array<struct<" + ",".join(f"{f}:string" for f in ITEM_FIELDS) + ">>"
-            items = F.try_variant_get(doc, "$.line_items", items_type)
-            empty = F.array().cast(items_type)
-            fields.append(F.coalesce(items, empty).alias("line_items"))
+            items = F.try_variant_get(doc, "$.line_items", "array<string>")
+            fields.append(F.coalesce(items, F.array().cast("array<string>")).alias("line_items"))
         fields.append(F.struct(*[text(f"$.{section}.{k}").alias(k) for k in keys]).alias(section))
     fields += [text("$.notes").alias("notes"), text("$.terms").alias("terms")]
     return F.struct(*fields)

@@ -99,9 +99,16 @@ def approval_coverage(df: DataFrame, pred: str = PRED, label: str = LABEL) -> Da
 
 
 def leakage_cost(df: DataFrame, loss: str = "saving_loss", pred: str = PRED,
-                 label: str = LABEL) -> DataFrame:
+                 label: str = LABEL, grain: str = "line") -> DataFrame:
     """Loss on wrongly approved rows, loss on all rows, the avoided part and
-    its share (line grain: an invoice's loss counts on each of its lines)."""
+    its share.  At grain 'line' an invoice's loss counts on each of its lines;
+    at grain 'invoice' once per file, as leaked if any line was wrongly approved."""
+    if grain not in ("line", "invoice"):
+        raise ValueError(f"grain must be 'line' or 'invoice', not {grain!r}")
+    if grain == "invoice":
+        wrongly = (F.col(pred) == 1) & (F.col(label) == 0)
+        df = df.groupBy("file_name").agg(
+            F.max(loss).alias(loss), F.max(wrongly.cast("int")).alias(pred), F.lit(0).alias(label))
     leaked = F.coalesce(F.sum(F.when((F.col(pred) == 1) & (F.col(label) == 0), F.col(loss))),
                         F.lit(0.0))
     possible = F.coalesce(F.sum(loss), F.lit(0.0))

@@ -69,8 +69,8 @@ def bucket_positions(df: DataFrame, bucket_col: str, order_cols: Sequence[Column
     ranked = df.withColumn("_rn", F.row_number().over(w))
     for c in sum_cols:
         ranked = ranked.withColumn(f"_cs_{c}", F.sum(c).over(wr))
-    totals = ranked.groupBy(bucket_col).agg(
-        F.max("_rn").alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    totals = df.groupBy(bucket_col).agg(  # of the input, so that nothing is sorted for them
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     offsets = _offsets(totals, bucket_col, ["_n"] + [f"_t_{c}" for c in sum_cols])
     offsets = offsets.select(bucket_col, "_n_before", *[f"_t_{c}_before" for c in sum_cols])
     out = ranked.join(F.broadcast(offsets), bucket_col)
@@ -154,9 +154,8 @@ def sequence_keys_counted(df: DataFrame, order_cols: Sequence[str], key_col: str
                           start: int | Column = 1) -> tuple[DataFrame, int]:
     """``sequence_keys`` and the number of rows keyed.
 
-    The per-partition row counts (one number per partition of the sort, a
-    list bounded by the partition count) are read back to the driver and
-    become literal offsets, so adding the key is a projection."""
+    The per-partition row counts (one number per partition of the sort) become
+    a table of offsets, which is joined by partition."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     ordered = (df.orderBy(*order_cols)
@@ -164,17 +163,16 @@ def sequence_keys_counted(df: DataFrame, order_cols: Sequence[str], key_col: str
                .checkpoint(eager=True))
     pid = F.shiftrightunsigned(F.col("_mid"), _PARTITION_SHIFT)
     per_partition = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    counts = {r["_pid"]: r["_n"] for r in per_partition.collect()}
     offsets, total = [], 0
-    for p in range(max(counts) + 1 if counts else 0):
-        offsets.append(total)
-        total += counts.get(p, 0)
+    for p, n in sorted(per_partition.collect()):
+        offsets.append((p, total))
+        total += n
+    before = spark.createDataFrame(offsets, "_pid long, _before long")
     start_col = start if isinstance(start, Column) else F.lit(start)
     local = F.col("_mid") - F.shiftleft(pid, _PARTITION_SHIFT)
-    before = (F.element_at(F.array(*[F.lit(o) for o in offsets]), (pid + 1).cast("int"))
-              if offsets else F.lit(0))
-    keyed = (ordered.withColumn(key_col, (start_col + before + local).cast("long"))
-             .drop("_mid"))
+    keyed = (ordered.withColumn("_pid", pid).join(F.broadcast(before), "_pid")
+             .withColumn(key_col, (start_col + F.col("_before") + local).cast("long"))
+             .drop("_mid", "_pid", "_before"))
     return keyed, total
 
 

@@ -32,6 +32,10 @@ def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audited_lines(lines, invoices)
 
 
+def _headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.audited_headers(*_wh(spark, tables_dir))
+
+
 def join_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse lines with the header columns the audit needs."""
     lines, invoices = _wh(spark, tables_dir)
@@ -57,21 +61,22 @@ def recompute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_wrong_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose stated total is off at two decimals."""
-    return A.find_wrong_invoices(_base(spark, tables_dir))
+    return A.find_wrong_invoices(_headers(spark, tables_dir))
 
 
 def choose_corrections(spark: SparkSession, tables_dir: str, ratio: float = CORRECTION_RATIO,
                        seed: int = SEED) -> DataFrame:
     """The seeded share of wrong files that gets corrected."""
-    return A.choose_corrections(A.find_wrong_invoices(_base(spark, tables_dir)), ratio, seed)
+    return A.choose_corrections(A.find_wrong_invoices(_headers(spark, tables_dir)), ratio, seed)
 
 
 def apply_corrections(spark: SparkSession, tables_dir: str, ratio: float = CORRECTION_RATIO,
                       seed: int = SEED) -> DataFrame:
     """Lines with the chosen files' totals overwritten."""
-    base = _base(spark, tables_dir)
-    chosen = A.choose_corrections(A.find_wrong_invoices(base), ratio, seed)
-    return A.apply_corrections(base, chosen).select(
+    lines, invoices = _wh(spark, tables_dir)
+    headers = A.audited_headers(lines, invoices)
+    chosen = A.choose_corrections(A.find_wrong_invoices(headers), ratio, seed)
+    return A.attach_lines(lines, A.apply_corrections(headers, chosen)).select(
         "line_item_id", "file_name", "corrected_applied", "total_amount", "corrected_total_amount")
 
 
@@ -88,19 +93,23 @@ def compute_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line: its loss and the largest loss of its file."""
-    return A.invoice_loss(A.compute_loss(_base(spark, tables_dir))).select(
+    lines, invoices = _wh(spark, tables_dir)
+    losses = A.invoice_loss(A.compute_loss(A.audited_headers(lines, invoices)))
+    return A.attach_lines(lines, losses).select(
         "line_item_id", "file_name", "saving_loss", "saving_loss_invoice")
 
 
 def loss_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, wrong files, total loss and mean loss per file."""
-    base = _base(spark, tables_dir)
-    return A.loss_summary(A.compute_loss(base), A.find_wrong_invoices(base))
+    headers = _headers(spark, tables_dir)
+    return A.loss_summary(A.compute_loss(headers), A.find_wrong_invoices(headers))
 
 
 def label_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line: the label of its file."""
-    return A.label_invoices(A.check_total_formula(_base(spark, tables_dir))).select(
+    lines, invoices = _wh(spark, tables_dir)
+    labels = A.label_invoices(A.check_total_formula(A.audited_headers(lines, invoices)))
+    return A.attach_lines(lines, labels).select(
         "line_item_id", "file_name", "invoice_label", "label")
 
 
@@ -137,11 +146,11 @@ def run_audit(spark: SparkSession, tables_dir: str, out_dir: str, ratio: float =
     counts, and return the written table read back.  The chosen files are
     written first, so the table and the counts share one draw."""
     lines, invoices = _wh(spark, tables_dir)
-    base = A.audited_lines(lines, invoices)
-    wrong = A.find_wrong_invoices(base)
+    headers = A.audited_headers(lines, invoices)
+    wrong = A.find_wrong_invoices(headers)
     A.choose_corrections(wrong, ratio, seed).write.mode("overwrite").parquet(f"{out_dir}/chosen")
     chosen = spark.read.parquet(f"{out_dir}/chosen")
-    A.training_from(base, chosen).write.mode("overwrite").parquet(f"{out_dir}/training")
+    A.training_from(lines, headers, chosen).write.mode("overwrite").parquet(f"{out_dir}/training")
     training = spark.read.parquet(f"{out_dir}/training")
     counts = A.counts_from(training, wrong, chosen).first()
     log.info("audit: %s files, %s wrong, %s corrected, total loss %.2f, mean loss %s",

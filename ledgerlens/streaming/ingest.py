@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.clean import clean_invoice_lines
 from ledgerlens.operators.flatten import flatten_invoice_files
-from ledgerlens.sources.invoices import invoice_fields, latest_deliveries, with_parsed_body
+from ledgerlens.sources.invoices import invoice_fields, is_json_object, latest_deliveries, with_parsed_body
 from ledgerlens.streaming.common import overwrite_partitions, read_stream
 
 log = logging.getLogger(__name__)
@@ -55,16 +55,19 @@ def _nested_lines(parsed: DataFrame) -> DataFrame:
 
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Append one batch's winning deliveries and their lines to the change log."""
-    parsed = with_parsed_body(latest_deliveries(batch))
-    rejects = parsed.where(~F.col("readable")).select(
-        "file_name", "received_at", "body", F.lit(batch_id).alias("batch_id"))
+    # Rejects are picked before the reduction to the latest deliveries, so that
+    # how deliveries fall into batches does not decide which are kept.
+    rejects = (batch.where(~is_json_object(F.col("body"))).select("file_name", "received_at", "body")
+               .distinct().withColumn("batch_id", F.lit(batch_id)))
     overwrite_partitions(rejects, f"{out_dir}/quarantine", "batch_id")
+    parsed = with_parsed_body(latest_deliveries(batch)).persist()
     empty = F.array().cast(LINES_TYPE)
     changes = (parsed.select("file_name", "received_at", "body")
                .join(_nested_lines(parsed), "file_name", "left")
                .withColumn("lines", F.coalesce("lines", empty))
                .withColumn("batch_id", F.lit(batch_id)))
     overwrite_partitions(changes, f"{out_dir}/changes", "batch_id")
+    parsed.unpersist()
     log.info("ingest batch %s written", batch_id)
 
 

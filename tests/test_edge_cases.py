@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import file_key
 from ledgerlens.operators import audit as A
 from ledgerlens.operators import extraction as X
+from ledgerlens.operators import lookup as L
+from ledgerlens.operators import metrics as M
 from ledgerlens.operators import sampling as S
 from ledgerlens.plans import audit, documents, extraction, learning
 from ledgerlens.plans.batch import STAGES, run_batch
+from ledgerlens.streaming.ingest import ingest_batch, read_lines
 
 
 def test_defaults_replace_nulls_but_not_nan(spark):
@@ -90,3 +94,65 @@ def test_batch_reads_every_document_resumes_and_leaves_a_model_to_score_with(spa
     monkeypatch.setattr(learning, "train_bundle", no_training)
     assert learning.score_lines(spark, small, f"{tmp_path}/batch").count() > 0
     assert "leakage_cost" in os.listdir(f"{tmp_path}/batch/reports")
+
+
+def test_audit_judges_a_file_by_its_headers_however_many_lines_one_has(spark):
+    # Invented invoices: a.json is under-billed by 34.42, b.json right in one header and over-billed in the other.
+    headers = spark.createDataFrame(
+        [(1, "a.json", "A", 800.0, 22.72, 20.0, 762.86), (2, "b.json", "B", 10.0, 0.0, 1.0, 11.0),
+         (3, "b.json", "C", 10.0, None, None, 12.0), (4, "c.json", "D", 1.0, 0.0, 0.0, 9.0)],
+        "invoice_id long, file_name string, invoice_number string, subtotal double, discount double, taxes double, total_amount double")
+    lines = spark.range(300).select(
+        F.col("id").alias("line_item_id"), F.when(F.col("id") < 200, 1).otherwise(F.col("id") % 2 + 2).alias("invoice_id"),
+        F.lit(None).cast("string").alias("description"), *[F.lit(1.0).alias(c) for c in ("quantity", "unit_price", "amount")])
+    files = {r["file_name"]: r for r in A.underbilled_invoices(lines, headers).collect()}
+    assert set(files) == {"a.json", "b.json"}  # c.json has no lines
+    assert round(files["a.json"]["saving_loss"], 2) == 34.42 and files["a.json"]["corrected_total_amount"] == 797.28
+    assert files["b.json"]["saving_loss"] == 0 and files["b.json"]["invoice_label"] == "not_correct"
+    table = A.build_training_table(lines, headers, ratio=0.0)
+    assert table.groupBy("file_name").count().collect() and table.count() == 300
+    assert {(r["file_name"], r["label"]) for r in table.collect()} == {("a.json", "not_correct"), ("b.json", "not_correct")}
+    corrected = A.build_training_table(lines, headers, ratio=1.0).where("file_name = 'a.json'")
+    assert {(r["label"], r["saving_loss"]) for r in corrected.collect()} == {("correct", 0.0)}
+
+
+def test_long_names_that_start_alike_are_found_by_what_sets_them_apart(spark):
+    names = [(f"invoice_2024_{i:06d}.json",) for i in range(500)]
+    docs = spark.createDataFrame([(n, None, "{}") for n, in names], "file_name string, received_at timestamp, body string")
+    asked = spark.createDataFrame([(1, "voice_2024_000123"), (2, "invoice_2024_00049"), (3, "invoice_2024_999999")],
+                                  "request_id long, request string")
+    found = {r["request_id"]: r["matched_file"] for r in L.resolve_documents(asked, docs).collect()}
+    assert found == {1: "invoice_2024_000123.json", 2: "invoice_2024_000490.json", 3: None}
+
+
+def test_predictions_match_by_piece_or_by_whole_key(spark):
+    resolved = spark.createDataFrame([(1, "1.json"), (2, "7.json"), (3, None)], "request_id long, matched_file string")
+    scored = spark.createDataFrame([("31.json", 5, 0, 0), ("1.JSON", 9, 1, 1), ("1.json", 8, 1, 0)],
+                                   "file_name string, line_item_id long, label_num int, pred_num int")
+    docs = spark.createDataFrame([("1.json", None, "{}")], "file_name string, received_at timestamp, body string")
+    by_piece = {r["request_id"]: r["line_item_id"] for r in L.match_predictions(resolved, docs, scored).collect()}
+    whole = {r["request_id"]: r["line_item_id"] for r in L.match_predictions(resolved, docs, scored, match="exact").collect()}
+    assert by_piece == {1: 5, 2: None} and whole == {1: 8, 2: None}
+
+
+def test_leakage_by_invoice_counts_each_loss_once(spark):
+    rows = [("a", 34.42, 1, 0), ("a", 34.42, 0, 0), ("b", 10.0, 0, 0), ("b", 10.0, 0, 0), ("c", 0.0, 1, 1)]
+    df = spark.createDataFrame(rows, "file_name string, saving_loss double, pred_num int, label_num int")
+    found = M.leakage_cost(df, grain="invoice").first()
+    assert (found["leaked"], found["possible"]) == (34.42, 44.42)
+
+
+def test_line_items_of_model_answers_stay_whole(spark):
+    answer = '{"line_items": [{"description": "paper", "sku": "K-7", "tax": {"rate": 5}}, "free text"]}'
+    items = spark.createDataFrame([(answer,)], "span string").select(X.conform_invoice("span")["line_items"]).first()[0]
+    assert json.loads(items[0]) == {"description": "paper", "sku": "K-7", "tax": {"rate": 5}} and items[1] == "free text"
+
+
+def test_ingest_keeps_rejects_that_a_later_delivery_replaced(spark, tmp_path):
+    good = '{"invoice_number": "7", "line_items": [{"description": "paper", "amount": 2}]}'
+    batch = spark.createDataFrame([("1.json", 1, "{cut"), ("1.json", 1, "{cut"), ("1.json", 2, good)],
+                                  "file_name string, at long, body string")
+    batch = batch.select("file_name", F.timestamp_seconds("at").alias("received_at"), "body")
+    ingest_batch(batch, 0, str(tmp_path))
+    assert [r["body"] for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == ["{cut"]
+    assert [r["amount"] for r in read_lines(spark, str(tmp_path)).collect()] == [2.0]
