@@ -124,8 +124,8 @@ def featurize(df: DataFrame, bundle_scaler: dict, width: int = FE.EMBED_WIDTH) -
 
 def train_bundle(spark: SparkSession, splits: DataFrame, seed: int = SEED) -> ModelBundle:
     stats = FE.scaler_stats(splits.where(F.col("split") == "train"))
-    train = featurize(splits.where(F.col("split") == "train"), stats)
-    model = MO.train_classifier(train, seed=seed)
+    train, validation = (featurize(splits.where(F.col("split") == s), stats) for s in ("train", "validation"))
+    model = MO.choose_classifier(train, validation, seed=seed)
     return ModelBundle(model, stats, FE.LEXICAL_EMBEDDER, FE.EMBED_WIDTH)
 
 

@@ -8,6 +8,7 @@ import os
 import re
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import file_key
@@ -156,3 +157,10 @@ def test_ingest_keeps_rejects_that_a_later_delivery_replaced(spark, tmp_path):
     ingest_batch(batch, 0, str(tmp_path))
     assert [r["body"] for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == ["{cut"]
     assert [r["amount"] for r in read_lines(spark, str(tmp_path)).collect()] == [2.0]
+
+
+@pytest.mark.parametrize("tables", ["small", "odd", "medium"])
+def test_classifier_is_no_worse_than_always_saying_the_commoner_class(spark, tables, tmp_path, request):
+    scored = learning.train_underbilling_classifier(spark, request.getfixturevalue(tables), str(tmp_path))
+    right, ones = scored.agg(F.avg((F.col("pred_num") == F.col("label_num")).cast("int")), F.avg("label_num")).first()
+    assert right >= max(ones, 1 - ones)
