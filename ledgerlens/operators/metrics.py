@@ -9,6 +9,8 @@ task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,17 +104,17 @@ def leakage_cost(df: DataFrame, loss: str = "saving_loss", pred: str = PRED,
                  label: str = LABEL, grain: str = "line") -> DataFrame:
     """Loss on wrongly approved rows, loss on all rows, the avoided part and
     its share.  At grain 'line' an invoice's loss counts on each of its lines;
-    at grain 'invoice' once per file, as leaked if any line was wrongly approved."""
+    at grain 'invoice' once per file: the largest of all its lines, and as leaked
+    the largest of those wrongly approved."""
     if grain not in ("line", "invoice"):
         raise ValueError(f"grain must be 'line' or 'invoice', not {grain!r}")
+    leak = F.when((F.col(pred) == 1) & (F.col(label) == 0), F.col(loss))
     if grain == "invoice":
-        wrongly = (F.col(pred) == 1) & (F.col(label) == 0)
-        df = df.groupBy("file_name").agg(
-            F.max(loss).alias(loss), F.max(wrongly.cast("int")).alias(pred), F.lit(0).alias(label))
-    leaked = F.coalesce(F.sum(F.when((F.col(pred) == 1) & (F.col(label) == 0), F.col(loss))),
-                        F.lit(0.0))
-    possible = F.coalesce(F.sum(loss), F.lit(0.0))
-    out = df.agg(leaked.alias("leaked"), possible.alias("possible"))
+        rows = df.groupBy("file_name").agg(F.max(loss).alias("loss"), F.max(leak).alias("leak"))
+    else:
+        rows = df.select(F.col(loss).alias("loss"), leak.alias("leak"))
+    out = rows.agg(F.coalesce(F.sum("leak"), F.lit(0.0)).alias("leaked"),
+                   F.coalesce(F.sum("loss"), F.lit(0.0)).alias("possible"))
     avoided = F.col("possible") - F.col("leaked")
     return out.select("leaked", "possible", avoided.alias("avoided"),
                       F.when(F.col("possible") == 0, F.lit(None).cast("double"))
@@ -123,6 +125,24 @@ def false_positives(df: DataFrame, pred: str = PRED, label: str = LABEL) -> Data
     return df.where((F.col(pred) == 1) & (F.col(label) == 0))
 
 
+def evaluation_metrics(df: DataFrame) -> DataFrame:
+    """All headline figures as rows of metric and value: quality by class, AUC,
+    approval coverage, and money leaked and saved per line and per invoice."""
+    def named(figures: DataFrame, columns: list[str], prefix: str = "") -> DataFrame:
+        return figures.select(F.inline(F.array(*[
+            F.struct(F.lit(prefix + c).alias("metric"), F.col(c).cast("double").alias("value")) for c in columns])))
+
+    report = classification_report(df)
+    money = ["leaked", "possible", "avoided", "avoided_share"]
+    by_class = report.where(F.col("class").isin("0", "1")).select(F.inline(F.array(*[
+        F.struct(F.concat(F.lit(f"{c}_"), "class").alias("metric"), F.col(c).alias("value"))
+        for c in ("precision", "recall", "f1")])))
+    parts = [named(accuracy(df), ["accuracy"]), by_class, named(roc_auc(df), ["auc"]),
+             named(approval_coverage(df), ["coverage", "false_positive_share"]),
+             named(leakage_cost(df), money), named(leakage_cost(df, grain="invoice"), money, "invoice_")]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------------------ curves
 
 def score_groups(df: DataFrame, score: str = SCORE, label: str = LABEL) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import metrics as M
+from ledgerlens.sources.reports import read_csv, write_csv
 from ledgerlens.sources.reports import write_reports as _write_reports
 from ledgerlens.sources.tables import read_table
 from ledgerlens.session import work_path
@@ -64,6 +65,14 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return _write_reports(_scored(spark, tables_dir), out_dir or work_path(spark, "reports"))
 
 
+def evaluation_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All headline figures of the evaluation in one table, written beside the
+    reports under ``out_dir`` and read back."""
+    path = f"{out_dir or work_path(spark, 'reports')}/evaluation_metrics"
+    write_csv(M.evaluation_metrics(_scored(spark, tables_dir)), path)
+    return read_csv(spark, path, "metric string, value double")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ACCURACY_SQL = """
@@ -184,3 +193,21 @@ SELECT line_item_id, file_name,
        CASE WHEN label_num = 1 THEN 'correct' ELSE 'not_correct' END AS actual_label
 FROM scored_lines
 """
+
+_INVOICE_LEAKAGE_SQL = """
+SELECT leaked, possible, possible - leaked AS avoided, (possible - leaked) / nullif(possible, 0) AS avoided_share
+FROM (SELECT coalesce(sum(leak), 0.0) AS leaked, coalesce(sum(loss), 0.0) AS possible
+      FROM (SELECT max(saving_loss) AS loss, max(saving_loss) FILTER (WHERE pred_num = 1 AND label_num = 0) AS leak
+            FROM scored_lines GROUP BY file_name))
+"""
+
+EVALUATION_METRICS_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS metric, {c}::DOUBLE AS value FROM ({sql})"
+     for sql, columns in ((ACCURACY_SQL, ["accuracy"]), (ROC_AUC_SQL, ["auc"]),
+                          (APPROVAL_COVERAGE_SQL, ["coverage", "false_positive_share"]),
+                          (LEAKAGE_COST_SQL, ["leaked", "possible", "avoided", "avoided_share"]))
+     for c in columns]
+    + [f"SELECT '{c}_' || class, {c}::DOUBLE FROM ({CLASSIFICATION_REPORT_SQL}) WHERE class IN ('0', '1')"
+       for c in ("precision", "recall", "f1")]
+    + [f"SELECT 'invoice_{c}', {c}::DOUBLE FROM ({_INVOICE_LEAKAGE_SQL})"
+       for c in ("leaked", "possible", "avoided", "avoided_share")])

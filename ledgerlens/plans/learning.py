@@ -13,6 +13,10 @@ from ledgerlens.operators import audit as A
 from ledgerlens.operators import features as FE
 from ledgerlens.operators import model as MO
 from ledgerlens.operators import splits as SP
+from ledgerlens.operators.clean import clean_invoice_lines
+from ledgerlens.operators.flatten import TOTAL_FIELDS, flatten_invoice_files
+from ledgerlens.operators.metrics import label_text
+from ledgerlens.sources.invoices import read_invoice_files
 from ledgerlens.sources.model_store import ModelBundle, has_bundle, load_bundle, save_bundle, save_scaler
 from ledgerlens.sources.reports import write_reports
 from ledgerlens.sources.tables import read_table
@@ -208,6 +212,30 @@ def save_load_model(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return a.join(b, "line_item_id", "inner")
 
 
+def screen_new_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        seed: int = SEED) -> DataFrame:
+    """Score the lines of all delivered invoices with the bundle saved under
+    ``out_dir`` and say per file whether its first line is approved.
+
+    Nothing is fitted where a bundle exists; one is trained on the warehouse and
+    saved first where there is none.  The scores of all lines are written under
+    ``out_dir``/screened."""
+    out_dir = out_dir or work_path(spark, "model")
+    if not has_bundle(spark, f"{out_dir}/model"):
+        _trained(spark, tables_dir, out_dir, seed)
+    files = read_invoice_files(read_table(spark, tables_dir, "invoice_docs"))
+    lines = clean_invoice_lines(flatten_invoice_files(files)).select(
+        "file_name", "line_pos", "description", "quantity", "unit_price", "amount",
+        *[F.col(f"totals_{c}").alias(c) for c in TOTAL_FIELDS])
+    scored = score_with(load_bundle(spark, f"{out_dir}/model"), A.fill_defaults(lines))
+    scored.select("file_name", "line_pos", "pred_prob").write.mode("overwrite").parquet(f"{out_dir}/screened")
+    approved = F.col("pred_prob") > 0.5
+    return (spark.read.parquet(f"{out_dir}/screened").groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("lines"), F.min_by("pred_prob", "line_pos").alias("pred_prob"))
+            .select("file_name", "lines", "pred_prob", approved.cast("int").alias("pred_num"),
+                    label_text(approved.cast("int")).alias("pred_label")))
+
+
 PREDICTION_COLUMNS = ["file_name", "invoice_number", "line_item_id", "description", "quantity",
                       "unit_price", "amount", "subtotal", "discount", "taxes", "total_amount",
                       "saving_loss", "label", "label_num", "pred_num", "pred_prob"]

@@ -334,7 +334,7 @@ FLATTEN_SECTIONS_SQL = (
     + f" FROM ({READABLE_INVOICE_FILES_SQL})")
 
 # Unicode white space plus the separators 0x1c-0x1f, as stripped from money text.
-_WS_SQL = (r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
+WHITE_SPACE_SQL = (r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
            r"\x{205f}\x{3000}]")
 _DECIMAL_SQL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -348,7 +348,7 @@ typed AS (
   SELECT file_name, field, v, json_type(v) AS t,
          CASE WHEN json_type(v) = 'VARCHAR' THEN
            regexp_replace(regexp_replace(v ->> '$', '[$,]', '', 'g'),
-                          '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') END AS stripped
+                          '^{WHITE_SPACE_SQL}+|{WHITE_SPACE_SQL}+$', '', 'g') END AS stripped
   FROM fields)
 SELECT file_name, field,
        CASE WHEN t IS NULL OR t = 'NULL' THEN NULL ELSE v ->> '$' END AS raw,
@@ -374,7 +374,7 @@ def _money_text_sql(v: str) -> str:
                   "THEN (x ->> '$')::DOUBLE ELSE 0 END), 0)::DOUBLE::VARCHAR "
                   f"FROM (SELECT unnest(json_extract({v}, '$.*')) AS x))")
     stripped = (f"regexp_replace(regexp_replace({v} ->> '$', '[$,]', '', 'g'), "
-                f"'^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')")
+                f"'^{WHITE_SPACE_SQL}+|{WHITE_SPACE_SQL}+$', '', 'g')")
     return (f"CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN NULL "
             f"WHEN json_type({v}) = 'OBJECT' THEN {object_sum} ELSE {stripped} END")
 
@@ -412,7 +412,7 @@ SELECT {_FLAT_SELECT_SQL} FROM positions
 
 
 def _normalize_ws_sql(c: str) -> str:
-    return f"trim(regexp_replace({c}, '{_WS_SQL}+', ' ', 'g'), ' ')"
+    return f"trim(regexp_replace({c}, '{WHITE_SPACE_SQL}+', ' ', 'g'), ' ')"
 
 
 def _coerce_numeric_sql(c: str) -> str:
@@ -441,6 +441,12 @@ def _standardize_date_sql(c: str) -> str:
             f"{part(_YMD_SQL, 3)}::BIGINT)) END")
 
 
+def stated_total_sql(document: str) -> str:
+    """The cleaned total amount that a JSON document states."""
+    value = f"(CASE WHEN json_type({document} -> '$.totals') = 'OBJECT' THEN {document} -> '$.totals' -> '$.total_amount' END)"
+    return _coerce_numeric_sql(f"({_money_text_sql(value)})")
+
+
 def _select_over_flat_sql(columns: list[str]) -> str:
     return f"SELECT {', '.join(columns)} FROM ({FLATTEN_INVOICE_FILES_SQL})"
 

@@ -61,13 +61,14 @@ def variant_text(v: Column, body: Column | None = None, path: Column | None = No
     with a fraction that turned out whole gets its '.0' back here.  A VARIANT
     object keeps its keys sorted; given the body and the value's JSON path,
     objects and lists are instead copied from the body, keys in written
-    order (only these nested values are read twice)."""
+    order (only these nested values are read twice).  Where a key holds a
+    character that no path can (an apostrophe), the keys inside stay sorted."""
     text = F.try_variant_get(v, "$", "string")
     kind = F.schema_of_variant(v)
     out = F.when(kind.rlike(WRITTEN_WITH_FRACTION), F.concat(text, F.lit(".0")))
     if body is not None:
         out = out.when(kind.rlike("^(OBJECT|ARRAY)"),
-                       F.call_function("get_json_object", body, path))
+                       F.coalesce(F.call_function("get_json_object", body, path), text))
     return out.otherwise(text)
 
 
