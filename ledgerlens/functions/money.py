@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import col_of, strip_ws
+from ledgerlens.functions.variants import parse_json
 
 # A decimal number as text: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
@@ -39,7 +40,7 @@ def _variant_number(x: Column) -> Column:
 
 def is_json_object_text(raw: Column | str) -> Column:
     raw = col_of(raw)
-    return raw.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(raw).isNotNull()
+    return raw.rlike(r"^[ \t\r\n]*\{") & parse_json(raw).isNotNull()
 
 
 def money_text(raw: Column | str) -> Column:
@@ -55,7 +56,7 @@ def money_text(raw: Column | str) -> Column:
 def object_sum(raw: Column | str) -> Column:
     """Sum of the JSON-number values of a JSON object given as text (taxes
     may arrive as an object of named amounts)."""
-    entries = F.try_variant_get(F.try_parse_json(col_of(raw)), "$", "map<string,variant>")
+    entries = F.try_variant_get(parse_json(col_of(raw)), "$", "map<string,variant>")
     return F.aggregate(F.map_values(entries), F.lit(0.0), lambda acc, x: acc + _variant_number(x))
 
 

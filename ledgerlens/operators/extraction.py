@@ -21,6 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from ledgerlens.functions.responses import (extract_json_object, response_status,
                                             strip_code_fences)
 from ledgerlens.functions.text import col_of, has_visible_char, json_output_name, reject_output_name
+from ledgerlens.functions.variants import parse_json
 
 # The invoice template the second pass asks for and conforms to.
 TEMPLATE_SECTIONS = {
@@ -163,7 +164,7 @@ def conform_invoice(span: Column | str) -> Column:
     missing or null scalars as '', a non-list line_items as [], a null or
     non-object section as all ''.  Line items are kept whole, each as its JSON
     text, whatever fields it has."""
-    doc = F.try_parse_json(col_of(span))
+    doc = parse_json(col_of(span))
 
     def text(path: str) -> Column:
         return F.coalesce(F.try_variant_get(doc, path, "string"), F.lit(""))

@@ -87,11 +87,12 @@ def build_customers(keyed: DataFrame, start: int | Column = 1,
 
 
 def invoice_heads(keyed: DataFrame, start: int | Column = 1,
-                  bounds: tuple[int, int] | None = None) -> DataFrame:
+                  bounds: tuple[int, int] | None = None, key: str = "invoice_number") -> DataFrame:
     """One header per distinct invoice_number (null included), fields from
-    its first line, with the vendor name and buyer of that line."""
-    return _first_of_group(keyed, ["invoice_number"], HEADER_FROM_FLAT, "invoice_id", start,
-                           bounds)
+    its first line, with the vendor name and buyer of that line.  With ``key``
+    file_name every file has its own, whatever its number."""
+    taken = [(dst, src) for dst, src in [("invoice_number", "invoice_number"), *HEADER_FROM_FLAT] if dst != key]
+    return _first_of_group(keyed, [key], taken, "invoice_id", start, bounds)
 
 
 def build_invoices(heads: DataFrame, vendors: DataFrame, customers: DataFrame) -> DataFrame:
@@ -105,27 +106,27 @@ def build_invoices(heads: DataFrame, vendors: DataFrame, customers: DataFrame) -
     return out.select(*INVOICE_COLUMNS)
 
 
-def build_line_items(keyed: DataFrame, heads: DataFrame) -> DataFrame:
+def build_line_items(keyed: DataFrame, heads: DataFrame, key: str = "invoice_number") -> DataFrame:
     """Every line with its key and the key of the invoice carrying its number."""
-    return _with_invoice_id(keyed, heads).select(*LINE_ITEM_COLUMNS)
+    return _with_invoice_id(keyed, heads, key).select(*LINE_ITEM_COLUMNS)
 
 
-def _with_invoice_id(keyed: DataFrame, heads: DataFrame) -> DataFrame:
+def _with_invoice_id(keyed: DataFrame, heads: DataFrame, key: str) -> DataFrame:
     """Join each line to the header of its invoice number (nulls match).  The
     flat ``invoice_id`` (the document's own 'id' text) gives way to the key."""
     lines = keyed.drop("invoice_id")
-    h = heads.select("invoice_id", F.col("invoice_number").alias("_inum"))
-    return lines.join(h, lines["invoice_number"].eqNullSafe(h["_inum"]), "left").drop("_inum")
+    h = heads.select("invoice_id", F.col(key).alias("_of"))
+    return lines.join(h, lines[key].eqNullSafe(h["_of"]), "left").drop("_of")
 
 
 def line_keys(keyed: DataFrame, heads: DataFrame, vendors: DataFrame,
-              customers: DataFrame) -> DataFrame:
+              customers: DataFrame, key: str = "invoice_number") -> DataFrame:
     """Per line: its own key, its invoice's key and the keys of its own
     vendor name and buyer."""
     v = vendors.select("vendor_id", F.col("name").alias("_vname"))
     c = customers.select("customer_id", F.col("name").alias("_cname"),
                          F.col("address").alias("_caddr"))
-    lines = _with_invoice_id(keyed, heads)
+    lines = _with_invoice_id(keyed, heads, key)
     out = (lines.join(v, lines["vendor_name"].eqNullSafe(v["_vname"]), "left")
            .join(c, lines["buyer_name"].eqNullSafe(c["_cname"])
                  & lines["buyer_address"].eqNullSafe(c["_caddr"]), "left"))
@@ -133,10 +134,11 @@ def line_keys(keyed: DataFrame, heads: DataFrame, vendors: DataFrame,
 
 
 def load_tables(clean: DataFrame, starts: dict[str, int] | None = None,
-                store: Callable[[str, DataFrame], DataFrame] | None = None
-                ) -> dict[str, DataFrame]:
+                store: Callable[[str, DataFrame], DataFrame] | None = None,
+                key: str = "invoice_number") -> dict[str, DataFrame]:
     """All four tables plus the per-line keys (``line_keys``) of one load.
-    ``starts`` gives each table's first key (1 by default).
+    ``starts`` gives each table's first key (1 by default); ``key`` is what
+    makes lines one invoice: invoice_number or file_name.
 
     ``store(name, table)`` writes a table and returns it read back; when
     given, vendors, customers and invoices are stored before the tables that
@@ -147,15 +149,15 @@ def load_tables(clean: DataFrame, starts: dict[str, int] | None = None,
     keyed, bounds = keyed_lines(clean, starts.get("line_items", 1))
     vendors = keep("vendors", build_vendors(keyed, starts.get("vendors", 1), bounds))
     customers = keep("customers", build_customers(keyed, starts.get("customers", 1), bounds))
-    heads = invoice_heads(keyed, starts.get("invoices", 1), bounds)
+    heads = invoice_heads(keyed, starts.get("invoices", 1), bounds, key)
     invoices = keep("invoices", build_invoices(heads, vendors, customers))
-    numbers = invoices.select("invoice_id", "invoice_number")
+    numbers = invoices.select("invoice_id", key)
     return {
         "vendors": vendors,
         "customers": customers,
         "invoices": invoices,
-        "line_items": keep("line_items", build_line_items(keyed, numbers)),
-        "line_keys": line_keys(keyed, numbers, vendors, customers),
+        "line_items": keep("line_items", build_line_items(keyed, numbers, key)),
+        "line_keys": line_keys(keyed, numbers, vendors, customers, key),
     }
 
 

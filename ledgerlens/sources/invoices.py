@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.variants import parse_json
+
 ITEM_FIELDS = ["id", "description", "quantity", "unit_price", "amount"]
 ITEM_TYPE = "struct<" + ",".join(f"{f}:string" for f in ITEM_FIELDS) + ">"
-ITEMS_VARIANT_TYPE = "array<struct<" + ",".join(f"{f}:variant" for f in ITEM_FIELDS) + ">>"
 HEADER_FIELDS = ["id", "invoice_number", "invoice_date", "due_date", "notes", "terms"]
 SECTIONS = ["vendor", "buyer", "totals", "bank_info"]
 SECTION_VARIANT_TYPE = "map<string,variant>"
@@ -40,7 +41,7 @@ def latest_deliveries(docs: DataFrame) -> DataFrame:
 
 def is_json_object(body: Column) -> Column:
     """True when the text is one valid JSON value and that value is an object."""
-    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(body).isNotNull(),
+    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & parse_json(body).isNotNull(),
                       F.lit(False))
 
 
@@ -49,7 +50,7 @@ def with_parsed_body(latest: DataFrame) -> DataFrame:
     a JSON object)."""
     body = F.col("body")
     return (latest.withColumn("readable", is_json_object(body))
-            .withColumn("doc", F.when(F.col("readable"), F.try_parse_json(body))))
+            .withColumn("doc", F.when(F.col("readable"), parse_json(body))))
 
 
 def variant_text(v: Column, body: Column | None = None, path: Column | None = None) -> Column:
@@ -89,7 +90,7 @@ def _section_text(body: Column, section: str):
 def _item_text(body: Column):
     def text(item: Column, pos: Column) -> Column:
         at = F.concat(F.lit("$['line_items']["), pos.cast("string"), F.lit("]"))
-        fields = F.struct(*[variant_text(item[f], body,
+        fields = F.struct(*[variant_text(F.try_variant_get(item, f"$.{f}", "variant"), body,
                                          F.concat(at, F.lit(f"['{f}']"))).alias(f)
                             for f in ITEM_FIELDS])
         return F.when(item.isNotNull(), fields).otherwise(F.lit(None).cast(ITEM_TYPE))
@@ -107,7 +108,7 @@ def invoice_fields(parsed: DataFrame) -> DataFrame:
     cols += [F.transform_values(F.try_variant_get(doc, f"$.{s}", SECTION_VARIANT_TYPE),
                                 _section_text(body, s)).alias(s)
              for s in SECTIONS]
-    items = F.try_variant_get(doc, "$.line_items", ITEMS_VARIANT_TYPE)
+    items = F.try_variant_get(doc, "$.line_items", "array<variant>")
     cols += [F.transform(items, _item_text(body)).alias("line_items")]
     return parsed.select(*cols).select(*INVOICE_FILE_COLUMNS)
 

@@ -8,8 +8,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.clean import clean_invoice_lines
 from ledgerlens.operators.consolidation import consolidate
 from ledgerlens.operators.deliveries import redelivery_changes
+from ledgerlens.operators.flatten import flatten_invoice_files
+from ledgerlens.operators.warehouse import load_tables
 from ledgerlens.plans import deliveries, learning
 from ledgerlens.sources.invoices import read_invoice_files
 
@@ -42,6 +45,27 @@ def test_objects_under_keys_with_an_apostrophe_are_kept(spark):
     assert totals["taxes"] == '{"b":1,"a":2}'
 
 
+def test_repeated_keys_and_odd_items_are_read(spark):
+    docs = _bodies(spark, [
+        ("1.json", 0, '{"id": 1, "id": 2, "totals": {"taxes": 3, "taxes": 4}, "line_items": []}'),
+        ("2.json", 0, '{"line_items": ["see attachment", {"description": "pen", "amount": 1.50}]}'),
+        ("3.json", 0, '{"id": 1,}'), ("4.json", 0, '["id"]')])
+    found = {r["file_name"]: r for r in read_invoice_files(docs).collect()}
+    assert sorted(found) == ["1.json", "2.json"]
+    assert (found["1.json"]["id"], found["1.json"]["totals"]) == ("2", {"taxes": "4"})
+    assert [(i["description"], i["amount"]) for i in found["2.json"]["line_items"]] == [(None, None), ("pen", "1.5")]
+
+
+def test_a_warehouse_can_keep_files_apart(spark):
+    item = '"line_items": [{"description": "pen"}, {"description": "ink"}]'
+    docs = _bodies(spark, [("1.json", 0, f'{{"invoice_number": "7", {item}}}'), ("2.json", 0, f"{{{item}}}"),
+                           ("3.json", 0, f'{{"invoice_number": "7", {item}}}'), ("4.json", 0, f"{{{item}}}")])
+    tables = load_tables(clean_invoice_lines(flatten_invoice_files(read_invoice_files(docs))), key="file_name")
+    headers = [tuple(r) for r in tables["invoices"].select("invoice_id", "file_name", "invoice_number").collect()]
+    assert sorted(headers) == [(1, "1.json", "7"), (2, "2.json", None), (3, "3.json", "7"), (4, "4.json", None)]
+    assert sorted(r["invoice_id"] for r in tables["line_items"].collect()) == [1, 1, 2, 2, 3, 3, 4, 4]
+
+
 def test_model_answers_are_audited_one_by_one(spark, tmp_path):
     def answer(**totals):
         return json.dumps({"totals": totals, "line_items": [{"description": "pen"}, {"description": "ink"}]})
