@@ -4,14 +4,17 @@ A small network predicts a token from the two before and the two after it.  The
 sum of the log-probabilities it gives to all tokens of a document, each from its
 own surroundings, is the document's score: text unlike the corpus scores low.
 
-The vocabulary comes from word counts over all documents.  Training covers all
-of them too: every task trains a copy of the network on masked tokens of its
+The network tells the most frequent words from each other and puts all others
+into classes by their endings.  A word of a class has the probability of the
+class times its own share of the class, by its count over all documents.  The
+counts stay a Spark table, as long as the corpus has words.  Training covers all
+documents too: every task trains a copy of the network on masked tokens of its
 share, and Spark averages the copies weighted by the tokens they saw.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from ledgerlens.llm.common import map_batches, texts, utf8
+from ledgerlens.session import materialize
 
 FREQUENT = 192  # words with a token of their own
 ENDINGS = 64  # tokens shared by all other words, by their last letters
@@ -30,6 +34,7 @@ OFFSETS = (-2, -1, 1, 2)
 WIDTH = 24
 MASK_EVERY = 8
 BATCH = 1024
+SUM_AT_ONCE = 1 << 21  # occurrences whose shares are added up together
 
 
 @dataclass
@@ -78,6 +83,19 @@ class Network:
             np.subtract.at(self.before[k], sides[:, k], back)
 
 
+def ending(word: bytes) -> int:
+    return xxh32_intdigest(word[-3:]) % ENDINGS
+
+
+def numbered_words(column: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct lower-cased words of all texts, the number of each occurrence's
+    word among them, and the texts' lengths in words."""
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    found = [np.fromiter(map(numbers.__getitem__, text.lower().split()), np.int32) for text in column]
+    return list(numbers), np.concatenate([np.zeros(0, np.int32), *found]), np.array([len(f) for f in found], np.int64)
+
+
 class TokenIds(dict):
     """Token by word; rare words get that of their last letters."""
 
@@ -85,31 +103,85 @@ class TokenIds(dict):
         super().__init__(zip(frequent, range(FREQUENT)))
 
     def __missing__(self, word: bytes) -> int:
-        return FREQUENT + xxh32_intdigest(word[-3:]) % ENDINGS
+        return FREQUENT + ending(word)
 
     def encode(self, column: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' tokens with edges (TOKENS) between them, and the texts' lengths."""
-        edge = np.full(2, TOKENS, np.int32)
-        encoded = [np.fromiter(map(self.__getitem__, text.lower().split()), np.int32) for text in column]
-        parts = [edge]
-        for tokens in encoded:
-            parts += [tokens, edge]
-        return np.concatenate(parts), np.array([len(t) for t in encoded], np.int64)
+        """All texts' tokens with edges (two of TOKENS) around them, and the texts' lengths."""
+        words, numbers, lengths = numbered_words(column)
+        tokens = np.full(len(numbers) + 2 * len(lengths) + 2, TOKENS, np.int32)
+        places = np.arange(len(numbers)) + np.repeat(2 * np.arange(1, len(lengths) + 1), lengths)
+        tokens[places] = np.fromiter(map(self.__getitem__, words), np.int32, len(words))[numbers]
+        return tokens, lengths
 
 
 def _sides(tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([tokens[places + k] for k in OFFSETS], axis=1)
 
 
-def frequent_words(docs: DataFrame, n: int = FREQUENT) -> list[bytes]:
-    """The ``n`` most frequent lower-cased words of all documents, ties by bytes."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """Every lower-cased word of all documents: word, ending (its class, were it rare) and n."""
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = Counter(word for text in utf8(batch["text"]) for word in text.lower().split())
-        return pa.record_batch([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                               ["word", "n"])
+        return pa.record_batch([pa.array(list(counts), pa.binary()), pa.array(map(ending, counts), pa.int32()),
+                                pa.array(list(counts.values()), pa.int64())], ["word", "ending", "n"])
+
+    return materialize(map_batches(texts(docs), count, "word binary, ending int, n long")
+                       .groupBy("word", "ending").agg(F.sum("n").alias("n")))
+
+
+def vocabulary(counts: DataFrame, n: int = FREQUENT) -> tuple[list[bytes], np.ndarray]:
+    """The ``n`` most frequent words, ties by bytes, and how often words of each
+    class occur that are not among them."""
+    top = counts.orderBy(F.desc("n"), "word").limit(n).collect()
+    sizes = np.zeros(ENDINGS, np.int64)
+    for r in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+        sizes[r["ending"]] = r["n"]
+    for r in top:
+        sizes[r["ending"]] -= r["n"]
+    return [bytes(r["word"]) for r in top], sizes
+
+
+def rare_word_logs(docs: DataFrame, frequent: list[bytes], counts: DataFrame) -> DataFrame:
+    """Per ``row`` of ``docs`` the summed logarithms of its rare words' counts
+    (log_likelihood), in parts.
+
+    Each batch sends a word once, with the places of its occurrences, so no word
+    makes more rows than there are batches.  Words that occur once add nothing."""
+    def gather(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, numbers, lengths = numbered_words(utf8(batch["text"]))
+        known = set(frequent)
+        rare = np.array([word not in known for word in words], bool)
+        chosen = np.flatnonzero(rare[numbers])
+        chosen = chosen[np.argsort(numbers[chosen], kind="stable")]
+        rows = batch["row"].to_numpy()
+        first = int(rows[0]) if len(rows) else 0
+        places = np.repeat((rows - first).astype(np.int32), lengths)[chosen]
+        stops = np.cumsum(np.bincount(numbers[chosen], minlength=len(words))[rare])
+        return pa.record_batch([pa.array([w for w, r in zip(words, rare.tolist()) if r], pa.binary()),
+                                pa.array(np.full(len(stops), first, np.int64)),
+                                pa.ListArray.from_arrays(pa.array(np.r_[0, stops], pa.int32()), pa.array(places))],
+                               ["word", "first", "places"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sums() -> pa.RecordBatch:
+            rows, which = np.unique(np.concatenate([r for r, _ in held]), return_inverse=True)
+            return pa.record_batch([pa.array(rows), pa.array(np.bincount(which, np.concatenate([n for _, n in held])))],
+                                   ["row", "log_likelihood"])
+
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            times = batch["places"].value_lengths().to_numpy()
+            held.append((np.repeat(batch["first"].to_numpy(), times) + batch["places"].flatten().to_numpy(),
+                         np.repeat(np.log(batch["n"].to_numpy()), times)))
+            if sum(len(r) for r, _ in held) >= SUM_AT_ONCE:
+                yield sums()
+                held.clear()
+        if held:
+            yield sums()
 
-    totals = map_batches(texts(docs), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in totals.orderBy(F.desc("n"), "word").limit(n).collect()]
+    found = map_batches(docs.select("row", "text"), gather, "word binary, first long, places array<int>")
+    return (found.join(counts.where("n > 1").select("word", "n"), "word").select("first", "places", "n")
+            .mapInArrow(add_up, "row long, log_likelihood double"))
 
 
 def train(docs: DataFrame, frequent: list[bytes], start: Network, rate: float = 2.0, seed: int = 42) -> Network:
@@ -142,8 +214,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for a text without words) and mean_log_likelihood (null for those).
 
     Null texts are empty.  Words are lower-cased and cut at white space."""
-    frequent = frequent_words(docs)
+    counts = count_words(docs)
+    frequent, sizes = vocabulary(counts)
     weights = docs.sparkSession.sparkContext.broadcast(train(docs, frequent, Network.fresh()).flat())
+    class_logs = np.r_[np.zeros(FREQUENT), np.log(np.maximum(sizes, 1))]
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         network, ids = Network.of(weights.value), TokenIds(frequent)
@@ -154,13 +228,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
             chosen = places[at:at + BATCH]
             _, odds = network.predict(_sides(tokens, chosen))
             likely = odds[np.arange(len(chosen)), tokens[chosen]].astype(np.float64)
-            found[at + 1:at + 1 + len(chosen)] = np.log(np.maximum(likely, 1e-30))
+            found[at + 1:at + 1 + len(chosen)] = np.log(np.maximum(likely, 1e-30)) - class_logs[tokens[chosen]]
         ends = np.cumsum(lengths)
         sums = np.cumsum(found)
-        totals = sums[ends] - sums[ends - lengths]
-        means = [t / n if n else None for t, n in zip(totals.tolist(), lengths.tolist())]
-        return pa.record_batch([batch["doc_id"], pa.array(lengths), pa.array(totals), pa.array(means, pa.float64())],
-                               ["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"])
-
-    return map_batches(texts(docs), score,
-                       "doc_id long, n_tokens long, log_likelihood double, mean_log_likelihood double")
+        return pa.record_batch([batch["row"], batch["doc_id"], pa.array(lengths), pa.array(sums[ends] - sums[ends - lengths])],
+                               ["row", "doc_id", "n_tokens", "log_likelihood"])
+
+    rows = texts(docs, row=F.monotonically_increasing_id())
+    scored = map_batches(rows, score, "row long, doc_id long, n_tokens long, log_likelihood double")
+    return (scored.unionByName(rare_word_logs(rows, frequent, counts), allowMissingColumns=True)
+            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
+                                F.sum("log_likelihood").alias("log_likelihood"))
+            .select("doc_id", "n_tokens", "log_likelihood",
+                    (F.col("log_likelihood") / F.nullif("n_tokens", F.lit(0))).alias("mean_log_likelihood")))

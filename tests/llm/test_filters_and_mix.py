@@ -178,6 +178,17 @@ def test_masked_scores_prefer_text_like_the_corpus(spark, tmp_path):
     assert found[5002]["n_tokens"] == 1
 
 
+def test_rare_words_of_one_ending_score_by_their_own_counts(spark, tmp_path):
+    """The words are invented; all but the last three rows make 200 others more frequent."""
+    common = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, common + (" Sending" if i < 20 else ""), "s") for i in range(40)]
+    rows += [(100, "w1 sending w2", "s"), (101, "w1 qxzding w2", "s"), (None, "w1 sending w2 w3 sending", "s")]
+    found = {r["doc_id"]: r for r in masked_scoring.score_documents(table(spark, f"{tmp_path}/t", rows)).collect()}
+    assert len(found) == len(rows) and found[None]["n_tokens"] == 5
+    more = found[100]["log_likelihood"] - found[101]["log_likelihood"]
+    assert more == pytest.approx(np.log(23), abs=1e-4)
+
+
 @pytest.mark.parametrize("apply", [quality_rules.measure_quality, quality_rules.keep_good, mixing.mix_sources, mixing.take_mix,
                                    personal_data.find_personal_data, masked_scoring.score_documents])
 def test_empty_tables_give_empty_results(docs, apply):
