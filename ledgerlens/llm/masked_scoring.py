@@ -8,8 +8,8 @@ The network tells the most frequent words from each other and puts all others
 into classes by their endings.  A word of a class has the probability of the
 class times its own share of the class, by its count over all documents.  The
 counts stay a Spark table, as long as the corpus has words.  Training covers all
-documents too: every task trains a copy of the network on masked tokens of its
-share, and Spark averages the copies weighted by the tokens they saw.
+documents too: every task trains a copy of the network on each token of its
+share, masked once, and Spark averages the copies weighted by the tokens they saw.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ ENDINGS = 64  # tokens shared by all other words, by their last letters
 TOKENS = FREQUENT + ENDINGS
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 24
-MASK_EVERY = 8
 BATCH = 1024
 SUM_AT_ONCE = 1 << 21  # occurrences whose shares are added up together
 
@@ -80,7 +79,10 @@ class Network:
         self.after -= error.T @ hidden
         self.bias -= error.sum(axis=0)
         for k in range(len(OFFSETS)):
-            np.subtract.at(self.before[k], sides[:, k], back)
+            order = np.argsort(sides[:, k], kind="stable")
+            side = sides[order, k]
+            first = np.flatnonzero(np.r_[True, side[1:] != side[:-1]])
+            self.before[k, side[first]] -= np.add.reduceat(back[order], first)
 
 
 def ending(word: bytes) -> int:
@@ -185,14 +187,14 @@ def rare_word_logs(docs: DataFrame, frequent: list[bytes], counts: DataFrame) ->
 
 
 def train(docs: DataFrame, frequent: list[bytes], start: Network, rate: float = 2.0, seed: int = 42) -> Network:
-    """One pass over all documents; the first place of each stretch of
-    ``MASK_EVERY`` to be masked is drawn per batch."""
+    """One pass over all documents, in which every token is a target once; the
+    order is drawn per batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, network, seen = TokenIds(frequent), Network.of(start.flat()), 0
         rng = np.random.default_rng(seed)
         for batch in batches:
             tokens, _ = ids.encode(utf8(batch["text"]))
-            places = np.flatnonzero(tokens != TOKENS)[rng.integers(MASK_EVERY)::MASK_EVERY]
+            places = np.flatnonzero(tokens != TOKENS)
             rng.shuffle(places)
             for at in range(0, len(places), BATCH):
                 chosen = places[at:at + BATCH]

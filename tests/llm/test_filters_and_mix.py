@@ -178,6 +178,13 @@ def test_masked_scores_prefer_text_like_the_corpus(spark, tmp_path):
     assert found[5002]["n_tokens"] == 1
 
 
+def test_training_learns_from_every_token(spark, tmp_path):
+    words = [f"w{i}" for i in range(8)]
+    docs = table(spark, f"{tmp_path}/t", [(1, " ".join(words), "s")], files=1)
+    trained = masked_scoring.train(docs, [w.encode() for w in words], masked_scoring.Network.fresh())
+    assert (trained.bias[:8] > 0).all() and (trained.bias[8:] < 0).all()
+
+
 def test_rare_words_of_one_ending_score_by_their_own_counts(spark, tmp_path):
     """The words are invented; all but the last three rows make 200 others more frequent."""
     common = " ".join(f"w{i}" for i in range(200))
