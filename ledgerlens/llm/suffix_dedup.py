@@ -9,7 +9,15 @@ earliest of each run stays, all others are cut.
 
 Identical stretches are folded before that: of each, only the earliest sends its
 text, and of that only the strings whose half, left or right of the anchor, is
-found in another text as well.  Documents are dealt to blocks
+found in another text as well.
+
+Where many documents go on differently after the same passage, one anchor has as
+many unlike stretches as there are such documents.  A sample of the texts tells
+these anchors.  Their strings are compared one by one, by a hash of their whole
+content, which also deals them to the shards, so that no shard gathers them all.
+What the sample misses costs balance and changes no result.
+
+Documents are dealt to blocks
 by ranges of doc_id, so that "earlier" means a lower block or an earlier place.
 """
 
@@ -22,12 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import NO_ID, texts, utf8
+from ledgerlens.llm.common import NO_ID, map_batches, texts, utf8
 from ledgerlens.llm.window_dedup import BASES, rolling_hashes
 from ledgerlens.operators.ranking import ordered_buckets
 
 GRAM = 32
 SLICE = 1 << 20  # starts looked at together
+SAMPLED = 64  # one text in so many is searched for crowded anchors
+CROWDED = 8  # unlike stretches in the sample from which an anchor counts as crowded
+SLOT_BITS = 24  # crowded anchors are marked by their highest bits
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 COPY, LEFT, RIGHT = 1, 2, 4  # what other stretches share with one: all of it, or half a string
 
@@ -183,9 +194,12 @@ def repeated_starts(stretches: list[bytes], width: int) -> np.ndarray:
 
 class Stretches:
     """A block's documents in the order of doc_id, and their stretches: strings
-    that start at ``first`` .. ``last`` share the anchor hash ``anchor``."""
+    that start at ``first`` .. ``last`` share the anchor hash ``anchor``.  Over
+    anchors marked in the bits ``crowded`` every string is a stretch of its own,
+    and its content stands for the anchor."""
 
-    def __init__(self, table: pa.Table, width: int, buckets: int) -> None:
+    def __init__(self, table: pa.Table, width: int, buckets: int, crowded: np.ndarray | None = None) -> None:
+        self.crowded = crowded
         order = np.argsort(table["doc_id"].fill_null(NO_ID).to_numpy(), kind="stable")
         self.table = table.take(pa.array(order))
         self.texts = [t for chunk in self.table["text"].chunks for t in utf8(chunk)]
@@ -220,7 +234,13 @@ class Stretches:
         if reach < span:
             lowest = np.minimum(lowest[:len(lowest) - span + reach], lowest[span - reach:])
         anchor = (lowest[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        new = np.flatnonzero(np.r_[True, (np.diff(anchor) != 0) | (np.diff(starts) != 1)])
+        begins = np.r_[True, (np.diff(anchor) != 0) | (np.diff(starts) != 1)]
+        new = np.flatnonzero(begins)
+        alone = self._is_crowded(grams[anchor[new]])
+        if alone.any():
+            alone = np.repeat(alone, np.diff(np.r_[new, len(starts)]))
+            new = np.flatnonzero(begins | alone)
+            alone = alone[new]
         first, last = starts[new], starts[np.r_[new[1:], len(starts)] - 1]
         powers = np.full(len(values) + 1, pow(BASES[1], -1, 1 << 64), np.uint64)
         powers[0] = 1
@@ -236,7 +256,13 @@ class Stretches:
         left = np.where(first <= middle, (sums[place + GRAM] - sums[np.maximum(middle, 0)]) * back[np.maximum(middle, 0)], content)
         right = np.where(last >= middle, (sums[np.minimum(middle + width, len(piece))] - sums[place]) * back[place], content)
         halves = left >> np.uint64(32) << np.uint64(32) | right >> np.uint64(32)
-        return first + at, last + at, place + at, grams[place], content, halves
+        return first + at, last + at, place + at, np.where(alone, content, grams[place]), content, halves
+
+    def _is_crowded(self, anchors: np.ndarray) -> np.ndarray:
+        if self.crowded is None:
+            return np.zeros(len(anchors), bool)
+        slots = anchors >> np.uint64(64 - SLOT_BITS)
+        return self.crowded[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 > 0
 
     def contested(self, members: np.ndarray, fates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and last start of the strings that others may have too."""
@@ -254,6 +280,23 @@ class Stretches:
         return np.split(own, np.flatnonzero(np.diff(self.bucket[own])) + 1) if len(own) else []
 
 
+def crowded_anchors(docs: DataFrame, width: int = 100) -> np.ndarray:
+    """Bits that mark the anchors with many unlike stretches, of a fixed size."""
+    def stretches(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = Stretches(pa.Table.from_batches([batch]), width, 1)
+        own = ~found.is_copy
+        return pa.record_batch([pa.array(found.anchor[own].view(np.int64)), pa.array(found.content[own].view(np.int64))],
+                               ["anchor", "content"])
+
+    sample = texts(docs).where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+    slots = (map_batches(sample, stretches, "anchor long, content long").distinct()
+             .groupBy("anchor").count().where(F.col("count") >= CROWDED)
+             .select(F.shiftrightunsigned("anchor", 64 - SLOT_BITS).cast("int").alias("slot")).distinct())
+    marks = np.zeros(1 << SLOT_BITS, np.uint8)
+    marks[slots.toArrow()["slot"].to_numpy()] = 1
+    return np.packbits(marks, bitorder="little")
+
+
 def remove_repeated_bytes(docs: DataFrame, width: int = 100, with_text: bool = False) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
     kept_sha256 (of the remaining UTF-8 bytes) and, with ``with_text``, kept
@@ -266,11 +309,12 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, with_text: bool = F
     they are met, null texts are empty.  There are as many blocks and shards as
     shuffle partitions."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_anchors(docs, width))
     ids = texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     blocks = ordered_buckets(ids, "doc_id", "block", n).select("doc_id", "text", F.col("block").cast("int").alias("block"))
 
     def announce(key: tuple, table: pa.Table) -> pa.Table:
-        block = Stretches(table, width, n)
+        block = Stretches(table, width, n, crowded.value)
         packed = block.by_bucket()
         return pa.table({"bucket": pa.array([int(block.bucket[p[0]]) for p in packed], pa.int32()),
                          "block": pa.array([key[0].as_py()] * len(packed), pa.int32()),
@@ -299,7 +343,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, with_text: bool = F
             [f.tobytes() for f in np.split(fate, np.cumsum([len(s) for s in sent])[:-1])], pa.binary())})
 
     def send(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Stretches(table, width, n)
+        block = Stretches(table, width, n, crowded.value)
         fates = dict(zip(answers["bucket"].to_pylist(), answers["fates"].to_pylist()))
         rows = []
         for members in block.by_bucket():
@@ -321,7 +365,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, with_text: bool = F
             [np.packbits(b).tobytes() for b in np.split(later, np.cumsum(sizes)[:-1])], pa.binary())})
 
     def cut(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Stretches(table, width, n)
+        block = Stretches(table, width, n, crowded.value)
         by_bucket = {b: (f, l) for b, f, l in zip(*(answers[c].to_pylist() for c in ("bucket", "fates", "later")))}
         change = np.zeros(len(block.data) + 1, np.int32)
 

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from ledgerlens.llm import exact_dedup, simhash, suffix_dedup, window_dedup
 from ledgerlens.llm.components import connected_components
-from tests.llm.corpora import mixed_rows, odd_rows, table
+from tests.llm.corpora import mixed_rows, odd_rows, prose, table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,9 +95,9 @@ def test_repeated_windows_match_brute_force(docs):
     assert sum(e[1] for e in expected.values()) > 1000
 
 
-def test_repeated_bytes_match_brute_force(docs):
+def without_repeated_bytes(rows: list[tuple]) -> dict[int, tuple]:
     seen, expected = set(), {}
-    for i, text, _ in mixed_rows():
+    for i, text, _ in rows:
         data = (text or "").encode()
         gone = [False] * len(data)
         for at in range(len(data) - 99):
@@ -108,12 +108,30 @@ def test_repeated_bytes_match_brute_force(docs):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         spans = sum(g and not before for g, before in zip(gone, [False] + gone))
         expected[i] = (len(data), len(data) - len(kept), spans, sha(kept))
+    return expected
+
+
+def test_repeated_bytes_match_brute_force(docs):
+    expected = without_repeated_bytes(mixed_rows())
     found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"])
              for r in suffix_dedup.remove_repeated_bytes(docs).collect()}
     assert found == expected
     assert sum(e[1] for e in expected.values()) > 5000
 
 
+def test_a_passage_with_many_continuations_is_spread_over_the_shards(spark, tmp_path):
+    rng = random.Random(12)
+    passage = prose(rng, 60)
+    rows = [(i, f"{prose(rng, 15)} {passage} {prose(rng, 15)}", "s") for i in range(2000)]
+    docs = table(spark, f"{tmp_path}/t", rows)
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"])
+             for r in suffix_dedup.remove_repeated_bytes(docs).collect()}
+    assert found == without_repeated_bytes(rows)
+    block = suffix_dedup.Stretches(docs.select("doc_id", "text").toArrow(), 100, 1 << 12, suffix_dedup.crowded_anchors(docs))
+    _, unlike = np.unique(block.anchor[~block.is_copy], return_counts=True)
+    assert unlike.max() < 1000
+
+
 def test_suffix_arrays_and_common_prefixes():
     rng = random.Random(5)
     for trial in range(300):
