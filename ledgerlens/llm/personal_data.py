@@ -5,7 +5,8 @@ written in full.  The same number is often written again in another way
 ("414 555 7134" after "+1 (414) 555-7134"), which no pattern can tell from any
 other number.  A random field labels all number-like and @-bearing mentions of a
 document together: neighbours share one potential, and mentions that repeat or
-resemble each other, however far apart, share another.  Loopy message passing
+resemble each other, however far apart, share another.  Numbers resemble each
+other when the digits of one, without leading zeros, are part of the other's.  Loopy message passing
 then carries the label of a sure mention to its unsure repetitions.
 
 The field is trained here, on mentions that the patterns label.
@@ -36,6 +37,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MENTION = re.compile(r"[0-9](?:[\x20().0-9/_-]*[0-9])?")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_DIGITS = re.compile(r"[0-9]+")
+SHORTEST, LONGEST = 7, 19  # digits of a number that can be a phone or card number
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -75,6 +78,45 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def _significant(mention: str) -> str:
+    return _NOT_DIGIT.sub("", mention).lstrip("0")
+
+
+def _parts(digits: str) -> Iterator[str]:
+    """All stretches of the digits that can be a number."""
+    for start in range(len(digits) - SHORTEST + 1):
+        for end in range(start + SHORTEST, min(start + LONGEST, len(digits)) + 1):
+            yield digits[start:end]
+
+
+def _separate_numbers(text: str, start: int, end: int, endings: set[str]) -> Iterator[tuple[int, int]]:
+    """Cut a run of digit groups where a number ends that the document also has
+    in full (``endings``: the last digits of those, from seven on).  A number
+    that begins inside the run has to agree in ten digits, as less could be the
+    end of another number."""
+    groups = [m.span() for m in _DIGITS.finditer(text, start, end)] if endings else []
+    rest, at = start, 0
+    while at < len(groups):
+        least = SHORTEST if groups[at][0] == rest else 10
+        digits, stop = "", 0
+        for k in range(at, min(at + LONGEST + 2, len(groups))):  # two more for leading zeros
+            digits = (digits + text[slice(*groups[k])]).lstrip("0")
+            if len(digits) > LONGEST:
+                break
+            if len(digits) >= least and digits in endings:
+                stop = k + 1
+        if not stop:
+            at += 1
+            continue
+        if groups[at][0] > rest:
+            yield rest, groups[at - 1][1]
+        yield groups[at][0], groups[stop - 1][1]
+        at = stop
+        rest = groups[at][0] if at < len(groups) else end
+    if rest < end:
+        yield rest, end
+
+
 @dataclass
 class Mentions:
     """Nodes and edges of the field for many documents at once; documents share
@@ -87,10 +129,12 @@ class Mentions:
     edges: list[tuple[int, int, int]] = field(default_factory=list)  # node, node, 0 neighbours or 1 alike
 
     def add(self, document: int, text: str, found: list[Span]) -> None:
-        """The mentions of one text: groups of digits with seven or more, and
-        words around an @.  What a pattern found is one mention."""
+        """The mentions of one text: groups of digits with seven or more.  What a
+        pattern found is one mention."""
         taken = sorted((s, e, kind + 1) for kind, s, e in found)
         candidates = [(s, e, label) for s, e, label in taken]
+        full = [_significant(text[s:e]) for s, e, label in taken if KINDS[label - 1] in ("card", "phone")]
+        endings = {digits[k:] for digits in full for k in range(len(digits) - SHORTEST + 1)}
         free = 0
         for match in _MENTION.finditer(text):
             start, end = match.span()
@@ -99,8 +143,11 @@ class Mentions:
             while free < len(taken) and taken[free][1] <= start:
                 free += 1
             if free == len(taken) or taken[free][0] >= end:
-                candidates.append((start, end, 0))
+                candidates += [(s, e, 0) for s, e in _separate_numbers(text, start, end, endings)
+                               if sum(map(str.isdigit, text[s:e])) >= 7]
         last: dict[str, int] = {}
+        whole: dict[str, int] = {}  # the latest mention of just these digits
+        within: dict[str, int] = {}  # the latest one that has them among its own
         previous = -1
         for start, end, label in sorted(candidates):
             node = len(self.spans)
@@ -113,9 +160,17 @@ class Mentions:
                 self.edges.append((previous, node, 0))
             previous = node
             key = mention.lower() if "@" in mention else _NOT_DIGIT.sub("", mention)[-10:]
-            if key in last:
-                self.edges.append((last[key], node, 1))
+            alike = {last[key]} if key in last else set()
             last[key] = node
+            if "@" not in mention:
+                digits = _significant(mention)
+                parts = set(_parts(digits))
+                alike |= {whole[p] for p in parts if p in whole}
+                if digits in within:
+                    alike.add(within[digits])
+                within.update(dict.fromkeys(parts, node))
+                whole[digits] = node
+            self.edges += [(other, node, 1) for other in sorted(alike)]
 
 
 N_FEATURES = 16

@@ -178,6 +178,31 @@ def test_masked_scores_prefer_text_like_the_corpus(spark, tmp_path):
     assert found[5002]["n_tokens"] == 1
 
 
+def found_again(text: str) -> list[str]:
+    """What the field adds to the patterns' finds in a text, with weights that
+    make repetitions follow their like."""
+    pair = np.stack([np.zeros((5, 5)), 8 * np.eye(5)])
+    own = np.zeros((personal_data.N_FEATURES, 5))
+    own[0, 0] = 2
+    nodes = personal_data.Mentions()
+    nodes.add(0, text, personal_data.pattern_spans(text))
+    best = personal_data.Field(own, pair).label(nodes).argmax(axis=1)
+    return [text[s:e] for (s, e), known, label in zip(nodes.spans, nodes.known, best) if label and not known]
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("call +49 30 1234567 or, from here, 030 1234567", ["030 1234567"]),
+    ("call +1 (414) 555-7134, that is 555-7134", ["555-7134"]),
+    ("555-7134, in full +1 (414) 555-7134", ["555-7134"]),
+    ("call +1 (414) 555-7134; I rang 414 555 7134 2 times", ["414 555 7134"]),
+    ("call +1 (414) 555-7134; in 2021 414 555 7134 was new", ["414 555 7134"]),
+    ("call +1 (414) 555-7134, not 999 555-7134 or 20211005", []),
+])
+def test_other_forms_of_a_number_follow_the_full_one(text, expected):
+    """The numbers are invented."""
+    assert found_again(text) == expected
+
+
 def test_training_learns_from_every_token(spark, tmp_path):
     words = [f"w{i}" for i in range(8)]
     docs = table(spark, f"{tmp_path}/t", [(1, " ".join(words), "s")], files=1)
