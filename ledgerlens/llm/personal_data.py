@@ -6,7 +6,7 @@ written in full.  The same number is often written again in another way
 other number.  A random field labels all number-like and @-bearing mentions of a
 document together: neighbours share one potential, and mentions that repeat or
 resemble each other, however far apart, share another.  Numbers resemble each
-other when the digits of one, without leading zeros, are part of the other's.  Loopy message passing
+other when the digits of one, without leading zeros, are part of the other's, words with an @ when they have the same local part.  Loopy message passing
 then carries the label of a sure mention to its unsure repetitions.
 
 The field is trained here, on mentions that the patterns label.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,6 +38,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MENTION = re.compile(r"[0-9](?:[\x20().0-9/_-]*[0-9])?")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_AFTER_AT = re.compile(r"[A-Za-z0-9@._%+-]*")
 _DIGITS = re.compile(r"[0-9]+")
 SHORTEST, LONGEST = 7, 19  # digits of a number that can be a phone or card number
 
@@ -63,6 +65,25 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def _at_words(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Words with an @ outside the sorted spans ``taken``."""
+    done, free, at = 0, 0, text.find("@")
+    while at >= 0:
+        while free < len(taken) and taken[free][1] <= at:
+            done = max(done, taken[free][1])
+            free += 1
+        limit = taken[free][0] if free < len(taken) else len(text)
+        if limit <= at:
+            done = taken[free][1]
+        else:
+            start = at
+            while start > done and text[start - 1] in _LOCAL:
+                start -= 1
+            done = _AFTER_AT.match(text, at, limit).end()
+            yield start, at + len(text[at:done].rstrip("."))
+        at = text.find("@", done)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Data written in full, by kind and then start; offsets are characters."""
     spans = [(0, *m) for m in _emails(text)]
@@ -129,8 +150,8 @@ class Mentions:
     edges: list[tuple[int, int, int]] = field(default_factory=list)  # node, node, 0 neighbours or 1 alike
 
     def add(self, document: int, text: str, found: list[Span]) -> None:
-        """The mentions of one text: groups of digits with seven or more.  What a
-        pattern found is one mention."""
+        """The mentions of one text: groups of digits with seven or more, and
+        words with an @.  What a pattern found is one mention."""
         taken = sorted((s, e, kind + 1) for kind, s, e in found)
         candidates = [(s, e, label) for s, e, label in taken]
         full = [_significant(text[s:e]) for s, e, label in taken if KINDS[label - 1] in ("card", "phone")]
@@ -145,6 +166,15 @@ class Mentions:
             if free == len(taken) or taken[free][0] >= end:
                 candidates += [(s, e, 0) for s, e in _separate_numbers(text, start, end, endings)
                                if sum(map(str.isdigit, text[s:e])) >= 7]
+        if "@" in text:
+            words = list(_at_words(text, [(s, e) for s, e, _ in taken]))
+            starts = [s for s, _ in words]
+
+            def in_word(start: int, end: int) -> bool:
+                before = bisect_left(starts, end) - 1
+                return before >= 0 and words[before][1] > start
+
+            candidates = [c for c in candidates if c[2] or not in_word(*c[:2])] + [(*w, 0) for w in words]
         last: dict[str, int] = {}
         whole: dict[str, int] = {}  # the latest mention of just these digits
         within: dict[str, int] = {}  # the latest one that has them among its own
@@ -159,10 +189,11 @@ class Mentions:
             if previous >= 0:
                 self.edges.append((previous, node, 0))
             previous = node
-            key = mention.lower() if "@" in mention else _NOT_DIGIT.sub("", mention)[-10:]
-            alike = {last[key]} if key in last else set()
+            local, sign, _ = mention.lower().partition("@")
+            key = local + sign if sign else _NOT_DIGIT.sub("", mention)[-10:]
+            alike = {last[key]} if key in last and key != "@" else set()
             last[key] = node
-            if "@" not in mention:
+            if not sign:
                 digits = _significant(mention)
                 parts = set(_parts(digits))
                 alike |= {whole[p] for p in parts if p in whole}
@@ -180,7 +211,7 @@ def describe(mention: str, before: str, after: str) -> tuple[int, ...]:
     """The features of a mention's own writing."""
     digits = sum(map(str.isdigit, mention))
     size = 1 + (digits > 9) + (digits > 11) + (digits > 15) + (digits > 19)
-    marks = [(6, "@" in mention), (7, mention[:1] == "+"), (8, "(" in mention), (9, mention.count(".") == 3),
+    marks = [(6, any(_emails(mention))), (7, mention[:1] == "+"), (8, "(" in mention), (9, mention.count(".") == 3),
              (10, "-" in mention), (11, " " in mention), (12, digits == len(mention)),
              (13, before.isalnum() or after.isalnum()), (14, "/" in mention), (15, before in "=:\"'" and before != "")]
     return (0, size, *[i for i, present in marks if present])

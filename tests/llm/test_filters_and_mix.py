@@ -197,12 +197,27 @@ def found_again(text: str) -> list[str]:
     ("call +1 (414) 555-7134; I rang 414 555 7134 2 times", ["414 555 7134"]),
     ("call +1 (414) 555-7134; in 2021 414 555 7134 was new", ["414 555 7134"]),
     ("call +1 (414) 555-7134, not 999 555-7134 or 20211005", []),
+    ("write to ann.lee@mail.example.org (Ann.Lee@mail, not bob@mail or @home).", ["Ann.Lee@mail"]),
+    ("5551234567@mail. is short for 5551234567@mail.example.org", ["5551234567@mail"]),
 ])
-def test_other_forms_of_a_number_follow_the_full_one(text, expected):
-    """The numbers are invented."""
+def test_other_forms_of_a_number_or_address_follow_the_full_one(text, expected):
+    """The numbers and addresses are invented."""
     assert found_again(text) == expected
 
 
+def test_short_addresses_count_only_beside_the_full_one(spark, tmp_path):
+    """The addresses are invented."""
+    rng = random.Random(13)
+    rows = []
+    for i in range(80):
+        rows.append((2 * i, f"mail n{i}.lee@mail.example.org now. {prose(rng, 20)} again n{i}.lee@mail thanks", "s"))
+        rows.append((2 * i + 1, f"seen by k{i}@home today. {prose(rng, 20)}", "s"))
+    found = {r["doc_id"]: r["spans"].count("email") for r in
+             personal_data.find_personal_data(table(spark, f"{tmp_path}/t", rows)).collect()}
+    assert np.mean([found[2 * i] == 2 for i in range(80)]) > 0.9
+    assert np.mean([found[2 * i + 1] == 0 for i in range(80)]) > 0.9
+
+
 def test_training_learns_from_every_token(spark, tmp_path):
     words = [f"w{i}" for i in range(8)]
     docs = table(spark, f"{tmp_path}/t", [(1, " ".join(words), "s")], files=1)
