@@ -40,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the weights of their sources ask for."""
-    return mixing.take_mix(docs)
+    """The documents, each whole, as often as the weights of their sources ask for."""
+    return mixing.take_mix(docs, whole_texts=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

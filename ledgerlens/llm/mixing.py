@@ -6,7 +6,8 @@ among the others by weight, until none is above its cap.
 
 A source's target is met by whole repetitions of all its documents and one more
 repetition of as many documents, in a seeded order, as fill the rest; the last
-of them is taken in part.  What that takes per document follows from a few
+of them is taken in part, or, where texts must stay whole, as a whole or not at
+all.  What that takes per document follows from a few
 numbers per source, so the mix is a join with a table of sources, and a source
 with a third of the corpus is spread over all tasks.
 """
@@ -62,7 +63,8 @@ def source_plan(sized: DataFrame, weights: Sequence[int], max_epochs: int) -> Da
     """Per source (``key``): source_size, target, how many times all of its
     documents are taken (``whole``), and where the seeded order of its further
     repetition ends: documents before ``cut`` are taken once more, those at it
-    with ``cut_words`` words each."""
+    with ``cut_words`` words each, or whole if ``cut_nearer`` says that this comes
+nearer to the target than leaving them out."""
     totals = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
     turn = (F.col("place") - 1) % len(weights) + 1
     sources = materialize(
@@ -88,7 +90,8 @@ def source_plan(sized: DataFrame, weights: Sequence[int], max_epochs: int) -> Da
            .groupBy("key", "drawn", "before", "rest").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
            .withColumn("before", reached("drawn", F.col("before"))).where(ends_here)
            .select("key", F.col("drawn").alias("cut"),
-                   F.floor((F.col("rest") - F.col("before")) / F.col("n")).alias("cut_words")))
+                   F.floor((F.col("rest") - F.col("before")) / F.col("n")).alias("cut_words"),
+                   (2 * (F.col("rest") - F.col("before")) >= F.col("words")).alias("cut_nearer")))
     return sources.drop("rest").join(cut, "key", "left")
 
 
@@ -100,10 +103,11 @@ def _planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
             .join(shares, ["key", "share"]).drop("share"))
 
 
-def _further() -> Column:
+def _further(whole_texts: bool = False) -> Column:
     """Words taken in the last, fractional repetition."""
+    at_cut = F.when(F.col("cut_nearer"), F.col("size")).otherwise(F.lit(0)) if whole_texts else F.least("size", "cut_words")
     return (F.when(F.col("drawn") < F.col("cut"), F.col("size"))
-            .when(F.col("drawn") == F.col("cut"), F.least("size", "cut_words")).otherwise(F.lit(0)))
+            .when(F.col("drawn") == F.col("cut"), at_cut).otherwise(F.lit(0)))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3, seed: int = 42) -> DataFrame:
@@ -126,10 +130,12 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
                              stretch=F.shiftright(drawn, 64 - ORDER_BITS), size=_n_words(docs["text"])).drop("text"))
 
 
-def take_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3, seed: int = 42) -> DataFrame:
+def take_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3, seed: int = 42,
+             whole_texts: bool = False) -> DataFrame:
     """The mixed corpus: rows of ``docs``, all columns as they are, as often as
     the mix takes them.  The document that a source's last repetition ends in
-    comes once more with its first words only."""
+    comes once more with its first words only; with ``whole_texts`` it comes whole
+    or not, whichever is nearer to the source's target."""
     names = docs.columns
     plan = source_plan(_sized(docs, seed), weights, max_epochs)
     own = F.struct(*[docs[c] for c in names]).alias("row")
@@ -138,7 +144,7 @@ def take_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs: in
     further = F.col("further")
     copies = F.concat(F.array_repeat(F.col("size"), F.col("whole").cast("int")),
                       F.when(further > 0, F.array(further)).otherwise(F.array().cast("array<bigint>")))
-    taken = (_planned(rows, plan).withColumn("further", _further().cast("long"))
+    taken = (_planned(rows, plan).withColumn("further", _further(whole_texts).cast("long"))
              .select("row", "size", F.explode(copies).alias("words")))
     # Each word with the gap behind it, so that the part keeps its line breaks.
     spaced = F.split(F.ltrim("row.text", F.lit(BLANKS)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")

@@ -33,6 +33,21 @@ def test_each_stage_keeps_what_it_should(spark, tmp_path):
     assert sum(kept["byte-level BPE encoding and decoding"].values()) == sum(kept["mixing sources to target weights"].values())
 
 
+def test_mixing_cuts_no_text(spark, tmp_path):
+    """Sources a, b and c weigh 1, 2 and 3; the 1207 words are shared out so, to
+    within half a text of 40 words."""
+    rows = [(100 * k + i, " ".join(f"{source}{i}w{j}" for j in range(40)), source)
+            for k, source in enumerate("abc") for i in range(10)]
+    rows += [(900, "a " * 7, "a")]
+    mixed = corpus_pipeline.mix_sources(spark, table(spark, f"{tmp_path}/t", rows), str(tmp_path)).collect()
+    assert {r["text"] for r in mixed} <= {text for _, text, _ in rows}
+    words = Counter()
+    for r in mixed:
+        words[r["source"]] += len(r["text"].split())
+    for weight, source in enumerate("abc", 1):
+        assert abs(words[source] - 1207 * weight / 6) <= 20.5
+
+
 def test_run_handles_an_empty_table(spark, tmp_path):
     table(spark, f"{tmp_path}/documents.parquet", [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
