@@ -72,3 +72,11 @@ def materialize(df: DataFrame) -> DataFrame:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/ledgerlens-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back.  Unlike a checkpoint, this
+    tells Spark how large the table is, so a small one can be broadcast."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
