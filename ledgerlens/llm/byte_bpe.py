@@ -18,11 +18,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.common import texts
+from ledgerlens.llm.common import parts, texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_PIECES = 800_000  # encoded pieces and token pairs a worker remembers
@@ -164,20 +165,22 @@ def encode_documents(docs: DataFrame, ranks_file: str | None = None, pattern: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoder(lines.value, pattern)
-        for batch in batches:
+        for part in (part for batch in batches for part in parts(batch)):
             counts, encoded, decoded, all_ids = [], [], [], []
-            for text in batch["text"].to_pylist():
+            for text in part["text"].to_pylist():
                 ids = bpe.encode(text)
                 counts.append(len(ids) // 4)
                 encoded.append(hashlib.sha256(ids).hexdigest())
                 decoded.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
                 if with_ids:
-                    all_ids.append(memoryview(ids).cast("I").tolist())
-            columns = [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
+                    all_ids.append(ids)
+            columns = [part["doc_id"], pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
                        pa.array(decoded, pa.string())]
             names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
             if with_ids:
-                columns.append(pa.array(all_ids, pa.list_(pa.int32())))
+                ends = pa.array(np.cumsum([0, *counts]), pa.int32())
+                flat = pa.Array.from_buffers(pa.int32(), sum(counts), [None, pa.py_buffer(b"".join(all_ids))])
+                columns.append(pa.ListArray.from_arrays(ends, flat))
                 names.append("ids")
             yield pa.record_batch(columns, names)
 

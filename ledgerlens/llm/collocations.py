@@ -6,15 +6,17 @@ columns, null where the piece ends.  Distinct windows are counted once, and a RO
 over the columns sums them for each shorter beginning, which is how often that phrase
 occurs.
 
-Most words are too rare for any phrase that counts, and a window may end before one
-without changing a count that matters.  So words are counted by hash first, and words
-in rare hash buckets are left out of the windows.  The filter has a fixed size; a rare
-word that shares a bucket with others only costs rows.
+A phrase can't be more frequent than any two neighbouring words in it, and most pairs
+of words are rare.  So pairs are counted first, by hash, and windows end where a rare
+pair begins, which changes no count that matters and leaves far fewer of them.  The
+filter of frequent pairs has a fixed size; a rare pair that it lets pass only costs
+rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,44 +24,59 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import utf8
-from ledgerlens.llm.word_buffers import WordBuffer, in_groups, split_words
+from ledgerlens.llm.common import parts, utf8
+from ledgerlens.llm.word_buffers import WordBuffer, split_words
 from ledgerlens.session import materialize
 
 GAPS = b" \t"
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase crosses these
-BUCKETS = 1 << 24
+BUCKETS = 1 << 27  # bits of the filter
 _BITMAP_BITS = 32_768  # that Spark's bitmap functions put into one value
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
-def _read(part: pa.RecordBatch, raw: list[bytes]) -> tuple[WordBuffer, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """The words of some texts: their places, a code per word, the word of each code,
-    the language of each word as a code, and the hash bucket of each word in it."""
-    words = split_words([t.translate(_LOWER) for t in raw], GAPS, BREAKS)
+@dataclass
+class _Texts:
+    """Words of some texts: a code per word, the word of each code, a code for each
+    word's language, and for each word but the last a hash of it and the next one,
+    and whether no break lies between the two."""
+
+    words: WordBuffer
+    codes: np.ndarray
+    vocabulary: pa.Array
+    lang: np.ndarray
+    pair: np.ndarray
+    linked: np.ndarray
+
+
+def _read(part: pa.RecordBatch) -> _Texts:
+    words = split_words([t.translate(_LOWER) for t in utf8(part["text"])], GAPS, BREAKS)
     codes, vocabulary = words.codes()
     lang, names = pd.factorize(np.array(part["lang"].to_pylist(), object))
     lang = lang[words.text]
     hashed = pd.util.hash_array(np.array(vocabulary.to_pylist(), object), categorize=False)
     salt = pd.util.hash_array(names, categorize=False)
-    bucket = (hashed[codes] ^ salt[lang]) % np.uint64(BUCKETS) if len(codes) else np.empty(0, np.uint64)
-    return words, codes, vocabulary, lang, bucket.astype(np.int64)
+    pair = (hashed[codes[:-1]] + salt[lang[:-1]]) * _MIXER ^ hashed[codes[1:]]
+    return _Texts(words, codes, vocabulary, lang, pair.view(np.int64), words.piece[1:] == words.piece[:-1])
 
 
-def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, raw in in_groups(batch):
-            bucket, n = np.unique(_read(part, raw)[-1], return_counts=True)
-            yield pa.record_batch([pa.array(bucket), pa.array(n, pa.int64())], ["bucket", "n"])
+        for part in parts(batch):
+            read = _read(part)
+            pair, n = np.unique(read.pair[read.linked], return_counts=True)
+            yield pa.record_batch([pa.array(pair), pa.array(n, pa.int64())], ["pair", "n"])
 
 
-def _frequent_buckets(docs: DataFrame, least: int) -> np.ndarray:
-    """One bit per hash bucket, packed: do its words occur ``least`` times together?
-    The driver receives these bits only, 2 MB at most."""
-    counts = docs.mapInArrow(_bucket_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """One bit per hash bucket, packed: does a pair in it occur ``least`` times?  The
+    driver receives these bits only, 16 MB at most."""
+    counts = docs.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    bucket = F.pmod("pair", F.lit(BUCKETS))
     rows = (counts.where(F.col("n") >= least)
-            .groupBy(F.floor(F.col("bucket") / _BITMAP_BITS).alias("block"))
-            .agg(F.bitmap_construct_agg(F.col("bucket") % _BITMAP_BITS).alias("bits")).collect())
+            .groupBy(F.floor(bucket / _BITMAP_BITS).alias("block"))
+            .agg(F.bitmap_construct_agg(bucket % _BITMAP_BITS).alias("bits")).collect())
     bits = np.zeros(BUCKETS // 8, np.uint8)
     for row in rows:
         bits[row.block * _BITMAP_BITS // 8:][:_BITMAP_BITS // 8] = np.frombuffer(row.bits, np.uint8)
@@ -67,32 +84,33 @@ def _frequent_buckets(docs: DataFrame, least: int) -> np.ndarray:
 
 
 def _windows(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
-    """Distinct windows per language with their number: w1 to w``longest``, null from
-    the first word on that is behind a break or rare.  Windows of rare words have no
-    word at all and only count."""
+    """Distinct windows per language with their number: w1 to w``longest``, null behind
+    the end of the piece or a rare pair."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     columns = [f"w{i + 1}" for i in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
-            for part, raw in in_groups(batch):
-                words, codes, vocabulary, lang, bucket = _read(part, raw)
-                if not len(codes):
+            for part in parts(batch):
+                read = _read(part)
+                codes, vocabulary, size = read.codes, read.vocabulary, len(read.codes)
+                if not size:
                     continue
-                word = np.where(bits[bucket >> 3] >> (bucket & 7) & 1, codes, -1)
-                window = lang.astype(np.int64)
-                ahead = np.empty((longest, len(word)), np.int64)
-                for i in range(longest):
-                    ahead[i] = -1
-                    ahead[i, :len(word) - i] = np.where(words.piece[i:] == words.piece[:len(word) - i], word[i:], -1)
-                    if i:
-                        ahead[i, ahead[i - 1] < 0] = -1
-                    window = pd.factorize(window * (len(vocabulary) + 1) + ahead[i] + 1)[0]
+                bucket = read.pair % BUCKETS
+                joined = np.append(read.linked & (bits[bucket >> 3] >> (bucket & 7) & 1).astype(bool), False)
+                window = read.lang * len(vocabulary) + codes
+                ahead = [codes]
+                reaches = np.ones(size, bool)
+                for i in range(1, longest):
+                    reaches[:size - i + 1] &= joined[i - 1:]
+                    reaches[size - i:] = False
+                    ahead.append(np.where(reaches, np.roll(codes, -i), -1))
+                    window = pd.factorize(window)[0] * (len(vocabulary) + 1) + ahead[i] + 1
                 _, first, n = np.unique(window, return_index=True, return_counts=True)
                 names = pa.array(part["lang"].to_pylist(), pa.string())
                 yield pa.record_batch(
-                    [names.take(pa.array(words.text[first])),
+                    [names.take(pa.array(read.words.text[first])),
                      *[vocabulary.take(pa.array(a[first], pa.int64(), mask=a[first] < 0)).cast(pa.binary()).cast(pa.string())
                        for a in ahead], pa.array(n, pa.int64())], ["lang", *columns, "n"])
 
@@ -118,7 +136,7 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
     docs = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"),
                        F.coalesce(docs["text"], F.lit("")).alias("text"))
     columns = [f"w{i + 1}" for i in range(longest)]
-    rolled = (_windows(docs, _frequent_buckets(docs, least), longest)
+    rolled = (_windows(docs, _frequent_pairs(docs, least), longest)
               .rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out")))
     # The columns summed over are the last ones; a phrase has a word in each of the others.
     size = longest - F.bit_count("left_out").cast("int")

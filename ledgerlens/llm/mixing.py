@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import BLANKS, WORD_GAP, texts
 from ledgerlens.operators.ranking import sequence_keys
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, stored
 
 ORDER_BITS = 12  # a source's seeded order is cut into 4096 stretches
 SHARES = 256  # parts that a source's documents are dealt to when they meet its plan
@@ -64,7 +64,7 @@ def source_plan(sized: DataFrame, weights: Sequence[int], max_epochs: int) -> Da
     documents are taken (``whole``), and where the seeded order of its further
     repetition ends: documents before ``cut`` are taken once more, those at it
     with ``cut_words`` words each, or whole if ``cut_nearer`` says that this comes
-nearer to the target than leaving them out."""
+    nearer to the target than leaving them out."""
     totals = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
     turn = (F.col("place") - 1) % len(weights) + 1
     sources = materialize(
@@ -97,8 +97,10 @@ nearer to the target than leaving them out."""
 
 def _planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` with the plan of their source.  Each source's row is repeated per
-    share, so that a source with a third of the corpus is no single join key."""
-    shares = plan.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    share, so that a source with a third of the corpus is no single join key.  The
+    plan is stored first: knowing its size, Spark sends it to the documents instead
+    of shuffling their texts."""
+    shares = stored(plan.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))), "mix-plan")
     return (docs.withColumn("share", F.pmod("drawn", F.lit(SHARES)).cast("int"))
             .join(shares, ["key", "share"]).drop("share"))
 

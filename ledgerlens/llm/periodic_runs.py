@@ -28,8 +28,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.common import texts
-from ledgerlens.llm.word_buffers import in_groups, split_words
+from ledgerlens.llm.common import parts, texts, utf8
+from ledgerlens.llm.word_buffers import split_words
 
 PERIODS = 3  # a run holds its period at least so many times
 _FIRST_WIDTH = 4  # the smallest scale; shorter periods than three of it are compared directly
@@ -164,7 +164,8 @@ def collapse_runs(docs: DataFrame, least_words: int = 24) -> DataFrame:
     in memory of some 100 times its number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, raw in in_groups(batch):
+            for part in parts(batch):
+                raw = utf8(part["text"])
                 words = split_words(raw)
                 # One number of its own between texts, so that no run crosses them.
                 codes, _ = words.codes()

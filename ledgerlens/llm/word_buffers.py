@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from ledgerlens.llm.common import utf8
-
-GROUP_BYTES = 8 << 20  # texts handled together; a longer text is a group of its own
 _SPACE = 0x20
 
 
@@ -68,12 +64,3 @@ def split_words(texts: list[bytes], gaps: bytes = b" \t\n\x0b\x0c\r", breaks: by
         piece = text + np.searchsorted(np.flatnonzero(kind[raw]), first)
     return WordBuffer(data, start, text, piece)
 
-
-def in_groups(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """``batch`` in parts whose texts are about GROUP_BYTES long together."""
-    texts = utf8(batch[column])
-    at = np.cumsum([len(t) for t in texts]) // GROUP_BYTES if texts else np.empty(0, int)
-    cuts = [0, *(np.flatnonzero(np.diff(at)) + 1).tolist(), len(texts)]
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        if a < b:
-            yield batch.slice(a, b - a), texts[a:b]
