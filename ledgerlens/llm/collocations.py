@@ -6,11 +6,11 @@ columns, null where the piece ends.  Distinct windows are counted once, and a RO
 over the columns sums them for each shorter beginning, which is how often that phrase
 occurs.
 
-A phrase can't be more frequent than any two neighbouring words in it, and most pairs
-of words are rare.  So pairs are counted first, by hash, and windows end where a rare
-pair begins, which changes no count that matters and leaves far fewer of them.  The
-filter of frequent pairs has a fixed size; a rare pair that it lets pass only costs
-rows.
+A phrase can't be more frequent than any part of it, and most pairs of words are rare.
+So pairs are counted first, by hash, then the triples of frequent pairs, and windows
+end where a rare one begins.  That changes no count that matters and leaves far fewer
+windows.  The filters of frequent pairs and triples have a fixed size; a rare one that
+they let pass only costs rows.
 """
 
 from __future__ import annotations
@@ -38,15 +38,14 @@ _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 @dataclass
 class _Texts:
-    """Words of some texts: a code per word, the word of each code, a code for each
-    word's language, and for each word but the last a hash of it and the next one,
-    and whether no break lies between the two."""
+    """Words of some texts: a code and a hash per word, the word of each code, a code
+    for each word's language, and whether no break lies between a word and the next."""
 
     words: WordBuffer
     codes: np.ndarray
+    hashed: np.ndarray
     vocabulary: pa.Array
     lang: np.ndarray
-    pair: np.ndarray
     linked: np.ndarray
 
 
@@ -57,23 +56,40 @@ def _read(part: pa.RecordBatch) -> _Texts:
     lang = lang[words.text]
     hashed = pd.util.hash_array(np.array(vocabulary.to_pylist(), object), categorize=False)
     salt = pd.util.hash_array(names, categorize=False)
-    pair = (hashed[codes[:-1]] + salt[lang[:-1]]) * _MIXER ^ hashed[codes[1:]]
-    return _Texts(words, codes, vocabulary, lang, pair.view(np.int64), words.piece[1:] == words.piece[:-1])
-
-
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in parts(batch):
-            read = _read(part)
-            pair, n = np.unique(read.pair[read.linked], return_counts=True)
-            yield pa.record_batch([pa.array(pair), pa.array(n, pa.int64())], ["pair", "n"])
-
+    return _Texts(words, codes, hashed[codes] + salt[lang], vocabulary, lang, words.piece[1:] == words.piece[:-1])
+
+
+def _phrases(read: _Texts, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of two words, three words and so on, one size more than there are
+    ``filters``: the hash of the phrase that each word starts, and whether it lies
+    within a piece and all its parts, and it itself if its size has a filter, are
+    frequent."""
+    hashed, able = read.hashed, read.linked
+    for size in range(2, len(filters) + 3):
+        hashed = hashed[:-1] * _MIXER ^ read.hashed[size - 1:]
+        if size > 2:
+            able = able[:-1] & able[1:]
+        if size < len(filters) + 2:
+            bucket = hashed % np.uint64(BUCKETS)
+            able = able & (filters[size - 2][bucket >> np.uint64(3)] >> (bucket & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        yield hashed, able
+
+
+def _frequent(docs: DataFrame, least: int, filters: list[np.ndarray]) -> np.ndarray:
+    """The filter for the next size of phrases, one bit per hash bucket, packed: does a
+    phrase in it occur ``least`` times?  The driver receives these bits only, 16 MB at
+    most."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                *_, (hashed, able) = _phrases(_read(part), shared.value)
+                phrase, n = np.unique(hashed[able], return_counts=True)
+                yield pa.record_batch([pa.array(phrase.view(np.int64)), pa.array(n, pa.int64())], ["phrase", "n"])
 
-def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """One bit per hash bucket, packed: does a pair in it occur ``least`` times?  The
-    driver receives these bits only, 16 MB at most."""
-    counts = docs.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    bucket = F.pmod("pair", F.lit(BUCKETS))
+    counts = docs.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    bucket = F.col("phrase").bitwiseAND(F.lit(BUCKETS - 1))
     rows = (counts.where(F.col("n") >= least)
             .groupBy(F.floor(bucket / _BITMAP_BITS).alias("block"))
             .agg(F.bitmap_construct_agg(bucket % _BITMAP_BITS).alias("bits")).collect())
@@ -83,29 +99,24 @@ def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     return bits
 
 
-def _windows(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
+def _windows(docs: DataFrame, filters: list[np.ndarray], longest: int) -> DataFrame:
     """Distinct windows per language with their number: w1 to w``longest``, null behind
-    the end of the piece or a rare pair."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    the end of the piece or where a rare phrase begins."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
     columns = [f"w{i + 1}" for i in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in batches:
             for part in parts(batch):
                 read = _read(part)
                 codes, vocabulary, size = read.codes, read.vocabulary, len(read.codes)
                 if not size:
                     continue
-                bucket = read.pair % BUCKETS
-                joined = np.append(read.linked & (bits[bucket >> 3] >> (bucket & 7) & 1).astype(bool), False)
                 window = read.lang * len(vocabulary) + codes
                 ahead = [codes]
-                reaches = np.ones(size, bool)
-                for i in range(1, longest):
-                    reaches[:size - i + 1] &= joined[i - 1:]
-                    reaches[size - i:] = False
-                    ahead.append(np.where(reaches, np.roll(codes, -i), -1))
+                for i, (_, able) in zip(range(1, longest), _phrases(read, shared.value)):
+                    ahead.append(np.full(size, -1, np.int64))
+                    ahead[i][:len(able)] = np.where(able, codes[i:], -1)
                     window = pd.factorize(window)[0] * (len(vocabulary) + 1) + ahead[i] + 1
                 _, first, n = np.unique(window, return_index=True, return_counts=True)
                 names = pa.array(part["lang"].to_pylist(), pa.string())
@@ -135,8 +146,11 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
     language with an empty array for the number of all its words."""
     docs = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"),
                        F.coalesce(docs["text"], F.lit("")).alias("text"))
+    filters: list[np.ndarray] = []
+    while len(filters) < longest - 2:
+        filters.append(_frequent(docs, least, filters))
     columns = [f"w{i + 1}" for i in range(longest)]
-    rolled = (_windows(docs, _frequent_pairs(docs, least), longest)
+    rolled = (_windows(docs, filters, longest)
               .rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out")))
     # The columns summed over are the last ones; a phrase has a word in each of the others.
     size = longest - F.bit_count("left_out").cast("int")
