@@ -43,13 +43,15 @@ def is_json_object_text(raw: Column | str) -> Column:
     return raw.rlike(r"^[ \t\r\n]*\{") & parse_json(raw).isNotNull()
 
 
-def money_text(raw: Column | str) -> Column:
+def money_text(raw: Column | str, is_object: Column | None = None) -> Column:
     """Flat-table text of a raw money value: a JSON object becomes the sum of
     its numeric values; anything else loses every '$' and ',' and its outer
-    white space.  Null stays null."""
+    white space.  Null stays null.  ``is_object`` says whether the value was an
+    object; without it, a text that looks like one counts as one."""
     raw = col_of(raw)
+    is_object = is_json_object_text(raw) if is_object is None else is_object
     return (F.when(raw.isNull(), F.lit(None).cast("string"))
-            .when(is_json_object_text(raw), object_sum(raw).cast("string"))
+            .when(is_object, object_sum(raw).cast("string"))
             .otherwise(strip_ws(F.translate(raw, "$,", ""))))
 
 
@@ -60,15 +62,16 @@ def object_sum(raw: Column | str) -> Column:
     return F.aggregate(F.map_values(entries), F.lit(0.0), lambda acc, x: acc + _variant_number(x))
 
 
-def parse_money(raw: Column | str) -> Column:
+def parse_money(raw: Column | str, is_object: Column | None = None) -> Column:
     """struct<value double, text string> for one raw money value.
 
     Numbers (and numeric text after removing '$', ',' and outer white space)
     give ``value`` with the sign kept; a JSON object gives the sum of its
-    numeric values; other text gives ``text``, the stripped string."""
+    numeric values; other text gives ``text``, the stripped string.
+    ``is_object`` as in ``money_text``."""
     raw = col_of(raw)
     stripped = strip_ws(F.translate(raw, "$,", ""))
-    is_object = is_json_object_text(raw)
+    is_object = is_json_object_text(raw) if is_object is None else is_object
     is_number = stripped.rlike(DECIMAL_PATTERN)
     value = (F.when(raw.isNull(), F.lit(None).cast("double"))
              .when(is_object, object_sum(raw))

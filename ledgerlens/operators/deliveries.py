@@ -62,8 +62,8 @@ def redelivery_changes(docs: DataFrame) -> DataFrame:
     # Cleaned under its place as name, each delivery counts as the only one of its file.
     fields = invoice_fields(with_parsed_body(placed.select(F.col("place").cast("string").alias("file_name"), "body")))
     place = F.col("file_name").cast("long").alias("place")
-    totals = fields.select(place, coerce_numeric(money_text(F.try_element_at("totals", F.lit("total_amount"))))
-                           .alias("total"))
+    total = money_text(F.try_element_at("totals", F.lit("total_amount")), F.array_contains("money_objects", "total_amount"))
+    totals = fields.select(place, coerce_numeric(total).alias("total"))
     content = (clean_invoice_lines(flatten_invoice_files(fields))
                .groupBy(place, F.struct(*LINE_CONTENT).alias("content")).agg(F.count(F.lit(1)).alias("n")))
     sizes = content.groupBy("place").agg(F.sum("n").alias("lines"))

@@ -3,7 +3,7 @@ projection or a generator over one file's row)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import money_text, parse_money
@@ -31,6 +31,7 @@ SECTION_COLUMNS = [
 ]
 SECTION_PREFIXES = [("vendor", "vendor_"), ("buyer", "buyer_"), ("totals", "totals_"),
                     ("bank_info", "bank_")]
+SECTION_NAMES = [section for section, _ in SECTION_PREFIXES]
 MONEY_TEXT_COLUMNS = ["totals_subtotal", "totals_discount", "totals_taxes", "totals_total_amount",
                       "quantity", "unit_price", "amount"]
 TOTAL_FIELDS = ["subtotal", "discount", "taxes", "total_amount"]
@@ -66,19 +67,26 @@ def explode_line_items(invoices: DataFrame) -> DataFrame:
         F.col("item.amount").alias("amount"))
 
 
+def _is_object(column: str) -> Column:
+    """Was the money value of a line's column a JSON object?"""
+    place = (F.lit(column.removeprefix("totals_")) if column.startswith("totals_")
+             else F.concat(F.col("line_pos").cast("string"), F.lit(f".{column}")))
+    return F.array_contains("money_objects", place)
+
+
 def flatten_invoice_files(invoices: DataFrame) -> DataFrame:
     """One row per line item with header and section fields repeated; money
     and quantities as cleaned text (see ``money_text``)."""
     exploded = invoices.select(
         "file_name", F.col("id").alias("invoice_id"), "invoice_number", "invoice_date",
         "due_date", *section_columns(invoices), "notes", "terms",
-        F.posexplode("line_items").alias("line_pos", "item"))
+        "money_objects", F.posexplode("line_items").alias("line_pos", "item"))
     flat = exploded.select(
         "*", F.col("item.id").alias("line_item_id"), F.col("item.description").alias("description"),
         F.col("item.quantity").alias("quantity"), F.col("item.unit_price").alias("unit_price"),
         F.col("item.amount").alias("amount")).drop("item")
     flat = flat.withColumn("line_pos", F.col("line_pos").cast("int"))
-    flat = flat.withColumns({c: money_text(c) for c in MONEY_TEXT_COLUMNS})
+    flat = flat.withColumns({c: money_text(c, _is_object(c)) for c in MONEY_TEXT_COLUMNS})
     return flat.select(*FLAT_COLUMNS)
 
 
@@ -95,13 +103,33 @@ def discover_section_keys(invoices: DataFrame) -> DataFrame:
             .select("section", "key", F.concat("_prefix", "key").alias("column_name"), "files"))
 
 
+def wide_lines(invoices: DataFrame) -> DataFrame:
+    """One row per line item with a column for every section key that occurs in a file
+    with lines, named as in ``discover_section_keys``, beside the header and item columns.
+
+    The keys are found in a pass of their own.  Names that differ only in case are
+    columns of their own, so the session must be case-sensitive."""
+    with_lines = invoices.where(F.size("line_items") > 0)
+    keys = discover_section_keys(with_lines).select("column_name", "section", "key").collect()
+    header = ["invoice_id", "invoice_number", "invoice_date", "due_date", "notes", "terms"]
+    item = ["description", "quantity", "unit_price", "amount"]
+    found = sorted((k["column_name"], k["section"], k["key"]) for k in keys)
+    exploded = with_lines.withColumnRenamed("id", "invoice_id").select(
+        "file_name", *header, *SECTION_NAMES, "money_objects", F.posexplode("line_items").alias("line_pos", "item"))
+    lines = exploded.withColumns({c: F.col("item")[c] for c in item} | {"line_item_id": F.col("item.id")})
+    return lines.select(
+        "file_name", F.col("line_pos").cast("int").alias("line_pos"), *header, "line_item_id", "description",
+        *[money_text(c, _is_object(c)).alias(c) for c in item[1:]],
+        *[F.try_element_at(F.col(section), F.lit(key)).alias(name) for name, section, key in found])
+
+
 def parse_money_fields(invoices: DataFrame) -> DataFrame:
     """One row per file (with totals) and total field: raw value, parsed
     number and the leftover text when it is not a number."""
     fields = F.array(*[F.struct(F.lit(f).alias("field"),
                                 F.try_element_at(F.col("totals"), F.lit(f)).alias("raw"))
                        for f in TOTAL_FIELDS])
-    rows = invoices.where(F.col("totals").isNotNull()).select("file_name", F.inline(fields))
-    parsed = rows.withColumn("_p", parse_money("raw"))
+    rows = invoices.where(F.col("totals").isNotNull()).select("file_name", "money_objects", F.inline(fields))
+    parsed = rows.withColumn("_p", parse_money("raw", F.array_contains("money_objects", F.col("field"))))
     return parsed.select("file_name", "field", "raw", F.col("_p.value").alias("value"),
                          F.col("_p.text").alias("text"))

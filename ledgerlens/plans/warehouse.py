@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.variants import accept_repeated_keys
 from ledgerlens.operators import audit as A
 from ledgerlens.operators import clean as C
 from ledgerlens.operators import flatten as FL
@@ -19,7 +20,7 @@ from ledgerlens.sources.reports import read_csv, write_csv
 from ledgerlens.sources.tables import read_table
 from ledgerlens.sources.warehouse_store import (BATCH_COLUMN, batch_writer, read_warehouse,
                                                 table_writer, write_warehouse_batch)
-from ledgerlens.session import work_path
+from ledgerlens.session import case_sensitive, work_path
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ def read_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per file whose latest delivery is a JSON object; logs how many
     files were skipped."""
     _log_skipped(_parsed(spark, tables_dir))
-    return _files(spark, tables_dir)
+    return _files(spark, tables_dir).select(*INV.INVOICE_FILE_COLUMNS)
 
 
 def invoice_read_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +93,24 @@ def parse_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.parse_money_fields(_files(spark, tables_dir))
 
 
+def wide_invoice_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the line table with a column for every section key in use under
+    ``out_dir``, and return how many lines have a value in each column.  Two keys may
+    differ only in case; read the table in a session from ``case_sensitive`` then."""
+    out_dir = out_dir or work_path(spark, "wide-lines")
+    strict = case_sensitive(spark)
+    accept_repeated_keys(strict)
+    parsed = _parsed(strict, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        FL.wide_lines(INV.invoice_fields(parsed.where(F.col("readable")))).write.mode("overwrite").parquet(out_dir)
+    finally:
+        parsed.unpersist()
+    wide = strict.read.parquet(out_dir)
+    numbered = wide.toDF(*[f"_{i}" for i in range(len(wide.columns))])
+    filled = numbered.agg(*[F.count(c) for c in numbered.columns]).first()
+    return spark.createDataFrame(list(zip(wide.columns, filled, strict=True)), "column_name string, filled long")
+
+
 def flatten_invoice_files(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Read the delivered files (explicit schema, unreadable ones skipped and

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.variants import parse_json
+from ledgerlens.functions.variants import is_object, parse_json
 
 ITEM_FIELDS = ["id", "description", "quantity", "unit_price", "amount"]
 ITEM_TYPE = "struct<" + ",".join(f"{f}:string" for f in ITEM_FIELDS) + ">"
@@ -26,6 +26,7 @@ WRITTEN_WITH_FRACTION = r"^DECIMAL\(([1-9]|1[0-8]),0\)$"
 
 INVOICE_FILE_COLUMNS = ["file_name", "id", "invoice_number", "invoice_date", "due_date",
                         "vendor", "buyer", "totals", "bank_info", "line_items", "notes", "terms"]
+MONEY_ITEM_FIELDS = ["quantity", "unit_price", "amount"]
 
 
 def latest_deliveries(docs: DataFrame) -> DataFrame:
@@ -97,9 +98,23 @@ def _item_text(body: Column):
     return text
 
 
+def _money_objects(totals: Column, items: Column) -> Column:
+    """Where the body has a JSON object as a money value: 'taxes' for a key of the
+    totals, '0.amount' for a field of a line item.  As text an object looks like a
+    string of the same characters, and only the object is a sum."""
+    def of_item(item: Column, pos: Column) -> Column:
+        return F.array_compact(F.array(*[
+            F.when(is_object(F.try_variant_get(item, f"$.{f}", "variant")),
+                   F.concat(pos.cast("string"), F.lit(f".{f}"))) for f in MONEY_ITEM_FIELDS]))
+    none = F.array().cast("array<string>")
+    return F.concat(F.coalesce(F.map_keys(F.map_filter(totals, lambda _, v: is_object(v))), none),
+                    F.coalesce(F.flatten(F.transform(items, of_item)), none))
+
+
 def invoice_fields(parsed: DataFrame) -> DataFrame:
     """Typed invoice columns from the parsed body: header scalars as text,
-    sections as maps of text, line items as structs of text."""
+    sections as maps of text, line items as structs of text; and ``money_objects``,
+    the money values that are JSON objects."""
     doc, body = F.col("doc"), F.col("body")
     cols = [F.col("file_name")]
     cols += [variant_text(F.try_variant_get(doc, f"$.{f}", "variant"), body,
@@ -109,8 +124,10 @@ def invoice_fields(parsed: DataFrame) -> DataFrame:
                                 _section_text(body, s)).alias(s)
              for s in SECTIONS]
     items = F.try_variant_get(doc, "$.line_items", "array<variant>")
-    cols += [F.transform(items, _item_text(body)).alias("line_items")]
-    return parsed.select(*cols).select(*INVOICE_FILE_COLUMNS)
+    totals = F.try_variant_get(doc, "$.totals", SECTION_VARIANT_TYPE)
+    cols += [F.transform(items, _item_text(body)).alias("line_items"),
+             _money_objects(totals, items).alias("money_objects")]
+    return parsed.select(*cols).select(*INVOICE_FILE_COLUMNS, "money_objects")
 
 
 def read_invoice_files(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerlens.functions.variants import accept_repeated_keys
+
 
 def stream_path(root: str, name: str) -> str:
     """A path a file stream can watch for table ``name`` under ``root``: the
@@ -21,6 +23,7 @@ def stream_path(root: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -32,13 +32,6 @@ NUM_COLUMNS = {"totals_subtotal", "totals_discount", "totals_taxes", "totals_tot
                "quantity", "unit_price", "amount"}
 
 
-def _strict_object(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _no_constants(name):
     raise ValueError(name)
 
@@ -47,7 +40,7 @@ def parse_object(body):
     if body is None or not re.match(r"[ \t\r\n]*\{", body):
         return None
     try:
-        doc = json.loads(body, object_pairs_hook=_strict_object, parse_constant=_no_constants)
+        doc = json.loads(body, parse_constant=_no_constants)
     except ValueError:
         return None
     return doc if isinstance(doc, dict) else None

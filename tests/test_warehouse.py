@@ -147,4 +147,4 @@ def test_values_read_as_text_the_way_a_json_reader_prints_them(spark):
     assert r.totals == {"subtotal": "17.0", "discount": "1.5", "taxes": '{"z":1.0,"y":2}',
                         "total_amount": "100.0", "currency": None}
     assert r.line_items[0].quantity == "3.0" and r.line_items[0].amount == "40"
-    assert r.line_items[1] is None
+    assert set(r.line_items[1]) == {None}  # an item that is no object has no fields
