@@ -22,9 +22,8 @@ from ledgerlens.plans import learning
 from ledgerlens.plans.warehouse import clean_invoice_lines, load_clean
 from ledgerlens.sources.model_store import load_bundle, save_bundle
 from ledgerlens.sources.reports import write_reports
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_if_exists, read_table
 from ledgerlens.sources.warehouse_store import read_warehouse
-from ledgerlens.streaming.common import read_if_exists
 
 log = logging.getLogger(__name__)
 
