@@ -115,27 +115,50 @@ def worker_model(name: str, build: Callable[[], Callable]) -> Callable:
     return _MODELS[name]
 
 
+def _answers(model: Callable, prompts: list[str], max_new_tokens: int) -> list[tuple[str | None, str | None]]:
+    """(response, error) per prompt from a model that takes lists.  A list that fails
+    is asked again prompt by prompt, so that only the bad ones are lost."""
+    try:
+        responses = list(model(prompts, max_new_tokens))
+        if len(responses) != len(prompts):
+            raise ValueError(f"{len(responses)} responses to {len(prompts)} prompts")
+        return [(r, None) for r in responses]
+    except Exception as exc:  # one bad prompt must not stop the batch
+        if len(prompts) == 1:
+            return [(None, f"{type(exc).__name__}: {exc}")]
+        return [answer for p in prompts for answer in _answers(model, [p], max_new_tokens)]
+
+
 def generate_text(df: DataFrame, prompt_col: str, model_factory: Callable[[], Callable],
-                  max_new_tokens: int = 1024, model_name: str | None = None) -> DataFrame:
+                  max_new_tokens: int = 1024, model_name: str | None = None,
+                  batch_size: int | None = None) -> DataFrame:
     """Add ``response`` and ``error`` from ``model_factory()(prompt,
     max_new_tokens)``, called with greedy decoding by the model.  The model is
     built once per Python worker; calls that give the same ``model_name`` share
-    it.  A failing row records its error."""
+    it.  A failing row records its error.
+
+    With ``batch_size`` the model takes a list of up to so many prompts and returns
+    as many responses.  Prompts of similar length go together, so that little of a
+    batch is padding."""
     name = model_name or uuid.uuid4().hex
 
     @pandas_udf("response string, error string")
     def generate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = worker_model(name, model_factory)
-        for prompts in batches:
-            responses, errors = [], []
-            for p in prompts:
-                try:
-                    responses.append(model(p, max_new_tokens))
-                    errors.append(None)
-                except Exception as exc:  # one bad prompt must not stop the batch
-                    responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"response": responses, "error": errors})
+        if batch_size is None:
+            def ask(prompts: list[str], most: int) -> list[str]:
+                return [model(p, most) for p in prompts]
+        else:
+            ask = model
+        for series in batches:
+            prompts = series.tolist()
+            by_length = sorted(range(len(prompts)), key=lambda i: len(prompts[i] or ""))
+            answers: list = [None] * len(prompts)
+            for start in range(0, len(prompts), batch_size or 1):
+                places = by_length[start:start + (batch_size or 1)]
+                for place, answer in zip(places, _answers(ask, [prompts[i] for i in places], max_new_tokens), strict=True):
+                    answers[place] = answer
+            yield pd.DataFrame(answers, columns=["response", "error"])
 
     out = df.withColumn("_g", generate(F.col(prompt_col)))
     return (out.withColumn("response", F.col("_g.response"))
@@ -192,11 +215,17 @@ def extract_invoices(records: DataFrame, model_factory: Callable[[], Callable],
     """Second pass over text records: blank texts are rejected before the
     model; the rest are prompted, answered, cleaned and conformed.  Every
     record ends with status ok, empty, model_error, no_json or parse_error."""
+    return extract_with(records, lambda df: generate_text(df, "prompt", model_factory, max_new_tokens), text_col)
+
+
+def extract_with(records: DataFrame, generate: Callable[[DataFrame], DataFrame],
+                 text_col: str = "raw_text") -> DataFrame:
+    """``extract_invoices`` with answers from ``generate``, which adds ``response`` and
+    ``error`` to the records with their ``prompt``."""
     checked = drop_blank_text(records, text_col)
     ready = checked.where(F.col("status") == "ready").drop("status")
     prompted = ready.withColumn("prompt", render_prompt(text_col, SECOND_PASS_HEAD, SECOND_PASS_TAIL))
-    answered = conform_model_outputs(generate_text(prompted, "prompt", model_factory,
-                                                   max_new_tokens))
+    answered = conform_model_outputs(generate(prompted))
     answered = answered.withColumn(
         "status", F.when(F.col("error").isNotNull(), F.lit("model_error")).otherwise(F.col("status")))
     answered = (answered.withColumn("matched_keys", matched_keys("span"))

@@ -8,6 +8,7 @@ is bounded by the number of buckets (so broadcasting it is safe at any scale).
 
 * ``hash_rank``       uniform, seed-reproducible order (sampling, splits); the
                       hash prefix is the bucket, so buckets are balanced.
+* ``split_by_hash``   the first k rows of that order, without ranking the rest.
 * ``rank_by_number``  ascending order of a numeric column; buckets come from
                       approximate quantiles collected once to the driver.
 * ``sequence_keys``   ascending order of any sortable columns; Spark's range
@@ -87,8 +88,7 @@ def hash_rank(df: DataFrame, key_cols: Sequence[str], seed: int | str,
 
     The order depends only on the seed and the key values, never on
     partitioning or input order."""
-    h = seeded_hash(seed, *key_cols)
-    hashed = (df.withColumn("_h", h)
+    hashed = (df.withColumn("_h", F.coalesce(seeded_hash(seed, *key_cols), F.lit("g")))  # null keys last
               .withColumn("_hb", F.substring("_h", 1, HASH_BUCKET_HEX_DIGITS)))
     ranked = bucket_positions(hashed, "_hb", ["_h", *key_cols], pos_col=rank_col)
     return ranked.drop("_h", "_hb")
@@ -176,9 +176,19 @@ def sequence_keys_counted(df: DataFrame, order_cols: Sequence[str], key_col: str
     return keyed, total
 
 
-def take_exact(df: DataFrame, key_cols: Sequence[str], seed: int | str, size: Column,
-               rank_col: str = "rank") -> DataFrame:
-    """The rows whose seeded hash rank is at most ``size`` (a scalar Column,
-    for instance a scalar subquery over ``df``)."""
-    ranked = hash_rank(df, key_cols, seed, rank_col)
-    return ranked.where(F.col(rank_col) <= size)
+def split_by_hash(df: DataFrame, key_cols: Sequence[str], seed: int | str, size: Column, flag: str) -> DataFrame:
+    """Add ``flag``: is the row among the first ``size`` (a scalar Column) in the order
+    of ``hash_rank``?
+
+    Rows are counted per stretch of the hash order; only the stretch in which the last
+    chosen row lies, one in 4096, is sorted.  The others are chosen or not as a whole."""
+    hashed = (df.withColumn("_h", F.coalesce(seeded_hash(seed, *key_cols), F.lit("g")))
+              .withColumn("_hb", F.substring("_h", 1, HASH_BUCKET_HEX_DIGITS)))
+    counts = _offsets(hashed.groupBy("_hb").agg(F.count(F.lit(1)).alias("_n")), "_hb", ["_n"])
+    last = counts.where(F.col("_n_before") < size).agg(F.max(F.struct("_hb", "_n_before")).alias("_last"))
+    edge = F.coalesce(last.select("_last._hb").scalar(), F.lit(""))
+    wanted = size - last.select("_last._n_before").scalar()
+    place = F.row_number().over(Window.partitionBy("_hb").orderBy("_h", *key_cols))
+    whole = hashed.where(F.col("_hb") != edge).withColumn(flag, F.col("_hb") < edge)
+    cut = hashed.where(F.col("_hb") == edge).withColumn(flag, place <= wanted)
+    return whole.unionByName(cut).drop("_h", "_hb")

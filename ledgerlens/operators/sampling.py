@@ -1,6 +1,6 @@
 """Document listing, exact-size sampling, naming and format assignment.
 
-Exact sizes come from a seeded-hash rank (``hash_rank``): the draw depends on
+Exact sizes come from a seeded hash order (``split_by_hash``): the draw depends on
 the seed and the row key only, never on partitioning, and a larger fraction's
 sample contains a smaller one's.  Sizes are scalar subqueries over the input,
 so nothing is collected.
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import file_stem, last_path_segment
-from ledgerlens.operators.ranking import hash_rank, rank_by_number, times_fraction
+from ledgerlens.operators.ranking import hash_rank, rank_by_number, split_by_hash, times_fraction
 
 DOCUMENT_FORMATS = ["png", "pdf"]
 
@@ -48,8 +48,8 @@ def sample_exact(df: DataFrame, key: str = "image_id", fraction: float = 0.01, m
                  seed: int = 42) -> DataFrame:
     """Exactly min(n, max(min_rows, floor(n * fraction))) rows, uniformly,
     without replacement; ``_rank`` is the row's place in the seeded order."""
-    size = sample_size(df.select(key), fraction, min_rows)
-    return hash_rank(df, [key], seed, "_rank").where(F.col("_rank") <= size)
+    drawn = split_by_hash(df, [key], seed, sample_size(df.select(key), fraction, min_rows), "_drawn")
+    return hash_rank(drawn.where("_drawn").drop("_drawn"), [key], seed, "_rank")
 
 
 def name_documents(df: DataFrame, prefix: str = "", order_col: str = "image_id",
@@ -63,9 +63,8 @@ def name_documents(df: DataFrame, prefix: str = "", order_col: str = "image_id",
 def split_formats(df: DataFrame, key: str = "image_id", seed: int = 42) -> DataFrame:
     """Exactly floor(n/2) rows get 'pdf', the rest 'png', by seeded hash."""
     half = df.select(key).agg(F.floor(F.count(F.lit(1)) / 2)).scalar()
-    ranked = hash_rank(df, [key], f"{seed}:format", "_r")
-    return ranked.withColumn("format", F.when(F.col("_r") <= half, F.lit("pdf"))
-                             .otherwise(F.lit("png"))).drop("_r")
+    halved = split_by_hash(df, [key], f"{seed}:format", half, "_pdf")
+    return halved.withColumn("format", F.when(F.col("_pdf"), "pdf").otherwise("png")).drop("_pdf")
 
 
 def sample_source_documents(images: DataFrame, split: str = "train", fraction: float = 0.01,

@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import json_output_name
 from ledgerlens.operators import extraction as X
 from ledgerlens.operators import sampling as S
+from ledgerlens.operators.clean import clean_invoice_lines
+from ledgerlens.operators.flatten import flatten_invoice_files
 from ledgerlens.plans import learning
-from ledgerlens.plans.warehouse import clean_invoice_lines, load_clean
+from ledgerlens.plans.warehouse import load_clean
+from ledgerlens.sources.invoices import invoice_fields, with_parsed_body
 from ledgerlens.sources.model_store import load_bundle, save_bundle
 from ledgerlens.sources.reports import write_reports
 from ledgerlens.sources.tables import read_if_exists, read_table
+from ledgerlens.sources.text_records import write_json_records
 from ledgerlens.sources.warehouse_store import read_warehouse
 
 log = logging.getLogger(__name__)
@@ -40,13 +44,16 @@ def _mark(spark: SparkSession, out_dir: str, stage: str, rows: int) -> None:
 
 
 def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
-              recognizers: dict[str, Callable[[bytes], str]], model_factory: Callable[[], Callable],
+              recognizers: dict[str, Callable[[bytes], str]], generate: Callable[[DataFrame, str], DataFrame],
               seed: int = 42) -> DataFrame:
-    """Run (or resume) every stage; one row per stage with the rows it wrote
-    and whether this run executed or skipped it.
-
-    Every PNG or PDF document of the listing is read by the recogniser of its
-    format, and its text goes through both passes of the language model."""
+    """Run (or resume) every stage; one row per document: was an invoice extracted, how
+    many lines it has, and the key of its invoice in the warehouse.
+
+    Of documents that share a stem the copy counts whose output survives.  It is read by
+    the recogniser of its format, and its text goes through both passes of the language
+    model: ``generate(prompts, pass)`` adds ``response`` and ``error`` to a table with
+    ``file_name`` and ``prompt``, for the passes first_pass and second_pass.  The
+    invoices found are all that the warehouse is loaded with."""
     out_dir = out_dir.rstrip("/")
     ran = {}
 
@@ -61,6 +68,8 @@ def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
 
     def text() -> int:
         docs = S.list_documents(read_table(spark, tables_dir, "scan_images"))
+        copies = S.survivors(docs.withColumn("_src", (F.col("origin") == "remote").cast("int")))
+        docs = docs.join(copies.select(F.col("survivor_image_id").alias("image_id")), "image_id", "left_semi")
         X.extract_text(docs, recognizers).select("image_id", "file_name", "format", "text", "error") \
             .write.mode("overwrite").parquet(f"{out_dir}/text")
         return spark.read.parquet(f"{out_dir}/text").count()
@@ -69,20 +78,34 @@ def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
         read = spark.read.parquet(f"{out_dir}/text").where(F.col("error").isNull())
         prompted = read.select("image_id", json_output_name("file_name").alias("file_name"),
                                X.render_prompt("text", X.FIRST_PASS_HEAD, X.FIRST_PASS_TAIL).alias("prompt"))
-        answered = X.generate_text(prompted, "prompt", model_factory)
+        answered = generate(prompted, "first_pass")
         answered.select("image_id", "file_name", F.col("response").alias("raw_text"), F.col("error").alias("first_error")) \
             .write.mode("overwrite").parquet(f"{out_dir}/raw_texts")
         return spark.read.parquet(f"{out_dir}/raw_texts").count()
 
     def second_pass() -> int:
         records = spark.read.parquet(f"{out_dir}/raw_texts")
-        X.extract_invoices(records, model_factory).write.mode("overwrite").parquet(f"{out_dir}/invoices")
+        X.extract_with(records, lambda df: generate(df, "second_pass")).write.mode("overwrite").parquet(f"{out_dir}/invoices")
         return spark.read.parquet(f"{out_dir}/invoices").count()
 
     def warehouse() -> int:
-        clean = clean_invoice_lines(spark, tables_dir, f"{out_dir}/clean_lines")
-        tables = load_clean(spark, clean,
-                            f"{out_dir}/warehouse")
+        answers = spark.read.parquet(f"{out_dir}/invoices")
+        found = answers.where("status = 'ok'")
+        write_json_records(found.select("file_name", "invoice.*"), f"{out_dir}/conformed")
+        (answers.where("status <> 'ok'").select("file_name", "status", F.col("raw_name").alias("out_name"), "cleaned", "error")
+         .write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/quarantine"))
+        # The objects as the model wrote them, so that numbers stay numbers.
+        files = invoice_fields(with_parsed_body(found.select("file_name", F.col("span").alias("body"))))
+        clean_invoice_lines(flatten_invoice_files(files)).write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
+        tables = load_clean(spark, spark.read.parquet(f"{out_dir}/clean_lines"), f"{out_dir}/warehouse")
+        keys = tables["line_keys"].groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("lines"), F.min("invoice_id").alias("invoice_id"))
+        documents = spark.read.parquet(f"{out_dir}/text").select(json_output_name("file_name").alias("file_name"))
+        (documents.join(found.select("file_name", F.lit(True).alias("extracted")), "file_name", "left")
+         .join(keys, "file_name", "left")
+         .select("file_name", F.coalesce("extracted", F.lit(False)).alias("extracted"),
+                 F.coalesce("lines", F.lit(0)).alias("lines"), "invoice_id")
+         .write.mode("overwrite").parquet(f"{out_dir}/documents"))
         return tables["line_items"].count()
 
     def audit() -> int:
@@ -109,6 +132,5 @@ def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
     for name, work in zip(STAGES, [text, first_pass, second_pass, warehouse, audit, model, evaluation]):
         stage(name, work)
 
-    marks = spark.read.parquet(*[f"{out_dir}/_stages/{s}" for s in STAGES])
-    status = spark.createDataFrame([(s, ran[s]) for s in STAGES], "stage string, run string")
-    return status.join(marks, "stage", "left").select("stage", "run", "rows")
+    log.info("batch: %s", ran)
+    return spark.read.parquet(f"{out_dir}/documents")

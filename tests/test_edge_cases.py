@@ -7,6 +7,7 @@ import math
 import os
 import re
 import time
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,17 +78,57 @@ def test_model_is_built_once_per_worker(spark, tmp_path):
     assert len(os.listdir(folder)) == len(workers) < 40
 
 
-def test_batch_reads_every_document_resumes_and_leaves_a_model_to_score_with(spark, small, tmp_path, monkeypatch):
+def test_prompts_go_to_the_model_in_batches_of_similar_length(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def build():
+        def answer(prompts: list[str], most: int) -> list[str]:
+            with open(f"{folder}/{time.time_ns()}", "w") as file:
+                file.write(" ".join(str(len(p)) for p in prompts))
+            if any("bad" in p for p in prompts):
+                raise ValueError("made up for the test")
+            return [p.upper() for p in prompts]
+        return answer
+
+    prompts = ["x" * (i % 10 + 1) for i in range(40)] + ["bad"]
+    df = spark.createDataFrame([(p,) for p in prompts], "prompt string").coalesce(1)
+    found = X.generate_text(df, "prompt", build, batch_size=10).collect()
+    assert [r["response"] for r in found] == [p.upper() for p in prompts[:-1]] + [None]
+    assert [r["error"] for r in found] == [None] * 40 + ["ValueError: made up for the test"]
+    calls = [open(f"{folder}/{name}").read().split() for name in sorted(os.listdir(folder))]
+    batches = [c for c in calls if len(c) > 1]
+    assert len(batches) == 4 and len(calls) - len(batches) == 1 + 10  # the last prompt, and a failed batch one by one
+    assert all(int(c[-1]) - int(c[0]) <= 3 for c in batches)
+
+
+def test_batch_carries_every_document_to_the_warehouse_and_resumes(spark, small, tmp_path, monkeypatch):
+    # Made-up answers: every third document has no invoice, the others two lines and a number of their own.
+    number = F.crc32(F.col("file_name"))
+    item = '{"description": "paper", "quantity": 1, "unit_price": 2, "amount": 2}'
+    body = F.concat(F.lit('{"invoice_number": "'), number, F.lit('", "totals": {"subtotal": 4, "discount": 0, "taxes": 0, "total_amount": '),
+                    number % 2 + 3, F.lit('}, "line_items": [' + item + ", " + item + "]}"))
+
+    def generate(prompts, step):
+        answer = F.when(number % 3 == 0, "no invoice here").otherwise(body)
+        return prompts.withColumn("response", answer if step == "second_pass" else F.lit("text")) \
+                      .withColumn("error", F.lit(None).cast("string"))
+
     def run():
-        readers = {f: lambda data: "invoice no. 7 of an invented vendor" for f in ("png", "pdf")}
-        model = lambda: lambda prompt, most: '{"invoice_number": "7"}'
-        return {r["stage"]: (r["run"], r["rows"]) for r in run_batch(spark, small, f"{tmp_path}/batch", readers, model).collect()}
+        readers = {f: lambda data: "an invented page" for f in ("png", "pdf")}
+        return {r["file_name"]: (r["extracted"], r["lines"], r["invoice_id"])
+                for r in run_batch(spark, small, f"{tmp_path}/batch", readers, generate).collect()}
 
-    listed = S.list_documents(spark.read.parquet(f"{small}/scan_images.parquet")).count()
     first = run()
-    assert [first[s] for s in STAGES[:3]] == [("ran", listed)] * 3
-    assert spark.read.parquet(f"{tmp_path}/batch/invoices").where("status = 'ok'").count() == listed
-    assert {how for how, _ in run().values()} == {"skipped"}
+    stems = {r["stem"] for r in documents.union_sources(spark, small).collect()}
+    assert first.keys() == {f"{stem}.json" for stem in stems}
+    for name, (extracted, lines, invoice) in first.items():
+        found = zlib.crc32(name.encode()) % 3 != 0
+        assert (extracted, lines, invoice is not None) == (found, 2 * found, found)
+    stored = spark.read.parquet(f"{tmp_path}/batch/warehouse/line_items")
+    assert stored.count() == sum(lines for _, lines, _ in first.values())
+    written = {s: os.path.getmtime(f"{tmp_path}/batch/_stages/{s}") for s in STAGES}
+    assert run() == first
+    assert {s: os.path.getmtime(f"{tmp_path}/batch/_stages/{s}") for s in STAGES} == written
 
     def no_training(*_):
         raise AssertionError("a saved model is there")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ranking as R
@@ -123,3 +124,12 @@ def test_exact_fraction_products(spark):
     files = df.withColumn("total_amount", F.lit(1.0))
     from ledgerlens.operators.audit import choose_corrections
     assert choose_corrections(files.select("file_name"), 0.6, 42).count() == 9
+
+
+@pytest.mark.parametrize("size", [0, 1, 7, 4999, 6000, 9000])
+def test_the_first_rows_by_hash_are_those_of_the_full_ranking(spark, size):
+    df = spark.range(6000).select((F.col("id") % 5000).alias("k")).repartition(5)  # some keys twice
+    split = R.split_by_hash(df, ["k"], 7, F.lit(size), "first").collect()
+    assert len(split) == 6000 and sum(r["first"] for r in split) == min(size, 6000)
+    ranked = R.hash_rank(df, ["k"], 7).where(F.col("rank") <= size).collect()
+    assert sorted(r["k"] for r in split if r["first"]) == sorted(r["k"] for r in ranked)
