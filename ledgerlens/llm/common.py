@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 WORD_GAP = r"[\x20\x09-\x0D]+"  # ASCII white space; words are what lies between
 BLANKS = " \t\n\x0b\x0c\r"  # the same characters
-PART_BYTES = 8 << 20  # texts handled together; a longer text is a part of its own
+PART_BYTES = 4 << 20  # texts handled together; a longer text is a part of its own
 NO_ID = -(1 << 63)  # stands for a null doc_id wherever documents are ordered: before all others
 
 
