@@ -24,25 +24,18 @@ from ledgerlens.functions.text import col_of, has_visible_char, json_output_name
 from ledgerlens.functions.variants import parse_json
 
 # The invoice template the second pass asks for and conforms to.
-TEMPLATE_SECTIONS = {
-    "vendor": ["name", "address"],
-    "buyer": ["name", "address", "email", "phone", "website"],
-    "totals": ["subtotal", "discount", "taxes", "total_amount"],
-    "bank_info": ["name", "address", "city", "state", "zip", "country"],
+TEMPLATE = {
+    "invoice_number": "",
+    "invoice_date": "",
+    "due_date": "",
+    "vendor": {"name": "", "address": ""},
+    "buyer": {"name": "", "address": "", "email": "", "phone": "", "website": ""},
+    "line_items": [],
+    "totals": {"subtotal": "", "discount": "", "taxes": "", "total_amount": ""},
+    "bank_info": {"name": "", "address": "", "city": "", "state": "", "zip": "", "country": ""},
+    "notes": "",
+    "terms": "",
 }
-TEMPLATE_KEYS = ["invoice_number", "invoice_date", "due_date", "vendor", "buyer", "line_items",
-                 "totals", "bank_info", "notes", "terms"]
-
-
-def empty_template() -> dict:
-    out: dict = {"invoice_number": "", "invoice_date": "", "due_date": ""}
-    for section, keys in TEMPLATE_SECTIONS.items():
-        if section == "totals":
-            out["line_items"] = []
-        out[section] = {k: "" for k in keys}
-    out["notes"] = ""
-    out["terms"] = ""
-    return out
 
 
 FIRST_PASS_HEAD = (
@@ -56,7 +49,7 @@ SECOND_PASS_HEAD = (
     "invoice_date, due_date, vendor, buyer, line_items, totals, bank_info, notes and terms. "
     "Leave a field as an empty string when the text does not give it.\n\nInvoice text:\n")
 SECOND_PASS_TAIL = ("\n\nFill in this template and answer with the JSON only:\n"
-                    + json.dumps(empty_template(), indent=2) + "\n")
+                    + json.dumps(TEMPLATE, indent=2) + "\n")
 
 
 # ------------------------------------------------------------- recognition
@@ -192,21 +185,21 @@ def conform_invoice(span: Column | str) -> Column:
     def text(path: str) -> Column:
         return F.coalesce(F.try_variant_get(doc, path, "string"), F.lit(""))
 
-    fields = [text(f"$.{k}").alias(k) for k in ("invoice_number", "invoice_date", "due_date")]
-    for section, keys in TEMPLATE_SECTIONS.items():
-        if section == "totals":
-            items = F.try_variant_get(doc, "$.line_items", "array<string>")
-            fields.append(F.coalesce(items, F.array().cast("array<string>")).alias("line_items"))
-        fields.append(F.struct(*[text(f"$.{section}.{k}").alias(k) for k in keys]).alias(section))
-    fields += [text("$.notes").alias("notes"), text("$.terms").alias("terms")]
-    return F.struct(*fields)
+    def field(key: str, empty: str | list | dict) -> Column:
+        if isinstance(empty, dict):
+            return F.struct(*[text(f"$.{key}.{k}").alias(k) for k in empty])
+        if isinstance(empty, list):
+            return F.coalesce(F.try_variant_get(doc, f"$.{key}", "array<string>"), F.array().cast("array<string>"))
+        return text(f"$.{key}")
+
+    return F.struct(*[field(key, empty).alias(key) for key, empty in TEMPLATE.items()])
 
 
 def matched_keys(span: Column | str) -> Column:
     """How many template keys the object carries at its top level (0 flags an
     inner object picked from deeper output)."""
     keys = F.json_object_keys(col_of(span))
-    template = F.array(*[F.lit(k) for k in TEMPLATE_KEYS])
+    template = F.array(*[F.lit(k) for k in TEMPLATE])
     return F.coalesce(F.size(F.array_intersect(keys, template)), F.lit(0))
 
 
