@@ -10,22 +10,28 @@ class times its own share of the class, by its count over all documents.  The
 counts stay a Spark table, as long as the corpus has words.  Training covers all
 documents too: every task trains a copy of the network on each token of its
 share, masked once, and Spark averages the copies weighted by the tokens they saw.
+
+Texts are split into words once.  What is kept of them, in the shared checkpoint
+folder, is one row per part of a few megabytes of text: its distinct words, as
+64-bit hashes, and the number of the word at each place.  Counting, training and
+scoring all read those rows.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
-from ledgerlens.llm.common import map_batches, texts, utf8
-from ledgerlens.session import materialize
+from ledgerlens.llm.common import parts, texts, utf8
+from ledgerlens.llm.word_buffers import split_words
+from ledgerlens.session import materialize, stored
 
 FREQUENT = 192  # words with a token of their own
 ENDINGS = 64  # tokens shared by all other words, by their last letters
@@ -33,7 +39,8 @@ TOKENS = FREQUENT + ENDINGS
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 24
 BATCH = 1024
-SUM_AT_ONCE = 1 << 21  # occurrences whose shares are added up together
+PARTS = ("part long, doc_ids array<long>, lengths array<long>, words array<long>, endings array<int>, "
+         "times array<int>, places array<int>")
 
 
 @dataclass
@@ -85,54 +92,40 @@ class Network:
             self.before[k, side[first]] -= np.add.reduceat(back[order], first)
 
 
-def ending(word: bytes) -> int:
-    return xxh32_intdigest(word[-3:]) % ENDINGS
-
-
-def numbered_words(column: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct lower-cased words of all texts, the number of each occurrence's
-    word among them, and the texts' lengths in words."""
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    found = [np.fromiter(map(numbers.__getitem__, text.lower().split()), np.int32) for text in column]
-    return list(numbers), np.concatenate([np.zeros(0, np.int32), *found]), np.array([len(f) for f in found], np.int64)
-
-
-class TokenIds(dict):
-    """Token by word; rare words get that of their last letters."""
+def number_words(docs: DataFrame) -> DataFrame:
+    """All texts as numbers, one row per part of them.
 
-    def __init__(self, frequent: list[bytes]) -> None:
-        super().__init__(zip(frequent, range(FREQUENT)))
-
-    def __missing__(self, word: bytes) -> int:
-        return FREQUENT + ending(word)
-
-    def encode(self, column: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' tokens with edges (two of TOKENS) around them, and the texts' lengths."""
-        words, numbers, lengths = numbered_words(column)
-        tokens = np.full(len(numbers) + 2 * len(lengths) + 2, TOKENS, np.int32)
-        places = np.arange(len(numbers)) + np.repeat(2 * np.arange(1, len(lengths) + 1), lengths)
-        tokens[places] = np.fromiter(map(self.__getitem__, words), np.int32, len(words))[numbers]
-        return tokens, lengths
-
-
-def _sides(tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return np.stack([tokens[places + k] for k in OFFSETS], axis=1)
+    part      the row number of its first document
+    doc_ids, lengths   its documents and their lengths in words
+    words     its distinct lower-cased words, hashed
+    endings   their classes, were they rare: a hash of their last three letters
+    times     how often each occurs in the part
+    places    the position in ``words`` of the word at each place, text after text"""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                buffer = split_words([text.lower() for text in utf8(part["text"])])
+                places, words = buffer.codes()
+                tails = pc.binary_slice(words, -3).dictionary_encode()
+                classes = np.array([xxh32_intdigest(tail) % ENDINGS for tail in tails.dictionary.to_pylist()], np.int32)
+                hashes = np.fromiter(map(xxh64_intdigest, words.to_pylist()), np.uint64, len(words)).view(np.int64)
+                columns = [part["doc_id"], np.bincount(buffer.text, minlength=len(part)), hashes,
+                           classes[tails.indices.to_numpy()],
+                           np.bincount(places, minlength=len(words)).astype(np.int32), places.astype(np.int32)]
+                yield pa.record_batch([part["row"][:1], *[pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for c in columns]],
+                                      ["part", "doc_ids", "lengths", "words", "endings", "times", "places"])
 
+    return stored(texts(docs, row=F.monotonically_increasing_id()).mapInArrow(run, PARTS), "numbered-words")
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Every lower-cased word of all documents: word, ending (its class, were it rare) and n."""
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = Counter(word for text in utf8(batch["text"]) for word in text.lower().split())
-        return pa.record_batch([pa.array(list(counts), pa.binary()), pa.array(map(ending, counts), pa.int32()),
-                                pa.array(list(counts.values()), pa.int64())], ["word", "ending", "n"])
 
-    return materialize(map_batches(texts(docs), count, "word binary, ending int, n long")
-                       .groupBy("word", "ending").agg(F.sum("n").alias("n")))
+def count_words(numbered: DataFrame) -> DataFrame:
+    """Every word of all documents: word, ending and n."""
+    each = numbered.select(F.inline(F.arrays_zip("words", "endings", "times")).alias("word", "ending", "n"))
+    return materialize(each.groupBy("word", "ending").agg(F.sum("n").alias("n")))
 
 
-def vocabulary(counts: DataFrame, n: int = FREQUENT) -> tuple[list[bytes], np.ndarray]:
-    """The ``n`` most frequent words, ties by bytes, and how often words of each
+def vocabulary(counts: DataFrame, n: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` most frequent words, ties by hash, and how often words of each
     class occur that are not among them."""
     top = counts.orderBy(F.desc("n"), "word").limit(n).collect()
     sizes = np.zeros(ENDINGS, np.int64)
@@ -140,106 +133,98 @@ def vocabulary(counts: DataFrame, n: int = FREQUENT) -> tuple[list[bytes], np.nd
         sizes[r["ending"]] = r["n"]
     for r in top:
         sizes[r["ending"]] -= r["n"]
-    return [bytes(r["word"]) for r in top], sizes
-
-
-def rare_word_logs(docs: DataFrame, frequent: list[bytes], counts: DataFrame) -> DataFrame:
-    """Per ``row`` of ``docs`` the summed logarithms of its rare words' counts
-    (log_likelihood), in parts.
-
-    Each batch sends a word once, with the places of its occurrences, so no word
-    makes more rows than there are batches.  Words that occur once add nothing."""
-    def gather(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, numbers, lengths = numbered_words(utf8(batch["text"]))
-        known = set(frequent)
-        rare = np.array([word not in known for word in words], bool)
-        chosen = np.flatnonzero(rare[numbers])
-        chosen = chosen[np.argsort(numbers[chosen], kind="stable")]
-        rows = batch["row"].to_numpy()
-        first = int(rows[0]) if len(rows) else 0
-        places = np.repeat((rows - first).astype(np.int32), lengths)[chosen]
-        stops = np.cumsum(np.bincount(numbers[chosen], minlength=len(words))[rare])
-        return pa.record_batch([pa.array([w for w, r in zip(words, rare.tolist()) if r], pa.binary()),
-                                pa.array(np.full(len(stops), first, np.int64)),
-                                pa.ListArray.from_arrays(pa.array(np.r_[0, stops], pa.int32()), pa.array(places))],
-                               ["word", "first", "places"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sums() -> pa.RecordBatch:
-            rows, which = np.unique(np.concatenate([r for r, _ in held]), return_inverse=True)
-            return pa.record_batch([pa.array(rows), pa.array(np.bincount(which, np.concatenate([n for _, n in held])))],
-                                   ["row", "log_likelihood"])
-
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            times = batch["places"].value_lengths().to_numpy()
-            held.append((np.repeat(batch["first"].to_numpy(), times) + batch["places"].flatten().to_numpy(),
-                         np.repeat(np.log(batch["n"].to_numpy()), times)))
-            if sum(len(r) for r, _ in held) >= SUM_AT_ONCE:
-                yield sums()
-                held.clear()
-        if held:
-            yield sums()
+    return np.array([r["word"] for r in top], np.int64), sizes
+
+
+class Part:
+    """One row of ``number_words`` as the network reads it.
+
+    ``tokens`` has two of TOKENS, the edge of a text, around every text;
+    ``places`` are the places of the words among them."""
 
-    found = map_batches(docs.select("row", "text"), gather, "word binary, first long, places array<int>")
-    return (found.join(counts.where("n > 1").select("word", "n"), "word").select("first", "places", "n")
-            .mapInArrow(add_up, "row long, log_likelihood double"))
+    def __init__(self, batch: pa.RecordBatch, row: int, frequent: np.ndarray) -> None:
+        def values(name: str) -> np.ndarray:
+            return batch[name][row].values.to_numpy()
 
+        words, self.lengths, self.numbers = values("words"), values("lengths"), values("places")
+        order = np.argsort(frequent)
+        near = order[np.minimum(np.searchsorted(frequent, words, sorter=order), len(frequent) - 1)]
+        token = np.where(frequent[near] == words, near, FREQUENT + values("endings")).astype(np.int16)
+        self.places = np.arange(len(self.numbers)) + np.repeat(2 * np.arange(1, len(self.lengths) + 1), self.lengths)
+        self.tokens = np.full(len(self.numbers) + 2 * len(self.lengths) + 2, TOKENS, np.int16)
+        self.tokens[self.places] = token[self.numbers]
 
-def train(docs: DataFrame, frequent: list[bytes], start: Network, rate: float = 2.0, seed: int = 42) -> Network:
+    def around(self, places: np.ndarray) -> np.ndarray:
+        """The tokens on both sides, one row per place."""
+        return np.stack([self.tokens[places + k] for k in OFFSETS], axis=1)
+
+
+def train(numbered: DataFrame, frequent: np.ndarray, start: Network, rate: float = 2.0, seed: int = 42) -> Network:
     """One pass over all documents, in which every token is a target once; the
-    order is drawn per batch."""
+    order is drawn per part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, network, seen = TokenIds(frequent), Network.of(start.flat()), 0
+        network, seen = Network.of(start.flat()), 0
         rng = np.random.default_rng(seed)
         for batch in batches:
-            tokens, _ = ids.encode(utf8(batch["text"]))
-            places = np.flatnonzero(tokens != TOKENS)
-            rng.shuffle(places)
-            for at in range(0, len(places), BATCH):
-                chosen = places[at:at + BATCH]
-                network.learn(_sides(tokens, chosen), tokens[chosen], rate)
-            seen += len(places)
+            for row in range(len(batch)):
+                part = Part(batch, row, frequent)
+                places = rng.permutation(part.places)
+                for at in range(0, len(places), BATCH):
+                    chosen = places[at:at + BATCH]
+                    network.learn(part.around(chosen), part.tokens[chosen], rate)
+                seen += len(places)
         if seen:
             yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([network.flat()], pa.list_(pa.float32()))],
                                   ["seen", "weights"])
 
-    copies = texts(docs).mapInArrow(run, "seen long, weights array<float>")
+    copies = numbered.select("lengths", "words", "endings", "places").mapInArrow(run, "seen long, weights array<float>")
     averaged = (copies.select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
                 .agg((F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")).alias("weight")))
     weights = {r["place"]: r["weight"] for r in averaged.collect()}
     return Network.of(np.array([weights[i] for i in range(len(weights))])) if weights else start
 
 
+def with_counts(numbered: DataFrame, counts: DataFrame) -> DataFrame:
+    """``numbered`` with the counts over all documents of each part's words: ``known``,
+    a list of positions in ``words`` and n.  Words that occur once are left out."""
+    each = numbered.select("part", F.posexplode("words").alias("at", "word"))
+    known = (each.join(counts.where("n > 1").select("word", "n"), "word")
+             .groupBy("part").agg(F.collect_list(F.struct("at", "n")).alias("known")))
+    return numbered.select("part", "doc_ids", "lengths", "words", "endings", "places").join(known, "part", "left")
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_tokens, log_likelihood (summed over its tokens, 0
     for a text without words) and mean_log_likelihood (null for those).
 
     Null texts are empty.  Words are lower-cased and cut at white space."""
-    counts = count_words(docs)
+    numbered = number_words(docs)
+    counts = count_words(numbered)
     frequent, sizes = vocabulary(counts)
-    weights = docs.sparkSession.sparkContext.broadcast(train(docs, frequent, Network.fresh()).flat())
+    weights = docs.sparkSession.sparkContext.broadcast(train(numbered, frequent, Network.fresh()).flat())
     class_logs = np.r_[np.zeros(FREQUENT), np.log(np.maximum(sizes, 1))]
 
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        network, ids = Network.of(weights.value), TokenIds(frequent)
-        tokens, lengths = ids.encode(utf8(batch["text"]))
-        places = np.flatnonzero(tokens != TOKENS)
-        found = np.zeros(len(places) + 1)
-        for at in range(0, len(places), BATCH):
-            chosen = places[at:at + BATCH]
-            _, odds = network.predict(_sides(tokens, chosen))
-            likely = odds[np.arange(len(chosen)), tokens[chosen]].astype(np.float64)
-            found[at + 1:at + 1 + len(chosen)] = np.log(np.maximum(likely, 1e-30)) - class_logs[tokens[chosen]]
-        ends = np.cumsum(lengths)
-        sums = np.cumsum(found)
-        return pa.record_batch([batch["row"], batch["doc_id"], pa.array(lengths), pa.array(sums[ends] - sums[ends - lengths])],
-                               ["row", "doc_id", "n_tokens", "log_likelihood"])
-
-    rows = texts(docs, row=F.monotonically_increasing_id())
-    scored = map_batches(rows, score, "row long, doc_id long, n_tokens long, log_likelihood double")
-    return (scored.unionByName(rare_word_logs(rows, frequent, counts), allowMissingColumns=True)
-            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-                                F.sum("log_likelihood").alias("log_likelihood"))
-            .select("doc_id", "n_tokens", "log_likelihood",
-                    (F.col("log_likelihood") / F.nullif("n_tokens", F.lit(0))).alias("mean_log_likelihood")))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = Network.of(weights.value)
+        for batch in batches:
+            for row in range(len(batch)):
+                part = Part(batch, row, frequent)
+                own = np.zeros(len(batch["words"][row]))  # per word, the logarithm of its count
+                if batch["known"][row].is_valid:
+                    known = batch["known"][row].values
+                    own[known.field("at").to_numpy()] = np.log(known.field("n").to_numpy())
+                found = np.zeros(len(part.places) + 1)
+                for at in range(0, len(part.places), BATCH):
+                    chosen = part.places[at:at + BATCH]
+                    tokens = part.tokens[chosen]
+                    _, odds = network.predict(part.around(chosen))
+                    likely = np.log(np.maximum(odds[np.arange(len(chosen)), tokens].astype(np.float64), 1e-30))
+                    in_class = np.where(tokens < FREQUENT, 0, own[part.numbers[at:at + BATCH]] - class_logs[tokens])
+                    found[at + 1:at + 1 + len(chosen)] = likely + in_class
+                ends, sums = np.cumsum(part.lengths), np.cumsum(found)
+                yield pa.record_batch([batch["doc_ids"][row].values, pa.array(part.lengths),
+                                       pa.array(sums[ends] - sums[ends - part.lengths])],
+                                      ["doc_id", "n_tokens", "log_likelihood"])
+
+    scored = with_counts(numbered, counts).mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+    return scored.withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_tokens", F.lit(0)))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from ledgerlens.llm import masked_scoring, mixing, personal_data, quality_rules
 from tests.llm.corpora import mixed_rows, odd_rows, prose, table
@@ -221,7 +222,9 @@ def test_short_addresses_count_only_beside_the_full_one(spark, tmp_path):
 def test_training_learns_from_every_token(spark, tmp_path):
     words = [f"w{i}" for i in range(8)]
     docs = table(spark, f"{tmp_path}/t", [(1, " ".join(words), "s")], files=1)
-    trained = masked_scoring.train(docs, [w.encode() for w in words], masked_scoring.Network.fresh())
+    numbered = masked_scoring.number_words(docs)
+    frequent = np.array([xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
+    trained = masked_scoring.train(numbered, frequent, masked_scoring.Network.fresh())
     assert (trained.bias[:8] > 0).all() and (trained.bias[8:] < 0).all()
 
 
@@ -236,6 +239,38 @@ def test_rare_words_of_one_ending_score_by_their_own_counts(spark, tmp_path):
     assert more == pytest.approx(np.log(23), abs=1e-4)
 
 
+def test_scores_match_a_slow_direct_computation(spark, tmp_path, monkeypatch):
+    """Every token by itself, from the trained weights and plain word counts."""
+    rows = [(i, text, s) for i, text, s in mixed_rows() if text is None or len(text) < 3000] + [(-5, "Sole sOLE", None)]
+    weights = []
+    trained = masked_scoring.train
+    monkeypatch.setattr(masked_scoring, "train", lambda *a: weights.append(trained(*a)) or weights[0])
+    found = masked_scoring.score_documents(table(spark, f"{tmp_path}/t", rows)).collect()
+    network, texts = weights[0], {i: (text or "").encode().lower().split() for i, text, _ in rows}
+    counts = Counter(word for words in texts.values() for word in words)
+    number = lambda word: np.uint64(xxh64_intdigest(word)).astype(np.int64)
+    frequent = sorted(counts, key=lambda w: (-counts[w], number(w)))[:masked_scoring.FREQUENT]
+    place = {word: k for k, word in enumerate(frequent)}
+    ending = lambda word: masked_scoring.FREQUENT + xxh32_intdigest(word[-3:]) % masked_scoring.ENDINGS
+    size = Counter()
+    for word in counts.keys() - place.keys():
+        size[ending(word)] += counts[word]
+    expected = {}
+    for i, words in texts.items():
+        edge = [masked_scoring.TOKENS] * 2
+        tokens = edge + [place.get(w, ending(w)) for w in words] + edge
+        expected[i] = 0.0
+        for k, word in enumerate(words, 2):
+            hidden = np.tanh(sum(network.before[j, tokens[k + o]] for j, o in enumerate((-2, -1, 1, 2))))
+            odds = np.exp(network.after @ hidden + network.bias)
+            expected[i] += np.log(odds[tokens[k]] / odds.sum())
+            expected[i] += 0 if word in place else np.log(counts[word] / size[tokens[k]])
+    assert len(found) == len(rows)
+    for r in found:
+        assert r["n_tokens"] == len(texts[r["doc_id"]])
+        assert r["log_likelihood"] == pytest.approx(expected[r["doc_id"]], rel=1e-4, abs=1e-4)
+
+
 @pytest.mark.parametrize("apply", [quality_rules.measure_quality, quality_rules.keep_good, mixing.mix_sources, mixing.take_mix,
                                    personal_data.find_personal_data, masked_scoring.score_documents])
 def test_empty_tables_give_empty_results(docs, apply):
