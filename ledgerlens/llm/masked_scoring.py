@@ -34,13 +34,13 @@ from ledgerlens.llm.word_buffers import split_words
 from ledgerlens.session import materialize, stored
 
 FREQUENT = 192  # words with a token of their own
-ENDINGS = 64  # tokens shared by all other words, by their last letters
+ENDINGS = 64  # tokens shared by all other words, by their last letters; a power of 2
 TOKENS = FREQUENT + ENDINGS
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 24
 BATCH = 1024
-PARTS = ("part long, doc_ids array<long>, lengths array<long>, words array<long>, endings array<int>, "
-         "times array<int>, places array<int>")
+PARTS = "part long, doc_ids array<long>, lengths array<long>, words array<long>, times array<int>, places array<int>"
+LOG_BITS, LOG_SCALE = 31, 1 << 25  # logarithms of counts (under 64) as whole numbers
 
 
 @dataclass
@@ -92,13 +92,21 @@ class Network:
             self.before[k, side[first]] -= np.add.reduceat(back[order], first)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """Hashes of distinct words.  The lowest bits are the word's class, were it rare:
+    a hash of its last three letters."""
+    tails = pc.binary_slice(words, -3).dictionary_encode()
+    classes = np.array([xxh32_intdigest(tail) % ENDINGS for tail in tails.dictionary.to_pylist()], np.int64)
+    hashes = np.fromiter(map(xxh64_intdigest, words.to_pylist()), np.uint64, len(words)).view(np.int64)
+    return hashes & -ENDINGS | classes[tails.indices.to_numpy()]
+
+
 def number_words(docs: DataFrame) -> DataFrame:
     """All texts as numbers, one row per part of them.
 
     part      the row number of its first document
     doc_ids, lengths   its documents and their lengths in words
     words     its distinct lower-cased words, hashed
-    endings   their classes, were they rare: a hash of their last three letters
     times     how often each occurs in the part
     places    the position in ``words`` of the word at each place, text after text"""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,22 +114,18 @@ def number_words(docs: DataFrame) -> DataFrame:
             for part in parts(batch):
                 buffer = split_words([text.lower() for text in utf8(part["text"])])
                 places, words = buffer.codes()
-                tails = pc.binary_slice(words, -3).dictionary_encode()
-                classes = np.array([xxh32_intdigest(tail) % ENDINGS for tail in tails.dictionary.to_pylist()], np.int32)
-                hashes = np.fromiter(map(xxh64_intdigest, words.to_pylist()), np.uint64, len(words)).view(np.int64)
-                columns = [part["doc_id"], np.bincount(buffer.text, minlength=len(part)), hashes,
-                           classes[tails.indices.to_numpy()],
+                columns = [part["doc_id"], np.bincount(buffer.text, minlength=len(part)), hash_words(words),
                            np.bincount(places, minlength=len(words)).astype(np.int32), places.astype(np.int32)]
                 yield pa.record_batch([part["row"][:1], *[pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for c in columns]],
-                                      ["part", "doc_ids", "lengths", "words", "endings", "times", "places"])
+                                      ["part", "doc_ids", "lengths", "words", "times", "places"])
 
     return stored(texts(docs, row=F.monotonically_increasing_id()).mapInArrow(run, PARTS), "numbered-words")
 
 
 def count_words(numbered: DataFrame) -> DataFrame:
-    """Every word of all documents: word, ending and n."""
-    each = numbered.select(F.inline(F.arrays_zip("words", "endings", "times")).alias("word", "ending", "n"))
-    return materialize(each.groupBy("word", "ending").agg(F.sum("n").alias("n")))
+    """Every word of all documents: word and n."""
+    each = numbered.select(F.inline(F.arrays_zip("words", "times")).alias("word", "n"))
+    return materialize(each.groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def vocabulary(counts: DataFrame, n: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
@@ -129,10 +133,11 @@ def vocabulary(counts: DataFrame, n: int = FREQUENT) -> tuple[np.ndarray, np.nda
     class occur that are not among them."""
     top = counts.orderBy(F.desc("n"), "word").limit(n).collect()
     sizes = np.zeros(ENDINGS, np.int64)
-    for r in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+    ending = F.col("word").bitwiseAND(ENDINGS - 1).alias("ending")
+    for r in counts.groupBy(ending).agg(F.sum("n").alias("n")).collect():
         sizes[r["ending"]] = r["n"]
     for r in top:
-        sizes[r["ending"]] -= r["n"]
+        sizes[r["word"] % ENDINGS] -= r["n"]
     return np.array([r["word"] for r in top], np.int64), sizes
 
 
@@ -149,7 +154,7 @@ class Part:
         words, self.lengths, self.numbers = values("words"), values("lengths"), values("places")
         order = np.argsort(frequent)
         near = order[np.minimum(np.searchsorted(frequent, words, sorter=order), len(frequent) - 1)]
-        token = np.where(frequent[near] == words, near, FREQUENT + values("endings")).astype(np.int16)
+        token = np.where(frequent[near] == words, near, FREQUENT + words % ENDINGS).astype(np.int16)
         self.places = np.arange(len(self.numbers)) + np.repeat(2 * np.arange(1, len(self.lengths) + 1), self.lengths)
         self.tokens = np.full(len(self.numbers) + 2 * len(self.lengths) + 2, TOKENS, np.int16)
         self.tokens[self.places] = token[self.numbers]
@@ -177,7 +182,7 @@ def train(numbered: DataFrame, frequent: np.ndarray, start: Network, rate: float
             yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([network.flat()], pa.list_(pa.float32()))],
                                   ["seen", "weights"])
 
-    copies = numbered.select("lengths", "words", "endings", "places").mapInArrow(run, "seen long, weights array<float>")
+    copies = numbered.select("lengths", "words", "places").mapInArrow(run, "seen long, weights array<float>")
     averaged = (copies.select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
                 .agg((F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")).alias("weight")))
     weights = {r["place"]: r["weight"] for r in averaged.collect()}
@@ -185,12 +190,14 @@ def train(numbered: DataFrame, frequent: np.ndarray, start: Network, rate: float
 
 
 def with_counts(numbered: DataFrame, counts: DataFrame) -> DataFrame:
-    """``numbered`` with the counts over all documents of each part's words: ``known``,
-    a list of positions in ``words`` and n.  Words that occur once are left out."""
+    """``numbered`` with the logarithms of the counts, over all documents, of each part's
+    words: ``known``, a list of numbers that hold a position in ``words`` and, in the
+    last LOG_BITS, the logarithm.  Words that occur once are left out."""
     each = numbered.select("part", F.posexplode("words").alias("at", "word"))
-    known = (each.join(counts.where("n > 1").select("word", "n"), "word")
-             .groupBy("part").agg(F.collect_list(F.struct("at", "n")).alias("known")))
-    return numbered.select("part", "doc_ids", "lengths", "words", "endings", "places").join(known, "part", "left")
+    logs = counts.where("n > 1").select("word", F.round(F.log("n") * LOG_SCALE).cast("long").alias("log"))
+    packed = F.shiftleft(F.col("at").cast("long"), LOG_BITS) + F.col("log")
+    known = each.join(logs, "word").groupBy("part").agg(F.collect_list(packed).alias("known"))
+    return numbered.select("part", "doc_ids", "lengths", "words", "places").join(known, "part", "left")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -211,8 +218,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 part = Part(batch, row, frequent)
                 own = np.zeros(len(batch["words"][row]))  # per word, the logarithm of its count
                 if batch["known"][row].is_valid:
-                    known = batch["known"][row].values
-                    own[known.field("at").to_numpy()] = np.log(known.field("n").to_numpy())
+                    known = batch["known"][row].values.to_numpy()
+                    own[known >> LOG_BITS] = (known & (1 << LOG_BITS) - 1) / LOG_SCALE
                 found = np.zeros(len(part.places) + 1)
                 for at in range(0, len(part.places), BATCH):
                     chosen = part.places[at:at + BATCH]

@@ -8,8 +8,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from xxhash import xxh32_intdigest, xxh64_intdigest
+from xxhash import xxh32_intdigest
 
 from ledgerlens.llm import masked_scoring, mixing, personal_data, quality_rules
 from tests.llm.corpora import mixed_rows, odd_rows, prose, table
@@ -223,7 +224,7 @@ def test_training_learns_from_every_token(spark, tmp_path):
     words = [f"w{i}" for i in range(8)]
     docs = table(spark, f"{tmp_path}/t", [(1, " ".join(words), "s")], files=1)
     numbered = masked_scoring.number_words(docs)
-    frequent = np.array([xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
+    frequent = masked_scoring.hash_words(pa.array([w.encode() for w in words], pa.large_binary()))
     trained = masked_scoring.train(numbered, frequent, masked_scoring.Network.fresh())
     assert (trained.bias[:8] > 0).all() and (trained.bias[8:] < 0).all()
 
@@ -248,8 +249,8 @@ def test_scores_match_a_slow_direct_computation(spark, tmp_path, monkeypatch):
     found = masked_scoring.score_documents(table(spark, f"{tmp_path}/t", rows)).collect()
     network, texts = weights[0], {i: (text or "").encode().lower().split() for i, text, _ in rows}
     counts = Counter(word for words in texts.values() for word in words)
-    number = lambda word: np.uint64(xxh64_intdigest(word)).astype(np.int64)
-    frequent = sorted(counts, key=lambda w: (-counts[w], number(w)))[:masked_scoring.FREQUENT]
+    number = dict(zip(counts, masked_scoring.hash_words(pa.array(list(counts), pa.large_binary())), strict=True))
+    frequent = sorted(counts, key=lambda w: (-counts[w], number[w]))[:masked_scoring.FREQUENT]
     place = {word: k for k, word in enumerate(frequent)}
     ending = lambda word: masked_scoring.FREQUENT + xxh32_intdigest(word[-3:]) % masked_scoring.ENDINGS
     size = Counter()
