@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import bucket_positions, ordered_buckets
@@ -173,20 +173,21 @@ def _rate(num: Column, den: Column) -> Column:
 def roc_curve(df: DataFrame, score: str = SCORE, label: str = LABEL,
               drop_intermediate: bool = True) -> DataFrame:
     """ROC points by descending distinct score, from the origin; collinear
-    interior points are dropped when ``drop_intermediate``."""
-    g = score_groups(df, score, label)
-    pts = g.select("desc_pos", "score", "tp", "fp", "P", "N", "m", "_ob")
+    interior points are dropped when ``drop_intermediate``.
+
+    The step to a point is its score's (pos, neg), so the curve bends at a point
+    where the next lower score has other counts.  That score is the row before
+    within the bucket; for a bucket's first row it is the last of the bucket below,
+    which a table of one row per bucket holds."""
+    kept = score_groups(df, score, label)
     if drop_intermediate:
-        prev = pts.select((F.col("desc_pos") + 1).alias("desc_pos"),
-                          F.col("tp").alias("tp_prev"), F.col("fp").alias("fp_prev"))
-        nxt = pts.select((F.col("desc_pos") - 1).alias("desc_pos"),
-                         F.col("tp").alias("tp_next"), F.col("fp").alias("fp_next"))
-        j = pts.join(prev, "desc_pos", "left").join(nxt, "desc_pos", "left")
-        bend = ((F.col("fp_prev") - 2 * F.col("fp") + F.col("fp_next") != 0)
-                | (F.col("tp_prev") - 2 * F.col("tp") + F.col("tp_next") != 0))
-        kept = j.where((F.col("desc_pos") == 1) | (F.col("desc_pos") == F.col("m")) | bend)
-    else:
-        kept = pts
+        step = F.struct("pos", "neg")
+        last = kept.groupBy("_ob").agg(F.max_by(step, "asc_pos").alias("_last"))
+        below = last.select("_ob", F.lag("_last").over(Window.orderBy("_ob")).alias("_below"))
+        within = F.lag(step).over(Window.partitionBy("_ob").orderBy("score"))
+        kept = (kept.withColumn("_next", within).join(F.broadcast(below), "_ob")
+                .where((F.col("desc_pos") == 1) | (F.col("desc_pos") == F.col("m"))
+                       | (step != F.coalesce("_next", "_below"))))
     numbered = bucket_positions(kept.withColumn("_nob", -F.col("_ob")), "_nob",
                                 [F.col("score").desc()], pos_col="point")
     curve = numbered.select(

@@ -15,6 +15,8 @@ is bounded by the number of buckets (so broadcasting it is safe at any scale).
                       partitioner sorts globally, the sorted rows are
                       checkpointed to the shared checkpoint folder, and
                       per-partition counts give the offsets.
+* ``keys_by_group``   keys in the order of a group's name and a place in the group;
+                      only the names are sorted globally.
 * ``bucket_positions`` running position and running sums within a bucketing.
 """
 
@@ -27,7 +29,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import ensure_checkpoint_dir, materialize
 
 HASH_BUCKET_HEX_DIGITS = 3  # 16**3 = 4096 buckets for hash ranking
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
@@ -176,6 +178,24 @@ def sequence_keys_counted(df: DataFrame, order_cols: Sequence[str], key_col: str
     return keyed, total
 
 
+def keys_by_group(df: DataFrame, group: str, place: str, key_col: str, start: int = 1) -> tuple[DataFrame, int]:
+    """``df`` with dense keys start, start+1, ... in the order of (group, place), null
+    groups first, and the number of rows.
+
+    Rows are counted per group and the counts added up in the order of the groups'
+    names, so no row but a name and its count is sorted globally.  Within a group rows
+    are numbered by place in one task: meant for groups such as the lines of a file."""
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = materialize(sizes.orderBy(group).withColumn("_stretch", F.spark_partition_id()))
+    total = ordered.agg(F.sum("_n")).first()[0] or 0
+    before = (bucket_positions(ordered, "_stretch", [group], "_pos", ["_n"]).where(F.col(group).isNotNull())
+              .select(group, (F.col("cum__n") - F.col("_n")).alias("_before")))
+    numbered = df.withColumn("_in_group", F.row_number().over(Window.partitionBy(group).orderBy(place)))
+    key = F.lit(start - 1) + F.coalesce("_before", F.lit(0)) + F.col("_in_group")  # nothing lies before null
+    keyed = numbered.join(before, group, "left").withColumn(key_col, key.cast("long"))
+    return keyed.select(*df.columns, key_col), total
+
+
 def split_by_hash(df: DataFrame, key_cols: Sequence[str], seed: int | str, size: Column, flag: str) -> DataFrame:
     """Add ``flag``: is the row among the first ``size`` (a scalar Column) in the order
     of ``hash_rank``?

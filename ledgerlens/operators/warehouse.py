@@ -1,8 +1,8 @@
 """Normalizing cleaned lines into vendors, customers, invoices and line items.
 
-First-seen order is (file_name, line_pos).  Line keys come from one global
-sort (``sequence_keys``), checkpointed once; every dimension is then built
-from those keyed rows:
+First-seen order is (file_name, line_pos).  Line keys come from the line counts
+of the files before (``keys_by_group``); the keyed rows are checkpointed once, and
+every dimension is then built from them:
 
 * a dimension row is the group's first line (``min_by`` over the line key),
   a partial aggregate, so a vendor that issues a third of all invoices still
@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import rank_by_number, sequence_keys_counted
+from ledgerlens.operators.ranking import keys_by_group, rank_by_number
+from ledgerlens.session import materialize
 
 VENDOR_COLUMNS = ["vendor_id", "name", "address", "gstin"]
 CUSTOMER_COLUMNS = ["customer_id", "name", "address", "email", "phone", "website"]
@@ -52,8 +53,8 @@ def key_lines(clean: DataFrame, start: int = 1) -> DataFrame:
 
 def keyed_lines(clean: DataFrame, start: int = 1) -> tuple[DataFrame, tuple[int, int] | None]:
     """Keyed lines and the range their keys span (None when there are none)."""
-    keyed, n = sequence_keys_counted(clean, ["file_name", "line_pos"], "line_item_id", start)
-    return keyed, ((start, start + n - 1) if n else None)
+    keyed, n = keys_by_group(clean.drop("line_item_id"), "file_name", "line_pos", "line_item_id", start)
+    return materialize(keyed), ((start, start + n - 1) if n else None)
 
 
 def _first_of_group(keyed: DataFrame, group_cols: list[str], take: list[tuple[str, str]],

@@ -14,7 +14,7 @@ from ledgerlens.operators import audit as A
 from ledgerlens.operators import clean as C
 from ledgerlens.operators import flatten as FL
 from ledgerlens.operators import warehouse as W
-from ledgerlens.operators.ranking import sequence_keys
+from ledgerlens.operators.ranking import keys_by_group
 from ledgerlens.sources import invoices as INV
 from ledgerlens.sources.reports import read_csv, write_csv
 from ledgerlens.sources.tables import read_table
@@ -146,9 +146,8 @@ def clean_invoice_lines(spark: SparkSession, tables_dir: str,
 
 def assign_keys(spark: SparkSession, tables_dir: str, start: int = 1) -> DataFrame:
     """Dense keys over the cleaned lines in (file_name, line_pos) order."""
-    keyed = sequence_keys(_clean(spark, tables_dir).select("file_name", "line_pos"),
-                          ["file_name", "line_pos"], "key", start)
-    return keyed.select("file_name", "line_pos", "key")
+    lines = _clean(spark, tables_dir).select("file_name", "line_pos")
+    return keys_by_group(lines, "file_name", "line_pos", "key", start)[0]
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

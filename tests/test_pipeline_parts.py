@@ -144,6 +144,27 @@ def test_metrics_on_hand_built_scores(spark):
     assert roc[0] == (0, 0.0, 0.0) and roc[-1][1:] == (1.0, 1.0)
 
 
+def test_roc_curve_keeps_the_bends_across_score_buckets(spark):
+    from itertools import groupby
+
+    from ledgerlens.operators import metrics as M
+    # Long stretches of one class, so that many points are on a line, and ties of both.
+    rows = [(i / 1000, int(i % 97 < 60)) for i in range(1000)] + [(i / 100, i % 2) for i in range(0, 100, 7)]
+    df = spark.createDataFrame(rows, "pred_prob double, label_num int").repartition(5)
+    total = sum(label for _, label in rows)
+    points, fp, tp = [(0, 0)], 0, 0
+    for _, group in groupby(sorted(rows, reverse=True), key=lambda r: r[0]):
+        labels = [label for _, label in group]
+        fp, tp = fp + len(labels) - sum(labels), tp + sum(labels)
+        points.append((fp, tp))
+    bends = [b for k, (a, b, c) in enumerate(zip(points, points[1:], points[2:], strict=False))
+             if k == 0 or (b[0] - a[0], b[1] - a[1]) != (c[0] - b[0], c[1] - b[1])]
+    expected = [points[0], *bends, points[-1]]
+    got = M.roc_curve(df).orderBy("point").collect()
+    assert [r["point"] for r in got] == list(range(len(expected)))
+    assert [(round(r["fpr"] * (len(rows) - total)), round(r["tpr"] * total)) for r in got] == expected
+
+
 def test_classifier_learns_and_reloads(spark, scratch_dir):
     rows = [(i, f"item {i % 5}", float(i % 7), 1 if (i % 7) < 3 else 0) for i in range(400)]
     df = spark.createDataFrame(rows, "line_item_id long, description string, quantity double, "

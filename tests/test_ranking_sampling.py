@@ -35,6 +35,19 @@ def test_sequence_keys_follow_order(spark):
         k: i + 5 for i, k in enumerate(order)}
 
 
+def test_keys_by_group_follow_names_and_places(spark):
+    # Gaps, a group without a name, a repeated place and groups of very different sizes.
+    rows = [(f"{i % 37}.json", 2 * (i // 37)) for i in range(500)] + [("5.json", i) for i in range(1001, 1200)]
+    rows += [(None, 3), (None, 1), ("7.json", 0)]
+    df = spark.createDataFrame(rows, "file_name string, line_pos int").repartition(7)
+    keyed, n = R.keys_by_group(df, "file_name", "line_pos", "key", 5)
+    got = sorted((r["key"], r["file_name"], r["line_pos"]) for r in keyed.collect())
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    assert n == len(rows) and got == [(i, *row) for i, row in enumerate(order, 5)]
+    keyed, n = R.keys_by_group(df.where("false"), "file_name", "line_pos", "key")
+    assert n == 0 and keyed.collect() == []
+
+
 def test_rank_by_number_and_running_sums(spark):
     values = [(v, v % 3) for v in range(0, 3000, 7)]
     df = spark.createDataFrame(values, "v long, w long").repartition(5)
