@@ -3,7 +3,8 @@
 Each rule is a condition on a document's text that rejects it.  Before the
 corpus is read, every rule is run over a small sample, which gives its cost and
 the share of documents it rejects; the rules are then tried in the order of
-rejections per cost, and the first that rejects a document spares it the others.
+rejections per cost, and the first that rejects a document spares it the others,
+with all that only those would have measured.
 The order changes what the filter costs, never its verdict.
 
 All rules are SQL expressions, so the filter is one projection over the scan.
@@ -65,14 +66,21 @@ def repeated_words(tokens: Column, width: int = 3) -> Column:
     return let(F.transform(tokens, lambda word: F.xxhash64(word)), lambda hashes: let(windows_of(hashes), count))
 
 
-#: What the rules look at, from a text and its words.
-MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+#: What is measured of every document, from its text and words; the rest of MEASURES
+#: only where a rule asks for it.
+REPORTED: dict[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, tokens: F.size(tokens),
     "word_chars": lambda text, tokens: F.length(F.array_join(tokens, "")),
     "n_symbols": lambda text, tokens: F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
     "n_dup_lines": lambda text, tokens: duplicate_lines(text),
     "n_repeat_words": lambda text, tokens: repeated_words(tokens),
+}
+MEASURES = REPORTED | {
     "n_lines": lambda text, tokens: F.regexp_count(text, F.lit("\n")) + 1,
+    "n_letters": lambda text, tokens: F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
+    "n_bullets": lambda text, tokens: F.regexp_count(text, F.lit(r"(?m)^[ \t]*[-*\u2022\u25CF\u25AA]")),
+    "n_cut_lines": lambda text, tokens: F.regexp_count(text, F.lit(r"(?m)(\.\.\.|\u2026)[ \t]*$")),
+    "n_passage_words": lambda text, tokens: repeated_words(tokens, 10),
 }
 Measure = Callable[[str], Column]
 
@@ -94,6 +102,10 @@ RULES = (
     Rule("duplicate_lines", lambda m: 2 * m("n_dup_lines") > m("n_lines")),
     Rule("short_words", lambda m: m("word_chars") < 2 * m("n_words")),
     Rule("long_words", lambda m: m("word_chars") > 20 * m("n_words")),
+    Rule("few_letters", lambda m: 4 * m("n_letters") < m("word_chars")),
+    Rule("mostly_bullets", lambda m: 10 * m("n_bullets") > 9 * m("n_lines")),
+    Rule("cut_lines", lambda m: 10 * m("n_cut_lines") > 3 * m("n_lines")),
+    Rule("repeated_passages", lambda m: 10 * m("n_passage_words") > 3 * m("n_words")),
 )
 
 
@@ -103,11 +115,12 @@ def measured_from(text: Column, tokens: Column) -> Measure:
 
 
 def by_rejections_per_cost(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules in the order to try them, from timings over ``sample_rows``
-    documents."""
+    """The rules in the order to try them, from timings over about ``sample_rows``
+    documents, drawn where they lie."""
     if len(rules) < 2:
         return list(rules)
-    sample = materialize(texts(docs.limit(sample_rows)).select("text"))
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = materialize(texts(docs).select("text").sample(share, seed=42))
 
     def run(rejects: Column) -> tuple[float, float]:
         began = time.perf_counter()
@@ -134,17 +147,19 @@ def rejected_by(rules: list[Rule], measure: Measure) -> Column:
 def measure_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under 50 words, or over half of them in
-    repeated three-word windows), kept and the rule that rejected it.
+    repeated three-word windows) and kept.
 
     Null texts have no words and so fail, like empty ones."""
     order = by_rejections_per_cost(docs, rules)
-    base = rejected_by(list(BASE_RULES), F.col)
-    measures = [measure(F.col("text"), F.col("words")).cast("long").alias(name) for name, measure in MEASURES.items()]
-    judged = (texts(docs).withColumn("words", words(F.col("text"))).select("doc_id", *measures)
-              .withColumn("base_failed", base.isNotNull())
-              .withColumn("rejected_by", F.coalesce(base, rejected_by(order, F.col))))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+    text, tokens = F.col("text"), F.col("words")
+
+    def known(name: str) -> Column:
+        return F.col(name) if name in REPORTED else MEASURES[name](text, tokens)
+
+    reported = [measure(text, tokens).cast("long").alias(name) for name, measure in REPORTED.items()]
+    measured = texts(docs).withColumn("words", words(text)).select("doc_id", "text", "words", *reported)
+    return measured.select("doc_id", *REPORTED, rejected_by(list(BASE_RULES), known).isNotNull().alias("base_failed"),
+                           rejected_by([*BASE_RULES, *order], known).isNull().alias("kept"))
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + RULES) -> DataFrame:

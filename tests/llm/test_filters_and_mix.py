@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from ledgerlens.llm import masked_scoring, mixing, personal_data, quality_rules
@@ -53,6 +54,32 @@ def test_cascade_order_changes_no_verdict(docs):
     assert {r["doc_id"] for r in backwards.collect()} == kept
 
 
+def test_rejected_documents_are_spared_the_later_rules(docs, monkeypatch):
+    """The second rule fails wherever it is evaluated, which short texts never reach."""
+    monkeypatch.setitem(quality_rules.MEASURES, "trap", lambda text, tokens: F.when(
+        F.size(tokens) < 100, F.raise_error(F.lit("evaluated")).cast("int")).otherwise(0))
+    short = quality_rules.Rule("short", lambda m: m("n_words") < 100)
+    trap = quality_rules.Rule("trap", lambda m: m("trap") > 0)
+    monkeypatch.setattr(quality_rules, "by_rejections_per_cost", lambda docs, rules: list(rules))
+    long = {i for i, text, _ in odd_rows() if len(WORD.findall(text or "")) >= 100}
+    assert {r["doc_id"] for r in quality_rules.keep_good(docs, (short, trap)).collect()} == long
+    assert {r["doc_id"] for r in quality_rules.measure_quality(docs, (short, trap)).where("kept").collect()} <= long
+    with pytest.raises(Exception, match="evaluated"):
+        quality_rules.keep_good(docs, (trap, short)).collect()
+
+
+@pytest.mark.parametrize("text, rule", [
+    ("12 345 6789 a " * 40, "few_letters"),
+    ("\n".join(f"- item{i} number{i} of the{i} list{i}" for i in range(30)), "mostly_bullets"),
+    ("\n".join(f"read{i} more{i} about{i} this{i} here{i} ..." for i in range(30)), "cut_lines"),
+    (" ".join(f"w{i}x" for i in range(100)) + 2 * (" " + " ".join(f"again{i}" for i in range(30))), "repeated_passages"),
+    (" ".join(f"word{i}" for i in range(100)), None),
+])
+def test_rules_reject_what_they_are_for(spark, text, rule):
+    rejects = quality_rules.rejected_by(list(quality_rules.RULES), quality_rules.measured_from(F.lit(text), quality_rules.words(F.lit(text))))
+    assert spark.range(1).select(rejects).first()[0] == rule
+
+
 def brute_targets(sizes: dict, weights=(1, 2, 3), cap: int = 3) -> dict:
     order = sorted(sizes, key=lambda s: (s is None, s))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
