@@ -31,7 +31,7 @@ from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from ledgerlens.llm.common import parts, texts, utf8
 from ledgerlens.llm.word_buffers import split_words
-from ledgerlens.session import materialize, stored
+from ledgerlens.session import stored
 
 FREQUENT = 192  # words with a token of their own
 ENDINGS = 64  # tokens shared by all other words, by their last letters; a power of 2
@@ -125,7 +125,7 @@ def number_words(docs: DataFrame) -> DataFrame:
 def count_words(numbered: DataFrame) -> DataFrame:
     """Every word of all documents: word and n."""
     each = numbered.select(F.inline(F.arrays_zip("words", "times")).alias("word", "n"))
-    return materialize(each.groupBy("word").agg(F.sum("n").alias("n")))
+    return stored(each.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
 def vocabulary(counts: DataFrame, n: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
