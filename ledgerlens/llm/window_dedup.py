@@ -4,16 +4,20 @@ Every window of ``width`` words gets a Rabin-Karp hash, and Spark brings equal
 hashes together.  Documents are dealt to blocks by ranges of doc_id, so that
 "earlier" means a lower block, or an earlier place within one.  A block sends
 each of its distinct hashes once, packed by hash bucket; a bucket answers with
-one bit per hash: whether a lower block has it too.  The block then merges the
-repeated windows into maximal runs of words and cuts them out.
+one bit per hash: whether it came more than once.  Equal hashes only make
+windows suspects.  Of those the block sends a digest of the words themselves,
+and learns which of them a lower block has too.  It then merges the repeated
+windows into maximal runs of words and cuts them out.
 
-A passage that a third of all documents share costs one hash per window and
-block, and texts are shuffled once, whatever they share.
+A passage that a third of all documents share costs one hash and one digest per
+window and block, and texts are shuffled once, whatever they share.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +28,16 @@ from xxhash import xxh64_intdigest
 from ledgerlens.llm.common import NO_ID, texts, utf8
 from ledgerlens.operators.ranking import ordered_buckets
 
+DIGEST = 16  # bytes that stand for the words of a window
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that they have inverses modulo 2**64
 
 
-class _WordHashes(dict):
-    """64-bit hash by word, computed once per block and word."""
+class _WordNumbers(dict):
+    """The words of a block, numbered as they are met."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxh64_intdigest(word)
-        return value
+        self[word] = number = len(self)
+        return number
 
 
 def rolling_hashes(values: np.ndarray, width: int, base: int) -> np.ndarray:
@@ -51,32 +56,67 @@ def rolling_hashes(values: np.ndarray, width: int, base: int) -> np.ndarray:
     return (sums[width:] - sums[:-width]) * powers(base)[:n - width + 1]
 
 
+def _first_of_equals(windows: np.ndarray, places: np.ndarray, words: np.ndarray, width: int) -> np.ndarray:
+    """Which windows are the first with their words.  Equal hashes find the
+    candidates, and the words at their places decide."""
+    _, first, group = np.unique(windows, return_index=True, return_inverse=True)
+    later = np.flatnonzero(first[group] != np.arange(len(windows)))
+    here, there = places[later], places[first[group[later]]]
+    unlike = np.zeros(len(later), bool)
+    for k in range(width):
+        unlike |= words[here + k] != words[there + k]
+    if not unlike.any():
+        return first
+    # Other words under the same hash: these windows are told apart by their words alone.
+    rows = words[here[unlike][:, None] + np.arange(width)]
+    return np.sort(np.r_[first, later[unlike][np.unique(rows, axis=0, return_index=True)[1]]])
+
+
 class Block:
-    """The windows of a block's documents in the order (doc_id, place)."""
+    """The windows of a block's documents in the order (doc_id, text, place)."""
 
-    def __init__(self, table: pa.Table, width: int, buckets: int) -> None:
-        order = np.argsort(table["doc_id"].fill_null(NO_ID).to_numpy(), kind="stable")
-        self.table = table.take(pa.array(order))
+    def __init__(self, table: pa.Table, width: int, buckets: int, hash_bits: int = 64) -> None:
+        self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.width = width
-        hashes = _WordHashes()
-        found = [np.zeros(0, np.uint64)]
-        for chunk in self.table["text"].chunks:
-            for text in utf8(chunk):
-                found.append(np.fromiter(map(hashes.__getitem__, text.split()), np.uint64))
+        numbers = _WordNumbers()
+        found = [np.zeros(0, np.int32)]
+        for text in self.texts():
+            found.append(np.fromiter(map(numbers.__getitem__, text.split()), np.int32))
         self.n_words = np.array([len(f) for f in found[1:]], np.int64)
-        values = np.concatenate(found)
+        words = np.concatenate(found)
+        values = np.fromiter(map(xxh64_intdigest, numbers), np.uint64, len(numbers))[words]
         ends = np.repeat(np.cumsum(self.n_words), self.n_words)
-        whole = np.flatnonzero(np.arange(len(values)) + width <= ends)
+        whole = np.flatnonzero(np.arange(len(words)) + width <= ends)
         windows = rolling_hashes(values, width, BASES[0])[whole] if len(whole) else np.zeros(0, np.uint64)
+        windows >>= np.uint64(64 - hash_bits)
         # The first place of each distinct window stands for it; all later ones are repeats.
-        self.hashes, first = np.unique(windows, return_index=True)
-        self.places = whole[first]
-        self.repeated = np.zeros(len(values) + 1, bool)
+        first = _first_of_equals(windows, whole, words, width)
+        self.hashes, self.places = windows[first], whole[first]
+        self.repeated = np.zeros(len(words) + 1, bool)
         self.repeated[whole] = True
         self.repeated[self.places] = False
         other = rolling_hashes(values, width, BASES[1])
         self.bucket = (other[self.places] >> np.uint64(20)) % np.uint64(buckets) if len(first) else np.zeros(0, np.uint64)
 
+    def texts(self) -> Iterator[bytes]:
+        for chunk in self.table["text"].chunks:
+            yield from utf8(chunk)
+
+    def digests(self, windows: np.ndarray) -> np.ndarray:
+        """One row of DIGEST bytes for the words of each of these distinct windows."""
+        order = np.argsort(self.places[windows])
+        places = self.places[windows][order]
+        ends = np.cumsum(self.n_words)
+        upto = np.searchsorted(places, ends).tolist()
+        found = bytearray()
+        for text, start, i, j in zip(self.texts(), (ends - self.n_words).tolist(), [0, *upto], upto):
+            words = text.split() if i < j else []
+            for at in (places[i:j] - start).tolist():
+                found += blake2b(b" ".join(words[at:at + self.width]), digest_size=DIGEST).digest()
+        out = np.empty((len(windows), DIGEST), np.uint8)
+        out[order] = np.frombuffer(found, np.uint8).reshape(-1, DIGEST)
+        return out
+
     def by_bucket(self) -> list[np.ndarray]:
         """For each bucket in use, the distinct windows that belong to it."""
         order = np.argsort(self.bucket, kind="stable")
@@ -91,15 +131,21 @@ class Block:
         return np.cumsum(change)[:len(self.repeated) - 1] > 0
 
 
-def remove_repeated_windows(docs: DataFrame, width: int = 20, with_text: bool = False) -> DataFrame:
+def _bits(packed: bytes, count: int | None = None) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).astype(bool)
+
+
+def remove_repeated_windows(docs: DataFrame, width: int = 20, with_text: bool = False,
+                            hash_bits: int = 64) -> DataFrame:
     """Per document: doc_id, n_words, n_removed, kept_sha256 (of the kept words
     joined by spaces), n_spans (removed runs) and, with ``with_text``, kept_text.
 
     A word is removed when it lies in a window of ``width`` words that also
     starts earlier: in a document of smaller doc_id, or before it in the same.
     Windows are judged on the input, not on what is left.  Null ids come before
-    all others, and rows that share an id count in the order they are met.
-    Null texts are empty.  There are as many blocks and buckets as shuffle
+    all others, and rows that share an id count in the order of their texts.
+    Null texts are empty.  Shorter hashes (``hash_bits``) give more suspects to
+    look at and the same result.  There are as many blocks and buckets as shuffle
     partitions; choose those so that a partition's text fits a task."""
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -107,33 +153,61 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20, with_text: bool =
     blocks = ordered_buckets(ids, "doc_id", "block", n).select("doc_id", "text", F.col("block").cast("int").alias("block"))
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
-        block = Block(table, width, n)
+        block = Block(table, width, n, hash_bits)
         packed = block.by_bucket()
         return pa.table({"bucket": pa.array([int(block.bucket[p[0]]) for p in packed], pa.int32()),
                          "block": pa.array([key[0].as_py()] * len(packed), pa.int32()),
                          "hashes": pa.array([block.hashes[p].tobytes() for p in packed], pa.binary())})
 
-    def answer(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
+    def suspect(key: tuple, table: pa.Table) -> pa.Table:
+        """One bit per hash: whether it was sent more than once."""
         sent = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
         together = np.concatenate(sent)
-        order = np.argsort(together, kind="stable")
-        known = np.zeros(len(together), bool)
-        known[order[1:]] = together[order[1:]] == together[order[:-1]]
-        bits = np.split(known, np.cumsum([len(s) for s in sent])[:-1])
+        order = np.argsort(together)
+        equal = together[order[1:]] == together[order[:-1]]
+        several = np.zeros(len(together), bool)
+        several[order[1:]] = equal
+        several[order[:-1]] |= equal
+        bits = np.split(several, np.cumsum([len(s) for s in sent])[:-1])
         return pa.table({"block": table["block"], "bucket": table["bucket"],
-                         "known": pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())})
+                         "suspects": pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())})
+
+    def describe(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(table, width, n, hash_bits)
+        suspects = dict(zip(answers["bucket"].to_pylist(), answers["suspects"].to_pylist()))
+        packed = [(b, p[_bits(suspects[b], len(p))]) for p in block.by_bucket() for b in [int(block.bucket[p[0]])]]
+        packed = [(b, p) for b, p in packed if len(p)]
+        digests = block.digests(np.concatenate([np.zeros(0, np.int64), *[p for _, p in packed]]))
+        ends = np.cumsum([len(p) for _, p in packed]).tolist()
+        return pa.table({"bucket": pa.array([b for b, _ in packed], pa.int32()),
+                         "block": pa.array([key[0].as_py()] * len(packed), pa.int32()),
+                         "suspects": pa.array([suspects[b] for b, _ in packed], pa.binary()),
+                         "digests": pa.array([digests[i:j].tobytes() for i, j in zip([0, *ends], ends)], pa.binary())})
+
+    def confirm(key: tuple, table: pa.Table) -> pa.Table:
+        """One bit per hash: whether a lower block has the same words."""
+        table = table.sort_by("block")
+        sent = [np.frombuffer(d, np.uint64).reshape(-1, 2) for d in table["digests"].to_pylist()]
+        together = np.concatenate(sent)
+        order = np.lexsort((together[:, 1], together[:, 0]))  # equal digests stay in the order of blocks
+        known = np.zeros(len(together), bool)
+        known[order[1:]] = (together[order[1:]] == together[order[:-1]]).all(axis=1)
+        bits = []
+        for suspects, own in zip(table["suspects"].to_pylist(), np.split(known, np.cumsum([len(s) for s in sent])[:-1])):
+            among_all = _bits(suspects)
+            among_all[among_all] = own
+            bits.append(np.packbits(among_all).tobytes())
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "known": pa.array(bits, pa.binary())})
 
     def cut(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(table, width, n)
+        block = Block(table, width, n, hash_bits)
         known = dict(zip(answers["bucket"].to_pylist(), answers["known"].to_pylist()))
         for members in block.by_bucket():
-            bits = np.unpackbits(np.frombuffer(known[int(block.bucket[members[0]])], np.uint8), count=len(members))
-            block.repeated[block.places[members]] |= bits.astype(bool)
+            if bits := known.get(int(block.bucket[members[0]])):
+                block.repeated[block.places[members]] |= _bits(bits, len(members))
         removed = block.removed_words()
         rows, start = [], 0
-        all_texts = (t for chunk in block.table["text"].chunks for t in utf8(chunk))
-        for text, n_words in zip(all_texts, block.n_words.tolist()):
+        for text, n_words in zip(block.texts(), block.n_words.tolist()):
             gone = removed[start:start + n_words]
             start += n_words
             words = text.split()
@@ -148,8 +222,12 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20, with_text: bool =
             out["kept_text"] = pa.array(columns[4], pa.binary()).cast(pa.string())
         return pa.table(out)
 
-    hashes = blocks.groupBy("block").applyInArrow(send, "bucket int, block int, hashes binary")
-    answers = hashes.groupBy("bucket").applyInArrow(answer, "block int, bucket int, known binary")
+    grouped = blocks.groupBy("block")
+    hashes = grouped.applyInArrow(send, "bucket int, block int, hashes binary")
+    suspects = hashes.groupBy("bucket").applyInArrow(suspect, "block int, bucket int, suspects binary")
+    described = grouped.cogroup(suspects.groupBy("block")).applyInArrow(
+        describe, "bucket int, block int, suspects binary, digests binary")
+    answers = described.groupBy("bucket").applyInArrow(confirm, "block int, bucket int, known binary")
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, n_spans long" + ", kept_text string" * with_text
-    result = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
+    result = grouped.cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
     return result.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

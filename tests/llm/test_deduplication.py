@@ -82,7 +82,8 @@ def without_repeats(items: list, width: int, seen: set) -> list[bool]:
     return gone
 
 
-def test_repeated_windows_match_brute_force(docs):
+@pytest.mark.parametrize("hash_bits", [64, 5])  # with 5 bits, most windows share a hash with unlike ones
+def test_repeated_windows_match_brute_force(docs, hash_bits):
     seen, expected = set(), {}
     for i, text, _ in mixed_rows():
         words = WORD.findall(text or "")
@@ -90,7 +91,7 @@ def test_repeated_windows_match_brute_force(docs):
         kept = " ".join(w for w, g in zip(words, gone) if not g)
         expected[i] = (len(words), sum(gone), sha(kept.encode()), kept)
     found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"], r["kept_text"])
-             for r in window_dedup.remove_repeated_windows(docs, with_text=True).collect()}
+             for r in window_dedup.remove_repeated_windows(docs, with_text=True, hash_bits=hash_bits).collect()}
     assert found == expected
     assert sum(e[1] for e in expected.values()) > 1000
 
