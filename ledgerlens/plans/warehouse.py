@@ -18,7 +18,7 @@ from ledgerlens.operators.ranking import keys_by_group
 from ledgerlens.sources import invoices as INV
 from ledgerlens.sources.reports import read_csv, write_csv
 from ledgerlens.sources.tables import read_table
-from ledgerlens.sources.warehouse_store import (BATCH_COLUMN, batch_writer, read_warehouse,
+from ledgerlens.sources.warehouse_store import (batch_writer, finish_batch, last_keys, read_warehouse,
                                                 table_writer, write_warehouse_batch)
 from ledgerlens.session import case_sensitive, work_path
 
@@ -171,19 +171,22 @@ def build_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.build_line_items(keyed, W.invoice_heads(keyed))
 
 
-def check_keys(tables: dict[str, DataFrame], starts: dict[str, int] | None = None) -> None:
+def check_keys(tables: dict[str, DataFrame], starts: dict[str, int] | None = None) -> dict[str, int | None]:
     """Raise unless every table's keys are unique and dense and every line
-    has its invoice."""
+    has its invoice.  Returns the largest key of each table."""
     starts = starts or {}
+    largest = {}
     for name, key in W.KEY_OF.items():
         row = W.key_check(tables[name], key).first()
         first = starts.get(name, 1)
         if row["rows"] and (row["distinct_keys"] != row["rows"] or row["min_key"] != first
                             or row["max_key"] != first + row["rows"] - 1):
             raise ValueError(f"{name}: keys are not dense and unique: {row.asDict()}")
+        largest[name] = row["max_key"]
     orphans = W.orphan_lines(tables["line_items"], tables["invoices"]).limit(1).count()
     if orphans:
         raise ValueError("line items without an invoice")
+    return largest
 
 
 def load_clean(spark: SparkSession, clean: DataFrame, out_dir: str,
@@ -257,15 +260,12 @@ def append_batch(spark: SparkSession, warehouse_dir: str, clean: DataFrame,
                  batch_id: str) -> DataFrame:
     """Load ``clean`` as batch ``batch_id`` into the batch-partitioned
     warehouse at ``warehouse_dir``; keys continue after the largest key of the
-    other batches.  Returns the new lines' keys."""
-    current = read_warehouse(spark, warehouse_dir, register=False)
-    offsets = {}
-    for name, key in W.KEY_OF.items():
-        others = current[name].where(F.col(BATCH_COLUMN) != batch_id)
-        offsets[name] = others.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    other batches, whose tables are neither read nor copied.  Returns the new
+    lines' keys."""
+    offsets = last_keys(spark, warehouse_dir, batch_id)
     starts = {name: off + 1 for name, off in offsets.items()}
     tables = W.load_tables(clean, starts, store=batch_writer(spark, warehouse_dir, batch_id))
-    check_keys(tables, starts)
+    finish_batch(spark, warehouse_dir, batch_id, check_keys(tables, starts))
     log.info("appended batch %s after keys %s", batch_id, offsets)
     return tables["line_keys"]
 

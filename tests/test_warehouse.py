@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import warehouse as W
 from tests.reference_invoices import clean_lines, warehouse_keys
@@ -115,6 +116,45 @@ def test_append_continues_key_sequences(spark, small, scratch_dir):
         f"SELECT count(*) FROM read_parquet('{small}/wh_lines.parquet')").fetchall()[0][0] + len(rows)
 
 
+def test_appends_go_on_from_the_list_of_loads_and_hide_unfinished_ones(spark, small, scratch_dir):
+    from ledgerlens.sources import warehouse_store as store
+
+    # Tables of one row, whose made-up keys give them away.
+    def tables(key):
+        stored = {name: spark.read.parquet(f"{small}/wh_{name.replace('line_items', 'lines')}.parquet")
+                  for name in store.KEY_OF}
+        return {name: t.limit(1).withColumn(store.KEY_OF[name], F.lit(key).cast("long")) for name, t in stored.items()}
+
+    where = scratch_dir + "/loads"
+    store.write_warehouse_batch(tables(70), where, "007")
+    store.write_warehouse_batch(tables(50), where, "7")
+    assert store.last_keys(spark, where, "7") == dict.fromkeys(store.KEY_OF, 70)
+    assert store.last_keys(spark, where, "007") == dict.fromkeys(store.KEY_OF, 50)
+    # A load that stopped after its first table: nobody sees it, and its keys are given out again.
+    store.batch_writer(spark, where, "stopped")("vendors", tables(90)["vendors"])
+    assert store.last_keys(spark, where, "next")["vendors"] == 70
+    seen = store.read_warehouse(spark, where, register=False)["vendors"]
+    assert {(r.vendor_id, r.load_batch) for r in seen.collect()} == {(70, "007"), (50, "7")}
+    clean = W.clean_invoice_lines(spark, small)
+    first = W.append_batch(spark, where, clean, "stopped").agg(F.min("vendor_id"), F.min("line_item_id")).first()
+    assert tuple(first) == (71, 71)
+    seen = store.read_warehouse(spark, where, register=False)["vendors"]
+    assert {r.load_batch for r in seen.collect()} == {"007", "7", "stopped"}
+
+
+def test_batches_stored_without_a_list_of_loads_are_listed_first(spark, scratch_dir):
+    from ledgerlens.sources import warehouse_store as store
+
+    where = scratch_dir + "/unlisted"
+    assert store.last_keys(spark, where, "a") == dict.fromkeys(store.KEY_OF, 0)
+    for batch, key in (("a", 5), ("b", 9)):
+        vendors = spark.range(1).select(*[F.lit(key if c == "vendor_id" else None).cast("long").alias(c)
+                                          for c in store.WAREHOUSE_COLUMNS["vendors"]])
+        store.batch_writer(spark, where, batch)("vendors", vendors)
+    assert store.last_keys(spark, where, "b") == dict.fromkeys(store.KEY_OF, 0) | {"vendors": 5}
+    assert store.last_keys(spark, where, "c")["vendors"] == 9
+
+
 def test_csv_round_trip_keeps_values(spark, small, scratch_dir):
     back = W.csv_round_trip(spark, small, scratch_dir + "/csv")
     source = spark.read.parquet(f"{small}/wh_invoices.parquet").select(*back.columns)
