@@ -119,7 +119,8 @@ def number_words(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([part["row"][:1], *[pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for c in columns]],
                                       ["part", "doc_ids", "lengths", "words", "times", "places"])
 
-    return stored(texts(docs, row=F.monotonically_increasing_id()).mapInArrow(run, PARTS), "numbered-words")
+    return stored(texts(docs, row=F.monotonically_increasing_id()).mapInArrow(run, PARTS), "numbered-words",
+                  rows_per_group=2)
 
 
 def count_words(numbered: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
@@ -303,3 +304,11 @@ def test_scores_match_a_slow_direct_computation(spark, tmp_path, monkeypatch):
                                    personal_data.find_personal_data, masked_scoring.score_documents])
 def test_empty_tables_give_empty_results(docs, apply):
     assert apply(docs.where("false")).collect() == []
+
+
+def test_numbered_texts_are_read_back_a_few_parts_at_a_time(spark):
+    long = F.expr("repeat(concat('word', id, ' '), 900000)").alias("text")  # made up; every text is a part of its own
+    numbered = masked_scoring.number_words(spark.range(5).coalesce(1).select(F.col("id").alias("doc_id"), long))
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in numbered.inputFiles()]
+    assert sum(f.num_rows for f in files) == 5
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 2
