@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import keys_by_group, rank_by_number
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, stored
 
 VENDOR_COLUMNS = ["vendor_id", "name", "address", "gstin"]
 CUSTOMER_COLUMNS = ["customer_id", "name", "address", "email", "phone", "website"]
@@ -52,8 +52,11 @@ def key_lines(clean: DataFrame, start: int = 1) -> DataFrame:
 
 
 def keyed_lines(clean: DataFrame, start: int = 1) -> tuple[DataFrame, tuple[int, int] | None]:
-    """Keyed lines and the range their keys span (None when there are none)."""
-    keyed, n = keys_by_group(clean.drop("line_item_id"), "file_name", "line_pos", "line_item_id", start)
+    """Keyed lines and the range their keys span (None when there are none).  The
+    lines are stored first: they are counted, then keyed, and the invoice files are
+    read and cleaned once for both."""
+    lines = stored(clean.drop("line_item_id"), "lines-to-key")
+    keyed, n = keys_by_group(lines, "file_name", "line_pos", "line_item_id", start)
     return materialize(keyed), ((start, start + n - 1) if n else None)
 
 

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.warehouse import keyed_lines
 from ledgerlens.plans import warehouse as W
 from tests.reference_invoices import clean_lines, warehouse_keys
 
@@ -188,3 +189,16 @@ def test_values_read_as_text_the_way_a_json_reader_prints_them(spark):
                         "total_amount": "100.0", "currency": None}
     assert r.line_items[0].quantity == "3.0" and r.line_items[0].amount == "40"
     assert set(r.line_items[1]) == {None}  # an item that is no object has no fields
+
+
+def test_lines_are_cleaned_once_to_be_counted_and_keyed(spark):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def clean(pos):
+        cleaned.add(1)
+        return pos
+
+    lines = spark.range(6).select(F.concat(F.lit("f"), F.col("id") % 2).alias("file_name"), F.col("id").alias("line_pos"))
+    keyed, bounds = keyed_lines(lines.where(clean.asNondeterministic()(F.col("line_pos").cast("int")) >= 0))
+    assert bounds == (1, 6) and keyed.count() == 6 and cleaned.value == 6
