@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import standardize_date
 from ledgerlens.functions.money import coerce_numeric as coerce_numeric_rule
 from ledgerlens.functions.text import normalize_ws, nullif_empty
+from ledgerlens.operators.flatten import flatten_headers, flatten_lines
 
 log = logging.getLogger(__name__)
 
@@ -46,16 +47,27 @@ def standardize_dates(df: DataFrame, columns: list[str] | None = None,
     return df.withColumns({c: standardize_date(c, forms) for c in cols})
 
 
-def clean_invoice_lines(flat: DataFrame) -> DataFrame:
-    """Normalized text, non-negative numbers and ISO dates; an empty string
-    becomes null in every text column.  Rows are neither added nor dropped."""
-    text_cols = _present(flat, WHITESPACE_COLUMNS, "text")
-    num_cols = _present(flat, NUMERIC_COLUMNS, "numeric")
-    date_cols = _present(flat, DATE_COLUMNS, "date")
-    changes = {c: normalize_ws(c) for c in text_cols}
-    changes.update({c: coerce_numeric_rule(c) for c in num_cols})
-    changes.update({c: standardize_date(c) for c in date_cols})
+def _clean(flat: DataFrame, columns: list[str]) -> DataFrame:
+    changes = {c: normalize_ws(c) for c in WHITESPACE_COLUMNS if c in columns}
+    changes.update({c: coerce_numeric_rule(c) for c in NUMERIC_COLUMNS if c in columns})
+    changes.update({c: standardize_date(c) for c in DATE_COLUMNS if c in columns})
     out = flat.withColumns(changes)
     string_cols = [f.name for f in out.schema.fields
-                   if f.dataType.simpleString() == "string"]
+                   if f.name in columns and f.dataType.simpleString() == "string"]
     return out.withColumns({c: nullif_empty(c) for c in string_cols})
+
+
+def clean_invoice_lines(flat: DataFrame) -> DataFrame:
+    """Normalized text, non-negative numbers and ISO dates; an empty string
+    becomes null in every text column.  Rows are neither added nor dropped."""
+    for wanted, what in [(WHITESPACE_COLUMNS, "text"), (NUMERIC_COLUMNS, "numeric"), (DATE_COLUMNS, "date")]:
+        _present(flat, wanted, what)
+    return _clean(flat, flat.columns)
+
+
+def clean_invoice_files(invoices: DataFrame) -> DataFrame:
+    """The lines of ``clean_invoice_lines`` straight from invoice files.  What a file's
+    lines share is cleaned once, before it is repeated on each of them."""
+    headers = flatten_headers(invoices)
+    lines = flatten_lines(_clean(headers, headers.columns))
+    return _clean(lines, [c for c in lines.columns if c not in headers.columns])

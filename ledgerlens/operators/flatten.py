@@ -74,22 +74,39 @@ def _is_object(column: str) -> Column:
     return F.array_contains("money_objects", place)
 
 
-def flatten_invoice_files(invoices: DataFrame) -> DataFrame:
-    """One row per line item with header and section fields repeated; money
-    and quantities as cleaned text (see ``money_text``)."""
-    exploded = invoices.select(
+def flatten_headers(invoices: DataFrame) -> DataFrame:
+    """One row per invoice file: header and section fields as columns, amounts as
+    cleaned text (see ``money_text``), beside its unread line items."""
+    headers = invoices.select(
         "file_name", F.col("id").alias("invoice_id"), "invoice_number", "invoice_date",
-        "due_date", *section_columns(invoices), "notes", "terms",
-        "money_objects", F.posexplode("line_items").alias("line_pos", "item"))
-    flat = exploded.select(
-        "*", F.col("item.id").alias("line_item_id"), F.col("item.description").alias("description"),
+        "due_date", *section_columns(invoices), "notes", "terms", "money_objects", "line_items")
+    return headers.withColumns({c: money_text(c, _is_object(c)) for c in MONEY_TEXT_COLUMNS
+                                if c.startswith("totals_")})
+
+
+def flatten_lines(headers: DataFrame) -> DataFrame:
+    """One row per line item of ``flatten_headers``, with the header fields repeated.
+
+    The items are exploded with their outer rows, which are dropped again: for a plain
+    explode Spark first reads all items once more, to skip files that have none."""
+    fields = [c for c in headers.columns if c != "line_items"]
+    exploded = headers.select(*fields, F.posexplode_outer("line_items").alias("line_pos", "item"))
+    flat = exploded.where(F.col("line_pos").isNotNull()).select(
+        *fields, F.col("line_pos").cast("int").alias("line_pos"),
+        F.col("item.id").alias("line_item_id"), F.col("item.description").alias("description"),
         F.col("item.quantity").alias("quantity"), F.col("item.unit_price").alias("unit_price"),
-        F.col("item.amount").alias("amount")).drop("item")
-    flat = flat.withColumn("line_pos", F.col("line_pos").cast("int"))
-    flat = flat.withColumns({c: money_text(c, _is_object(c)) for c in MONEY_TEXT_COLUMNS})
+        F.col("item.amount").alias("amount"))
+    flat = flat.withColumns({c: money_text(c, _is_object(c)) for c in MONEY_TEXT_COLUMNS
+                             if not c.startswith("totals_")})
     return flat.select(*FLAT_COLUMNS)
 
 
+def flatten_invoice_files(invoices: DataFrame) -> DataFrame:
+    """One row per line item with header and section fields repeated; money
+    and quantities as cleaned text (see ``money_text``)."""
+    return flatten_lines(flatten_headers(invoices))
+
+
 def discover_section_keys(invoices: DataFrame) -> DataFrame:
     """Every (section, key) seen, the flat column it would become and the
     number of files carrying it."""

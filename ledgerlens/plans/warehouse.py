@@ -38,7 +38,7 @@ def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.clean_invoice_lines(_flat(spark, tables_dir))
+    return C.clean_invoice_files(_files(spark, tables_dir))
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def clean_invoice_lines(spark: SparkSession, tables_dir: str,
     read back."""
     out_dir = out_dir or work_path(spark, "clean-lines")
     return _write_counted(spark, tables_dir,
-                          lambda files: C.clean_invoice_lines(FL.flatten_invoice_files(files)),
+                          C.clean_invoice_files,
                           out_dir)
 
 
@@ -207,7 +207,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     # them so the JSON bodies are parsed once.
     files = INV.read_invoice_files(_docs(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean = C.clean_invoice_lines(FL.flatten_invoice_files(files))
+        clean = C.clean_invoice_files(files)
         tables = load_clean(spark, clean, out_dir)
         summary = W.load_summary(files.select("file_name"), tables).first()
     finally:

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from ledgerlens.operators.clean import clean_invoice_files, clean_invoice_lines
 from ledgerlens.operators.flatten import flatten_invoice_files, parse_money_fields
 from ledgerlens.plans import warehouse
 from ledgerlens.sources.invoices import read_invoice_files
@@ -33,6 +34,22 @@ def test_a_string_that_looks_like_an_object_stays_text(spark):
         (looks, "1.5", looks, "1.5"), (looks, "1.5", "1.5", "10")]
 
 
+def test_line_items_are_read_once_and_shared_fields_cleaned_as_on_each_line(spark, capsys):
+    docs = delivered(spark, {"vendor": {"name": " a \n b "}, "invoice_date": "05-Oct-1999", "notes": "", "totals": {"taxes": "$1,0%"},
+                             "line_items": [{"amount": "-2"}, "no object", {"description": " x  y "}]},
+                     {"line_items": []}, {"notes": "no items"}, "not JSON")
+    files = read_invoice_files(docs)
+    lines = clean_invoice_files(files)
+    lines.explain()
+    filters = [step for step in capsys.readouterr().out.splitlines() if "Filter" in step]
+    assert filters and not any("transform" in step for step in filters)
+    rows = lines.orderBy("line_pos").collect()
+    assert rows == clean_invoice_lines(flatten_invoice_files(files)).orderBy("line_pos").collect()
+    assert [(r.vendor_name, str(r.invoice_date), r.notes, r.totals_taxes, r.amount, r.description) for r in rows] == [
+        ("a b", "1999-10-05", None, 10.0, 2.0, None), ("a b", "1999-10-05", None, 10.0, None, None),
+        ("a b", "1999-10-05", None, 10.0, None, "x y")]
+
+
 def test_a_stream_in_a_fresh_session_reads_repeated_keys(spark, scratch_dir):
     fresh = spark.newSession()
     body = '{"invoice_number": "1", "invoice_number": "2", "line_items": [{"amount": 3, "amount": 4}]}'
