@@ -27,8 +27,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.clean import clean_invoice_lines
-from ledgerlens.operators.flatten import flatten_invoice_files
+from ledgerlens.operators.clean import clean_invoice_files
 from ledgerlens.sources.invoices import invoice_fields, is_json_object, latest_deliveries, with_parsed_body
 from ledgerlens.streaming.common import overwrite_partitions, read_stream
 
@@ -48,7 +47,7 @@ def _nested_lines(parsed: DataFrame) -> DataFrame:
     """Cleaned lines of each readable delivery, one sorted array per file (a
     file's lines come from its own body, so the array is bounded by one
     document)."""
-    lines = clean_invoice_lines(flatten_invoice_files(invoice_fields(parsed.where("readable"))))
+    lines = clean_invoice_files(invoice_fields(parsed.where("readable")))
     row = F.struct(*LINE_FIELDS)
     return lines.groupBy("file_name").agg(F.sort_array(F.collect_list(row)).alias("lines"))
 
