@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import json_output_name
 from ledgerlens.operators import extraction as X
 from ledgerlens.operators import sampling as S
-from ledgerlens.operators.clean import clean_invoice_lines
-from ledgerlens.operators.flatten import flatten_invoice_files
+from ledgerlens.operators.clean import clean_invoice_files
 from ledgerlens.plans import learning
 from ledgerlens.plans.warehouse import load_clean
 from ledgerlens.sources.invoices import invoice_fields, with_parsed_body
@@ -96,7 +95,7 @@ def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
          .write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/quarantine"))
         # The objects as the model wrote them, so that numbers stay numbers.
         files = invoice_fields(with_parsed_body(found.select("file_name", F.col("span").alias("body"))))
-        clean_invoice_lines(flatten_invoice_files(files)).write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
+        clean_invoice_files(files).write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
         tables = load_clean(spark, spark.read.parquet(f"{out_dir}/clean_lines"), f"{out_dir}/warehouse")
         keys = tables["line_keys"].groupBy("file_name").agg(
             F.count(F.lit(1)).alias("lines"), F.min("invoice_id").alias("invoice_id"))
