@@ -117,7 +117,7 @@ def run_batch(spark: SparkSession, tables_dir: str, out_dir: str,
         splits = spark.read.parquet(f"{out_dir}/audit/splits")
         bundle = learning.train_bundle(spark, splits, seed)
         save_bundle(spark, bundle, f"{out_dir}/model")
-        return bundle.classifier.getNumTrees
+        return len(bundle.classifier)
 
     def evaluation() -> int:
         splits = spark.read.parquet(f"{out_dir}/audit/splits")
