@@ -67,29 +67,31 @@ class Network:
         flat = flat.astype(np.float32)
         return cls(flat[:a].reshape(len(OFFSETS), TOKENS + 1, WIDTH), flat[a:a + b].reshape(TOKENS, WIDTH), flat[a + b:])
 
-    def predict(self, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer and the probability of every token, from the tokens
+    def predict(self, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hidden layer, the odds of every token and their sum, from the tokens
         on both sides (one row per place)."""
-        hidden = np.tanh(sum(self.before[k, sides[:, k]] for k in range(len(OFFSETS))))
+        hidden = np.tanh(sum(self.before[k].take(sides[:, k], axis=0) for k in range(len(OFFSETS))))
         odds = hidden @ self.after.T
         odds += self.bias
-        np.exp(np.minimum(odds, 80, out=odds), out=odds)
-        odds /= odds.sum(axis=1, keepdims=True)
-        return hidden, odds
+        if (np.abs(self.after).sum(axis=1) + self.bias).max() > 80:  # else no odds are that high
+            np.minimum(odds, 80, out=odds)
+        np.exp(odds, out=odds)
+        return hidden, odds, odds @ np.ones(TOKENS, np.float32)
 
     def learn(self, sides: np.ndarray, targets: np.ndarray, rate: float) -> None:
         """One gradient step on the masked tokens ``targets``."""
-        hidden, error = self.predict(sides)
-        error[np.arange(len(targets)), targets] -= 1
-        error *= rate / len(targets)
+        hidden, error, total = self.predict(sides)
+        step = np.float32(rate / len(targets))
+        error *= (step / total)[:, None]
+        error[np.arange(len(targets)), targets] -= step
         back = (error @ self.after) * (1 - hidden * hidden)
         self.after -= error.T @ hidden
-        self.bias -= error.sum(axis=0)
+        self.bias -= np.ones(len(targets), np.float32) @ error
+        weights = back.ravel().astype(float)
         for k in range(len(OFFSETS)):
-            order = np.argsort(sides[:, k], kind="stable")
-            side = sides[order, k]
-            first = np.flatnonzero(np.r_[True, side[1:] != side[:-1]])
-            self.before[k, side[first]] -= np.add.reduceat(back[order], first)
+            cells = sides[:, k, None] * np.int64(WIDTH) + np.arange(WIDTH)
+            moved = np.bincount(cells.ravel(), weights, minlength=self.before[k].size)
+            self.before[k] -= moved.reshape(self.before[k].shape)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
@@ -225,8 +227,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 for at in range(0, len(part.places), BATCH):
                     chosen = part.places[at:at + BATCH]
                     tokens = part.tokens[chosen]
-                    _, odds = network.predict(part.around(chosen))
-                    likely = np.log(np.maximum(odds[np.arange(len(chosen)), tokens].astype(np.float64), 1e-30))
+                    _, odds, total = network.predict(part.around(chosen))
+                    share = odds[np.arange(len(chosen)), tokens].astype(np.float64) / total
+                    likely = np.log(np.maximum(share, 1e-30))
                     in_class = np.where(tokens < FREQUENT, 0, own[part.numbers[at:at + BATCH]] - class_logs[tokens])
                     found[at + 1:at + 1 + len(chosen)] = likely + in_class
                 ends, sums = np.cumsum(part.lengths), np.cumsum(found)

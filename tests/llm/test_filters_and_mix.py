@@ -312,3 +312,17 @@ def test_numbered_texts_are_read_back_a_few_parts_at_a_time(spark):
     files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in numbered.inputFiles()]
     assert sum(f.num_rows for f in files) == 5
     assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 2
+
+
+def test_one_step_of_the_scoring_network_follows_the_gradient():
+    network, before = masked_scoring.Network.fresh(), masked_scoring.Network.fresh()
+    sides, targets = np.array([[3, 3, 5, 256], [3, 4, 5, 5], [3, 3, 0, 5]], np.int16), np.array([7, 7, 9], np.int16)
+    network.learn(sides, targets, 0.3)
+    hidden = np.tanh(sum(before.before[k, sides[:, k]] for k in range(4)))
+    odds = np.exp(hidden @ before.after.T + before.bias)
+    error = (odds / odds.sum(axis=1, keepdims=True) - np.eye(masked_scoring.TOKENS)[targets]) * 0.1
+    for k in range(4):
+        np.subtract.at(before.before[k], sides[:, k], (error @ before.after) * (1 - hidden ** 2))
+    before.after -= error.T @ hidden
+    before.bias -= error.sum(axis=0)
+    assert np.allclose(network.flat(), before.flat(), atol=1e-6)
